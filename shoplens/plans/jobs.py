@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.operators import revenue
-from shoplens.sources.tables import ShopTables
+from shoplens.operators import profile, quality, revenue
+from shoplens.sources.tables import NOT_NULL, PRIMARY_KEY, SHOP_TABLES, ShopTables
 
 
 def _t(spark: SparkSession, source_dir: str) -> ShopTables:
@@ -59,3 +59,115 @@ def aov_by_payment(spark: SparkSession, source_dir: str) -> DataFrame:
 def top_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _t(spark, source_dir)
     return revenue.top_customers(t.customers, t.orders, t.lines)
+
+
+# ---------------------------------------------------------------- profiling
+
+
+def table_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return profile.table_row_counts({n: t.table(n) for n in SHOP_TABLES})
+
+
+def table_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profile.table_profile(_t(spark, source_dir).all())
+
+
+def null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profile.null_profile(_t(spark, source_dir).all())
+
+
+def schema_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profile.schema_catalog(spark, _t(spark, source_dir).all(), NOT_NULL, PRIMARY_KEY)
+
+
+def date_ranges(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return profile.date_ranges({"signup_date": (t.customers, "signup_date"), "order_date": (t.orders, "order_date")})
+
+
+def distinct_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return profile.distinct_values({
+        "status": (t.orders, "status"),
+        "payment_method": (t.orders, "payment_method"),
+        "category": (t.products, "category"),
+        "gender": (t.customers, "gender"),
+        "country": (t.customers, "country"),
+    })
+
+
+def value_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return profile.value_counts({
+        "gender": (t.customers, "gender"),
+        "status": (t.orders, "status"),
+        "payment_method": (t.orders, "payment_method"),
+        "rating": (t.reviews, "rating"),
+    })
+
+
+def top_countries(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profile.top_values(_t(spark, source_dir).customers, "country", 10, count_name="customers")
+
+
+# ---------------------------------------------------------------- quality
+
+
+def range_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return quality.range_violations({
+        "product_reviews": (t.reviews, "review_id", "rating", quality.RATING_RANGE),
+        "order_lines": (t.lines, "order_item_id", "discount", quality.DISCOUNT_RANGE),
+        "shop_customers": (t.customers, "customer_id", "age", quality.AGE_RANGE),
+    })
+
+
+def suspect_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.suspect_lines(_t(spark, source_dir).lines)
+
+
+def negative_margin_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.negative_margin(_t(spark, source_dir).products)
+
+
+def iqr_price_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.iqr_outliers(_t(spark, source_dir).products, "unit_price", "product_id").select(
+        "product_id", "unit_price", "lower_bound", "upper_bound")
+
+
+def ntile_price_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.ntile_outliers(_t(spark, source_dir).products, "unit_price", "product_id")
+
+
+def duplicate_emails(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.duplicate_emails(_t(spark, source_dir).customers)
+
+
+def duplicate_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.duplicate_lines(_t(spark, source_dir).lines)
+
+
+def orphan_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return quality.orphan_rows(t.orders, t.customers, "customer_id", "customer_id")
+
+
+def orphan_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return quality.orphan_lines(t.lines, t.orders, t.products)
+
+
+def orphan_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return quality.orphan_reviews(t.reviews, t.customers, t.products)
+
+
+def referential_integrity(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return quality.referential_integrity(t.customers, t.products, t.orders, t.lines, t.reviews)
+
+
+def raw_export_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return quality.raw_export_audit(t.legacy, t.catalog, t.products)

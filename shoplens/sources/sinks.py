@@ -35,13 +35,13 @@ def summary_document(spark: SparkSession, sections: dict[str, DataFrame]) -> Dat
     """One-row DataFrame holding each small section as an array of row structs.
 
     Every section must be bounded (a summary, a top-k list); each is gathered
-    into one value by a global aggregate and the sections are joined as one row.
+    into one value by a global aggregate, inlined as a scalar subquery.
     """
-    doc = spark.range(1).select(F.lit(1).alias("_k"))
-    for name, df in sections.items():
-        gathered = df.agg(F.collect_list(F.struct(*[F.col(c) for c in df.columns])).alias(name))
-        doc = doc.crossJoin(F.broadcast(gathered))
-    return doc.drop("_k")
+    values = [
+        df.agg(F.collect_list(F.struct(*[F.col(c) for c in df.columns]))).scalar().alias(name)
+        for name, df in sections.items()
+    ]
+    return spark.range(1).select(*values)
 
 
 def write_report(spark: SparkSession, sections: dict[str, DataFrame], path: str) -> str:
