@@ -1,12 +1,15 @@
 """Exact global ranks, exact percentiles and equal-width histograms without a single-task window.
 
 An unpartitioned window (row_number over an ORDER BY with no PARTITION BY)
-sends every row to one task. Instead, rows are range-partitioned on the
-ordering key and sorted inside each partition; every row then gets its
-position inside its partition, and a tiny table of per-partition counts
-(at most partitions + groups rows, so it is broadcast) turns that position
-into the exact rank. The ordering key should be total (end it with a unique
-id) so that ranks are repeatable.
+sends every row to one task. Instead, the ordering key is cut into buckets at
+fixed boundaries taken from a small sorted sample (at most a few thousand
+keys reach the driver). Each row's bucket is a pure function of its key, found
+by a binary search over the boundaries, so recomputing a lost partition gives
+the same answer. Rows are numbered inside their (group, bucket) by a window,
+and a tiny table of running bucket counts, broadcast, turns that number into
+the exact rank. The ordering key must be total (end it with a unique id) for
+ranks to be repeatable; a key value shared by a third of the rows is still
+split across buckets by the id.
 """
 
 from __future__ import annotations
@@ -16,6 +19,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+SAMPLES_PER_BUCKET = 20
+MIN_ROWS_PER_BUCKET = 20_000
+
 
 def _c(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -25,30 +31,66 @@ def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
+def _bucket_expr(key: Column, bounds: list[Column]) -> Column:
+    """Number of boundaries at or below `key` (0..len(bounds)), by binary search."""
+    def search(lo: int, hi: int) -> Column:
+        if lo == hi:
+            return F.lit(lo)
+        mid = (lo + hi + 1) // 2
+        return F.when(key >= bounds[mid - 1], search(mid, hi)).otherwise(search(lo, mid - 1))
+
+    return search(0, len(bounds))
+
+
+def key_buckets(df: DataFrame, order_by: Sequence[Column | str], buckets: int | None = None,
+                min_rows_per_bucket: int = MIN_ROWS_PER_BUCKET, seed: int = 17) -> Column:
+    """Expression giving each row its bucket in key order, from boundaries of a bounded sample.
+
+    Runs two small jobs: a count, and a sample of about SAMPLES_PER_BUCKET keys
+    per bucket collected to the driver.
+    """
+    keys = [_c(c) for c in order_by]
+    n = df.count()
+    want = buckets or _partitions(df)
+    nb = max(1, min(want, -(-n // max(1, min_rows_per_bucket))))
+    if nb == 1:
+        return F.lit(0)
+    named = df.select(*[k.alias(f"_k{i}") for i, k in enumerate(keys)])
+    types = [f.dataType for f in named.schema.fields]
+    fraction = min(1.0, nb * SAMPLES_PER_BUCKET / max(n, 1))
+    sample = sorted(
+        (tuple(r) for r in named.sample(fraction=fraction, seed=seed).collect()),
+        key=lambda t: tuple((v is not None, v) for v in t),
+    )
+    if len(sample) < nb:
+        return F.lit(0)
+    cuts = [sample[(i * len(sample)) // nb] for i in range(1, nb)]
+    bounds = [F.struct(*[F.lit(v).cast(t).alias(f"_k{i}") for i, (v, t) in enumerate(zip(cut, types))])
+              for cut in cuts]
+    key = F.struct(*[k.alias(f"_k{i}") for i, k in enumerate(keys)])
+    return _bucket_expr(key, bounds)
+
+
 def global_rank(df: DataFrame, order_by: Sequence[Column | str], by: Sequence[str] = (),
-                rank_col: str = "rank", partitions: int | None = None) -> DataFrame:
+                rank_col: str = "rank", partitions: int | None = None,
+                min_rows_per_bucket: int = MIN_ROWS_PER_BUCKET) -> DataFrame:
     """Add the 1-based position of each row in `order_by` order (within each `by` group).
 
-    Equivalent to row_number() over (partition by `by` order by `order_by`),
-    computed with a range-partitioned sort, so a group holding a third of all
-    rows is still spread over many tasks.
+    Equivalent to row_number() over (partition by `by` order by `order_by`).
+    `order_by` holds ascending, non-NULL key expressions (negate a number to
+    sort it descending).
     """
-    n = partitions or _partitions(df)
-    keys = [F.col(b) for b in by] + [_c(c) for c in order_by]
-    keyed = (
-        df.repartitionByRange(n, *keys)
-        .sortWithinPartitions(*keys)
-        .withColumn("_pid", F.spark_partition_id())
-        .withColumn("_mid", F.monotonically_increasing_id())
-    )
-    stats = keyed.groupBy("_pid", *by).agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_cnt"))
-    before = Window.partitionBy(*by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    stats = stats.withColumn("_off", F.coalesce(F.sum("_cnt").over(before), F.lit(0)))
-    # One row per (partition, group) present: bounded by partitions + groups.
-    ranked = keyed.join(F.broadcast(stats.select("_pid", *by, "_first", "_off")), ["_pid", *by])
-    return ranked.withColumn(rank_col, (F.col("_off") + F.col("_mid") - F.col("_first") + 1).cast("bigint")).drop(
-        "_pid", "_mid", "_first", "_off"
-    )
+    keys = [_c(c) for c in order_by]
+    bucket = key_buckets(df, keys, partitions, min_rows_per_bucket)
+    tagged = df.withColumn("_bk", bucket)
+    within = Window.partitionBy(*by, "_bk").orderBy(*keys)
+    numbered = tagged.withColumn("_lr", F.row_number().over(within))
+    counts = tagged.groupBy(*by, "_bk").agg(F.count(F.lit(1)).alias("_cnt"))
+    before = Window.partitionBy(*by).orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_off", F.coalesce(F.sum("_cnt").over(before), F.lit(0))).drop("_cnt")
+    # One row per (group, bucket) present: at most groups x buckets, buckets bounded by the partition count.
+    ranked = numbered.join(F.broadcast(offsets), [*by, "_bk"])
+    return ranked.withColumn(rank_col, (F.col("_off") + F.col("_lr")).cast("bigint")).drop("_bk", "_lr", "_off")
 
 
 def attach_globals(df: DataFrame, one_row: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.operators import profile, quality, revenue
+from shoplens.operators import customers, profile, quality, revenue
 from shoplens.sources.tables import NOT_NULL, PRIMARY_KEY, SHOP_TABLES, ShopTables
 
 
@@ -171,3 +171,77 @@ def referential_integrity(spark: SparkSession, source_dir: str) -> DataFrame:
 def raw_export_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _t(spark, source_dir)
     return quality.raw_export_audit(t.legacy, t.catalog, t.products)
+
+
+# ---------------------------------------------------------------- customer value
+
+
+def _rfm_inputs(t: ShopTables) -> tuple[DataFrame, DataFrame]:
+    purchases = revenue.purchase_lines(t.orders, t.lines)
+    return purchases, customers.rfm_metrics(purchases)
+
+
+def _segments(t: ShopTables) -> DataFrame:
+    purchases, metrics = _rfm_inputs(t)
+    base = customers.with_metrics(
+        t.customers.select("customer_id", "name", "email", "signup_date", "city", "country"), metrics, purchases
+    )
+    return customers.rfm_segments(customers.rfm_scores(base))
+
+
+def rfm_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    _, metrics = _rfm_inputs(_t(spark, source_dir))
+    return metrics.withColumn("monetary", F.col("monetary").cast("double"))
+
+
+def rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    purchases, metrics = _rfm_inputs(t)
+    base = customers.with_metrics(t.customers.select("customer_id", "signup_date"), metrics, purchases)
+    scored = customers.rfm_scores(base.select("customer_id", "recency_days", "frequency", "monetary"))
+    return scored.withColumn("monetary", F.col("monetary").cast("double"))
+
+
+RFM_SEGMENT_COLUMNS = ("customer_id", "name", "email", "signup_date", "city", "country", "recency_days",
+                       "frequency", "monetary", "R_score", "F_score", "M_score", "RFM_score", "segment")
+
+
+def rfm_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    seg = _segments(_t(spark, source_dir))
+    return seg.select(*RFM_SEGMENT_COLUMNS).withColumn("monetary", F.col("monetary").cast("double"))
+
+
+def segment_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers.segment_summary(_segments(_t(spark, source_dir)))
+
+
+def margin_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers.margin_rate(_t(spark, source_dir).products)
+
+
+def _cltv(t: ShopTables) -> DataFrame:
+    purchases = revenue.purchase_lines(t.orders, t.lines)
+    return customers.cltv(_segments(t), purchases, t.products)
+
+
+def cltv(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _cltv(_t(spark, source_dir))
+
+
+def cltv_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers.cltv_ranking(_cltv(_t(spark, source_dir)))
+
+
+def cltv_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return customers.cltv_summary(_cltv(t), revenue.purchase_lines(t.orders, t.lines), t.products)
+
+
+def cltv_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers.cltv_histogram(_cltv(_t(spark, source_dir)))
+
+
+def clean_customer_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    purchases, metrics = _rfm_inputs(t)
+    return customers.clean_customers(customers.with_metrics(t.customers, metrics, purchases))
