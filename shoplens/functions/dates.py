@@ -22,7 +22,7 @@ def _col(c: Column | str) -> Column:
 def parse_date(c: Column | str, formats: Sequence[str] = SIGNUP_DATE_FORMATS) -> Column:
     """First format that reads the whole text as a real calendar date; else NULL."""
     text = _col(c)
-    return F.coalesce(*[F.try_to_date(text, F.lit(f)) for f in formats])
+    return F.coalesce(*[F.try_to_date(text, f) for f in formats])
 
 
 def month_label(c: Column | str) -> Column:

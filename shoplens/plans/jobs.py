@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.operators import customers, profile, quality, revenue
+from shoplens.operators import baskets, catalog, cleaning, cohorts, customers, profile, quality, revenue
 from shoplens.sources.tables import NOT_NULL, PRIMARY_KEY, SHOP_TABLES, ShopTables
 
 
@@ -245,3 +245,94 @@ def clean_customer_export(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _t(spark, source_dir)
     purchases, metrics = _rfm_inputs(t)
     return customers.clean_customers(customers.with_metrics(t.customers, metrics, purchases))
+
+
+# ---------------------------------------------------------------- cohorts and baskets
+
+
+def cohort_sizes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cohorts.cohort_sizes(_t(spark, source_dir).customers)
+
+
+def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return cohorts.cohort_retention(t.customers, t.orders)
+
+
+def cohort_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cohorts.cohort_matrix(cohort_retention(spark, source_dir))
+
+
+def retention_curve(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cohorts.retention_curve(cohort_retention(spark, source_dir))
+
+
+def basket_pair_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return baskets.basket_pair_counts(_t(spark, source_dir).lines)
+
+
+def basket_rules(spark: SparkSession, source_dir: str) -> DataFrame:
+    return baskets.basket_rules(_t(spark, source_dir).lines).select(*baskets.BASKET_RULE_COLUMNS)
+
+
+def top_basket_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return baskets.top_pairs(baskets.basket_rules(t.lines), t.products)
+
+
+def category_affinity(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return baskets.category_affinity(t.lines, t.products, t.orders)
+
+
+# ---------------------------------------------------------------- legacy contacts and supplier catalog
+
+
+def legacy_contact_cleaning(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cleaning.clean_contacts(_t(spark, source_dir).legacy)
+
+
+def legacy_test_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cleaning.test_accounts(_t(spark, source_dir).legacy)
+
+
+def legacy_unparsed_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cleaning.unparsed_dates(_t(spark, source_dir).legacy)
+
+
+def near_duplicate_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cleaning.near_duplicate_names(cleaning.clean_contacts(_t(spark, source_dir).legacy))
+
+
+def legacy_customer_match(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return cleaning.customer_match(cleaning.clean_contacts(t.legacy), t.customers)
+
+
+def cleaning_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return cleaning.cleaning_funnel(t.legacy, t.customers)
+
+
+def supplier_catalog_cleaning(spark: SparkSession, source_dir: str) -> DataFrame:
+    return catalog.clean_catalog(_t(spark, source_dir).catalog)
+
+
+def catalog_price_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return catalog.price_comparison(catalog.clean_catalog(t.catalog), t.products)
+
+
+def supplier_only_skus(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return catalog.supplier_only_skus(t.catalog, t.products)
+
+
+def overlapping_skus(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return catalog.overlapping_skus(t.catalog, t.products)
+
+
+def catalog_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return catalog.catalog_reconciliation(t.catalog, t.products)
