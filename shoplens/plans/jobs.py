@@ -10,7 +10,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.operators import baskets, catalog, cleaning, cohorts, customers, profile, quality, revenue
+from shoplens.operators import (
+    baskets,
+    catalog,
+    cleaning,
+    cohorts,
+    customers,
+    forecast,
+    profile,
+    quality,
+    recommend,
+    regression,
+    revenue,
+)
+from shoplens.operators import orders as orders_ops
 from shoplens.sources.tables import NOT_NULL, PRIMARY_KEY, SHOP_TABLES, ShopTables
 
 
@@ -336,3 +349,127 @@ def overlapping_skus(spark: SparkSession, source_dir: str) -> DataFrame:
 def catalog_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _t(spark, source_dir)
     return catalog.catalog_reconciliation(t.catalog, t.products)
+
+
+# ---------------------------------------------------------------- order export
+
+
+def clean_order_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return orders_ops.clean_orders(t.lines, t.orders, t.products)
+
+
+def order_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    return orders_ops.order_mix(clean_order_export(spark, source_dir))
+
+
+def distribution_histograms(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return orders_ops.distribution_histograms(t.customers, orders_ops.clean_orders(t.lines, t.orders, t.products))
+
+
+# ---------------------------------------------------------------- regression
+
+
+def _spend_features(t: ShopTables) -> DataFrame:
+    return regression.spend_features(t.customers, t.orders, revenue.purchase_lines(t.orders, t.lines))
+
+
+def spend_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _spend_features(_t(spark, source_dir))
+
+
+def spend_regression(spark: SparkSession, source_dir: str) -> DataFrame:
+    feats = _spend_features(_t(spark, source_dir))
+    return regression.ols(feats, "monetary", ["age", "frequency", "recency_days"])
+
+
+def price_elasticity(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return regression.price_elasticity(regression.elasticity_lines(t.lines, t.products, t.orders))
+
+
+# ---------------------------------------------------------------- recommendations
+
+
+def _edges(t: ShopTables) -> DataFrame:
+    return recommend.interactions(revenue.purchase_lines(t.orders, t.lines))
+
+
+def interactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _edges(_t(spark, source_dir))
+
+
+def interaction_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    return recommend.interaction_stats(_edges(_t(spark, source_dir)))
+
+
+def item_similarity(spark: SparkSession, source_dir: str) -> DataFrame:
+    return recommend.item_similarity(_edges(_t(spark, source_dir)))
+
+
+def recommendation_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    edges = _edges(_t(spark, source_dir))
+    return recommend.recommendation_scores(edges, recommend.item_similarity(edges))
+
+
+def similar_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return recommend.similar_items(recommend.item_similarity(_edges(t)), t.products)
+
+
+def recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    edges = _edges(t)
+    scores = recommend.recommendation_scores(edges, recommend.item_similarity(edges))
+    return recommend.recommendations(scores, t.products)
+
+
+# ---------------------------------------------------------------- forecasts and revenue ranges
+
+
+def _trimmed(t: ShopTables) -> DataFrame:
+    return revenue.trim_boundary_periods(revenue.monthly_revenue(t.orders, t.lines)).select("month", "revenue")
+
+
+def _trimmed_by_category(t: ShopTables, keep_short: bool = False) -> DataFrame:
+    monthly = revenue.monthly_revenue(t.orders, t.lines, t.products, by_category=True)
+    return revenue.trim_boundary_periods(monthly, by=["category"], keep_short=keep_short).select(
+        "category", "month", "revenue")
+
+
+def holt_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    return forecast.holt_forecast(_trimmed(_t(spark, source_dir)))
+
+
+def trend_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    return forecast.trend_forecast(_trimmed(_t(spark, source_dir)))
+
+
+def forecast_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    return forecast.forecast_table(_trimmed(_t(spark, source_dir)))
+
+
+def forecast_accuracy(spark: SparkSession, source_dir: str) -> DataFrame:
+    return forecast.forecast_accuracy(_trimmed(_t(spark, source_dir)))
+
+
+def category_forecasts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return forecast.forecast_table(_trimmed_by_category(_t(spark, source_dir)), by=["category"])
+
+
+def _risk_series(t: ShopTables) -> DataFrame:
+    monthly = revenue.monthly_revenue(t.orders, t.lines)
+    return revenue.trim_boundary_periods(monthly, keep_short=True).select("month", "revenue")
+
+
+def revenue_risk_bands(spark: SparkSession, source_dir: str) -> DataFrame:
+    return forecast.revenue_risk_bands(_risk_series(_t(spark, source_dir)))
+
+
+def revenue_risk_bands_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    return forecast.revenue_risk_bands(_trimmed_by_category(_t(spark, source_dir), keep_short=True), by=["category"])
+
+
+def simulated_revenue_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
+    return forecast.simulated_revenue_histogram(_risk_series(_t(spark, source_dir)))
