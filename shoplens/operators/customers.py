@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 from shoplens.functions.dates import as_timestamp, whole_days
 from shoplens.functions.numbers import exact_mean, ratio_round, round_even, round_exact
 from shoplens.functions.text import strip_ws, title_case
-from shoplens.operators.ranking import attach_globals, equal_width_histogram, exact_percentiles, global_rank
+from shoplens.operators.ranking import (
+    attach_globals,
+    equal_width_histogram,
+    exact_percentiles,
+    global_rank,
+    global_ranks,
+)
 from shoplens.operators.revenue import LINE_VALUE_SCALE, order_totals
 
 DAYS_PER_YEAR = 365.25
@@ -84,9 +90,10 @@ def rfm_scores(scored_base: DataFrame, q: int = 5) -> DataFrame:
     is cut into q bins of equal rank width, the way pandas' qcut cuts ranks.
     """
     n = scored_base.agg(F.count(F.lit(1)).alias("_n"))
-    ranked = scored_base
-    for measure, col in (("R", "recency_days"), ("F", "frequency"), ("M", "monetary")):
-        ranked = global_rank(ranked, [F.col(col), F.col("customer_id")], rank_col=f"_{measure}r")
+    ranked = global_ranks(scored_base, {
+        f"_{measure}r": [F.col(col), F.col("customer_id")]
+        for measure, col in (("R", "recency_days"), ("F", "frequency"), ("M", "monetary"))
+    })
     ranked = attach_globals(ranked, n)
     out = ranked.withColumns({
         "R_score": (F.lit(q + 1) - _quintile("_Rr", "_n", q)).cast("int"),
@@ -170,7 +177,7 @@ def cltv(segments: DataFrame, purchases: DataFrame, products: DataFrame) -> Data
 
 def cltv_ranking(values: DataFrame) -> DataFrame:
     """Every buyer with its 1-based position by predicted value, highest first, ties by lower id."""
-    ranked = global_rank(values, [F.col("predicted_cltv").desc(), F.col("customer_id").asc()])
+    ranked = global_rank(values, [-F.col("predicted_cltv"), F.col("customer_id")])
     return ranked.select("rank", *[c for c in values.columns])
 
 

@@ -31,6 +31,18 @@ def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint `df` into the shared checkpoint folder, cutting its lineage; unchanged when none is set.
+
+    Used where one input feeds several jobs (a count, a sample, the final
+    plan), so that its lineage runs once. The checkpoint is a reliable one,
+    written where every executor can read it, so a lost executor costs nothing.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df
+
+
 def _bucket_expr(key: Column, bounds: list[Column]) -> Column:
     """Number of boundaries at or below `key` (0..len(bounds)), by binary search."""
     def search(lo: int, hi: int) -> Column:
@@ -42,33 +54,64 @@ def _bucket_expr(key: Column, bounds: list[Column]) -> Column:
     return search(0, len(bounds))
 
 
-def key_buckets(df: DataFrame, order_by: Sequence[Column | str], buckets: int | None = None,
-                min_rows_per_bucket: int = MIN_ROWS_PER_BUCKET, seed: int = 17) -> Column:
-    """Expression giving each row its bucket in key order, from boundaries of a bounded sample.
+def key_buckets(df: DataFrame, orderings: Sequence[Sequence[Column | str]], buckets: int | None = None,
+                min_rows_per_bucket: int = MIN_ROWS_PER_BUCKET, seed: int = 17) -> list[Column]:
+    """One bucket expression per ordering, from boundaries of one bounded sample of `df`.
 
-    Runs two small jobs: a count, and a sample of about SAMPLES_PER_BUCKET keys
-    per bucket collected to the driver.
+    Runs two small jobs whatever the number of orderings: a count, and a sample
+    of about SAMPLES_PER_BUCKET rows per bucket collected to the driver.
     """
-    keys = [_c(c) for c in order_by]
+    key_sets = [[_c(c) for c in keys] for keys in orderings]
     n = df.count()
     want = buckets or _partitions(df)
     nb = max(1, min(want, -(-n // max(1, min_rows_per_bucket))))
     if nb == 1:
-        return F.lit(0)
-    named = df.select(*[k.alias(f"_k{i}") for i, k in enumerate(keys)])
-    types = [f.dataType for f in named.schema.fields]
+        return [F.lit(0) for _ in key_sets]
+    named = df.select(*[k.alias(f"_k{j}_{i}") for j, keys in enumerate(key_sets) for i, k in enumerate(keys)])
+    types = {f.name: f.dataType for f in named.schema.fields}
     fraction = min(1.0, nb * SAMPLES_PER_BUCKET / max(n, 1))
-    sample = sorted(
-        (tuple(r) for r in named.sample(fraction=fraction, seed=seed).collect()),
-        key=lambda t: tuple((v is not None, v) for v in t),
-    )
-    if len(sample) < nb:
-        return F.lit(0)
-    cuts = [sample[(i * len(sample)) // nb] for i in range(1, nb)]
-    bounds = [F.struct(*[F.lit(v).cast(t).alias(f"_k{i}") for i, (v, t) in enumerate(zip(cut, types))])
-              for cut in cuts]
-    key = F.struct(*[k.alias(f"_k{i}") for i, k in enumerate(keys)])
-    return _bucket_expr(key, bounds)
+    sample = [r.asDict() for r in named.sample(fraction=fraction, seed=seed).collect()]
+    out = []
+    for j, keys in enumerate(key_sets):
+        cols = [f"_k{j}_{i}" for i in range(len(keys))]
+        rows = sorted((tuple(r[c] for c in cols) for r in sample), key=lambda t: tuple((v is not None, v) for v in t))
+        if len(rows) < nb:
+            out.append(F.lit(0))
+            continue
+        cuts = [rows[(i * len(rows)) // nb] for i in range(1, nb)]
+        bounds = [F.struct(*[F.lit(v).cast(types[c]).alias(f"_k{i}") for i, (v, c) in enumerate(zip(cut, cols))])
+                  for cut in cuts]
+        key = F.struct(*[k.alias(f"_k{i}") for i, k in enumerate(keys)])
+        out.append(_bucket_expr(key, bounds))
+    return out
+
+
+def _rank_in_buckets(df: DataFrame, keys: list[Column], bucket: Column, by: Sequence[str], rank_col: str) -> DataFrame:
+    tagged = df.withColumn("_bk", bucket)
+    within = Window.partitionBy(*by, "_bk").orderBy(*keys)
+    numbered = tagged.withColumn("_lr", F.row_number().over(within))
+    counts = tagged.groupBy(*by, "_bk").agg(F.count(F.lit(1)).alias("_cnt"))
+    before = Window.partitionBy(*by).orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_off", F.coalesce(F.sum("_cnt").over(before), F.lit(0))).drop("_cnt")
+    # One row per (group, bucket) present: at most groups x buckets, buckets bounded by the partition count.
+    ranked = numbered.join(F.broadcast(offsets), [*by, "_bk"])
+    return ranked.withColumn(rank_col, (F.col("_off") + F.col("_lr")).cast("bigint")).drop("_bk", "_lr", "_off")
+
+
+def global_ranks(df: DataFrame, orderings: dict[str, Sequence[Column | str]], by: Sequence[str] = (),
+                 partitions: int | None = None, min_rows_per_bucket: int = MIN_ROWS_PER_BUCKET) -> DataFrame:
+    """Add one rank column per ordering (name -> ascending, non-NULL key expressions), within `by` groups.
+
+    Each rank equals row_number() over (partition by `by` order by the keys).
+    All orderings share one count and one sample.
+    """
+    key_lists = {name: [_c(c) for c in keys] for name, keys in orderings.items()}
+    df = materialize(df)
+    buckets = key_buckets(df, list(key_lists.values()), partitions, min_rows_per_bucket)
+    out = df
+    for (name, keys), bucket in zip(key_lists.items(), buckets):
+        out = _rank_in_buckets(out, keys, bucket, by, name)
+    return out
 
 
 def global_rank(df: DataFrame, order_by: Sequence[Column | str], by: Sequence[str] = (),
@@ -80,17 +123,7 @@ def global_rank(df: DataFrame, order_by: Sequence[Column | str], by: Sequence[st
     `order_by` holds ascending, non-NULL key expressions (negate a number to
     sort it descending).
     """
-    keys = [_c(c) for c in order_by]
-    bucket = key_buckets(df, keys, partitions, min_rows_per_bucket)
-    tagged = df.withColumn("_bk", bucket)
-    within = Window.partitionBy(*by, "_bk").orderBy(*keys)
-    numbered = tagged.withColumn("_lr", F.row_number().over(within))
-    counts = tagged.groupBy(*by, "_bk").agg(F.count(F.lit(1)).alias("_cnt"))
-    before = Window.partitionBy(*by).orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_off", F.coalesce(F.sum("_cnt").over(before), F.lit(0))).drop("_cnt")
-    # One row per (group, bucket) present: at most groups x buckets, buckets bounded by the partition count.
-    ranked = numbered.join(F.broadcast(offsets), [*by, "_bk"])
-    return ranked.withColumn(rank_col, (F.col("_off") + F.col("_lr")).cast("bigint")).drop("_bk", "_lr", "_off")
+    return global_ranks(df, {rank_col: order_by}, by, partitions, min_rows_per_bucket)
 
 
 def attach_globals(df: DataFrame, one_row: DataFrame) -> DataFrame:

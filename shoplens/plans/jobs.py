@@ -19,6 +19,7 @@ from shoplens.operators import (
     forecast,
     profile,
     quality,
+    ranking,
     recommend,
     regression,
     revenue,
@@ -393,7 +394,8 @@ def price_elasticity(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _edges(t: ShopTables) -> DataFrame:
-    return recommend.interactions(revenue.purchase_lines(t.orders, t.lines))
+    """Interactions, checkpointed: the recommender reads them several times (pairs, counts, scores)."""
+    return ranking.materialize(recommend.interactions(revenue.purchase_lines(t.orders, t.lines)))
 
 
 def interactions(spark: SparkSession, source_dir: str) -> DataFrame:

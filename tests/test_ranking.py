@@ -64,3 +64,16 @@ def test_histogram_of_one_value_has_one_bin(spark):
     df = spark.createDataFrame([(5.0,), (5.0,), (None,)], "v double")
     rows = equal_width_histogram(df, "v", 40).collect()
     assert [(r.bin, r.lower, r.upper, r.n) for r in rows] == [(1, 5.0, 5.0, 2)]
+
+
+def test_several_rankings_share_one_sample_and_stay_exact(spark):
+    from shoplens.operators.ranking import global_ranks
+
+    rng = np.random.default_rng(9)
+    pdf = pd.DataFrame({"id": range(2000), "a": rng.integers(0, 5, 2000), "b": rng.normal(0, 1, 2000)})
+    df = spark.createDataFrame(pdf)
+    got = global_ranks(df, {"ra": [F.col("a"), F.col("id")], "rb": [-F.col("b"), F.col("id")]},
+                       partitions=7, min_rows_per_bucket=50).toPandas().sort_values("id")
+    ea = pdf.sort_values(["a", "id"]).assign(r=range(1, 2001)).sort_values("id")["r"].tolist()
+    eb = pdf.assign(nb=-pdf.b).sort_values(["nb", "id"]).assign(r=range(1, 2001)).sort_values("id")["r"].tolist()
+    assert got["ra"].tolist() == ea and got["rb"].tolist() == eb
