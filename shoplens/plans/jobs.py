@@ -410,9 +410,14 @@ def item_similarity(spark: SparkSession, source_dir: str) -> DataFrame:
     return recommend.item_similarity(_edges(_t(spark, source_dir)))
 
 
+def _similarity(edges: DataFrame) -> DataFrame:
+    """Item similarity, checkpointed: it is counted for the broadcast check, then joined."""
+    return ranking.materialize(recommend.item_similarity(edges))
+
+
 def recommendation_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     edges = _edges(_t(spark, source_dir))
-    return recommend.recommendation_scores(edges, recommend.item_similarity(edges))
+    return recommend.recommendation_scores(edges, _similarity(edges))
 
 
 def similar_items(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -423,7 +428,7 @@ def similar_items(spark: SparkSession, source_dir: str) -> DataFrame:
 def recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _t(spark, source_dir)
     edges = _edges(t)
-    scores = recommend.recommendation_scores(edges, recommend.item_similarity(edges))
+    scores = recommend.recommendation_scores(edges, _similarity(edges))
     return recommend.recommendations(scores, t.products)
 
 
