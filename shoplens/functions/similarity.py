@@ -2,36 +2,36 @@
 
 score(a, b) = 100 * 2 * LCS(a, b) / (len(a) + len(b)), lengths in code points.
 
-LCS is computed per candidate pair with the bit-parallel recurrence of
-Allison and Dix (Hyyrö's form): one big-integer update per character of the
-second string. It runs in an Arrow-batched pandas UDF on pairs that an
-equi-join has already narrowed down; it is never applied to all pairs.
+LCS is the classic dynamic programme, written as two nested `aggregate`
+calls over Spark arrays: the outer fold walks the characters of `a` carrying
+the previous row of the table, the inner fold builds the next row left to
+right. It runs inside the JVM on pairs that an equi-join has already narrowed
+down; it is never applied to all pairs.
 """
 
 from __future__ import annotations
 
-import pandas as pd
+from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-
-def lcs_length(a: str, b: str) -> int:
-    """Length of the longest common subsequence of two strings."""
-    if len(a) < len(b):
-        a, b = b, a
-    if not b:
-        return 0
-    masks: dict[str, int] = {}
-    for i, ch in enumerate(a):
-        masks[ch] = masks.get(ch, 0) | (1 << i)
-    full = (1 << len(a)) - 1
-    v = full
-    for ch in b:
-        u = v & masks.get(ch, 0)
-        v = ((v + u) | (v - u)) & full
-    return len(a) - v.bit_count()
-
-
-@F.pandas_udf(T.IntegerType())
-def lcs_length_udf(a: pd.Series, b: pd.Series) -> pd.Series:
-    return pd.Series([lcs_length(x, y) for x, y in zip(a, b)], dtype="int32")
+
+
+def lcs_length(a: Column | str, b: Column | str) -> Column:
+    """Length of the longest common subsequence of two string columns (NULL if either is NULL)."""
+    a = F.col(a) if isinstance(a, str) else a
+    b = F.col(b) if isinstance(b, str) else b
+    la, lb = F.length(a), F.length(b)
+
+    def next_row(prev: Column, i: Column) -> Column:
+        ch = F.substring(a, i, 1)
+
+        def cell(acc: Column, j: Column) -> Column:
+            match = F.substring(b, j, 1) == ch
+            value = F.when(match, F.element_at(prev, j) + 1).otherwise(
+                F.greatest(F.element_at(prev, j + 1), F.element_at(acc, j)))
+            return F.concat(acc, F.array(value))
+
+        return F.aggregate(F.sequence(F.lit(1), lb), F.array(F.lit(0)), cell)
+
+    first = F.array_repeat(F.lit(0), lb + 1)
+    rows = F.when(la == 0, first).otherwise(F.aggregate(F.sequence(F.lit(1), la), first, next_row))
+    return F.when(lb == 0, F.lit(0)).otherwise(F.element_at(rows, lb + 1)).cast("int")

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.dates import parse_date
-from shoplens.functions.similarity import lcs_length_udf
+from shoplens.functions.similarity import lcs_length
 from shoplens.functions.text import contains_token, norm_email, strip_to_null, title_case
 from shoplens.operators.ranking import attach_globals
 
@@ -191,7 +191,7 @@ def similar_name_pairs(names: DataFrame, threshold: int = NEAR_DUPLICATE_THRESHO
     la, lb = F.length("a"), F.length("b")
     tau = F.floor(F.lit(100 - threshold) * (la + lb) / 100).cast("int")
     near = cand.filter(F.levenshtein("a", "b") <= tau)
-    scored = near.withColumn("lcs", lcs_length_udf("a", "b"))
+    scored = near.withColumn("lcs", lcs_length("a", "b"))
     keep = F.col("lcs") * 200 >= F.lit(threshold) * (la + lb)
     return scored.filter(keep).select("a", "b", (F.col("lcs") * 200.0 / (la + lb)).alias("score"))
 

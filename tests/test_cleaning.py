@@ -6,12 +6,20 @@ import re
 import pandas as pd
 import pytest
 
-from shoplens.functions.similarity import lcs_length
 from shoplens.operators import catalog as K
 from shoplens.operators import cleaning as C
 from shoplens.plans import jobs
 from tests.conftest import assert_same_rows, duck_for
 
+def lcs_length(a, b):
+    """Plain dynamic-programming LCS length, the reference for the Spark expression."""
+    table = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
+    for i in range(1, len(a) + 1):
+        for j in range(1, len(b) + 1):
+            table[i][j] = table[i - 1][j - 1] + 1 if a[i - 1] == b[j - 1] else max(table[i - 1][j], table[i][j - 1])
+    return table[-1][-1]
+
+
 FIELDS = ["customer_name", "email_addr", "signup_dt", "home_city", "marketing_segment"]
 
 
@@ -103,18 +111,17 @@ def test_similarity_join_finds_one_edit_names(spark):
     assert ("a much longer name with many word in it", "a much longer name with many words in it") in got
 
 
-def test_lcs_matches_dynamic_programming():
+def test_lcs_expression_matches_dynamic_programming(spark):
     import random
 
+    from shoplens.functions.similarity import lcs_length as lcs_expr
+
     rnd = random.Random(5)
-    for _ in range(300):
-        a = "".join(rnd.choice("abcé") for _ in range(rnd.randint(0, 12)))
-        b = "".join(rnd.choice("abcé") for _ in range(rnd.randint(0, 12)))
-        table = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
-        for i in range(1, len(a) + 1):
-            for j in range(1, len(b) + 1):
-                table[i][j] = table[i - 1][j - 1] + 1 if a[i - 1] == b[j - 1] else max(table[i - 1][j], table[i][j - 1])
-        assert lcs_length(a, b) == table[-1][-1]
+    pairs = [("".join(rnd.choice("abcé") for _ in range(rnd.randint(0, 12))),
+              "".join(rnd.choice("abcé") for _ in range(rnd.randint(0, 12)))) for _ in range(300)]
+    df = spark.createDataFrame(pairs, "a string, b string")
+    got = [r.n for r in df.select(lcs_expr("a", "b").alias("n")).collect()]
+    assert got == [lcs_length(a, b) for a, b in pairs]
 
 
 def test_test_accounts_and_dates(spark):
