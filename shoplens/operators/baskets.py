@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.numbers import ratio_round
-from shoplens.operators.ranking import attach_globals
+from shoplens.operators.ranking import attach_globals, materialize
 from shoplens.operators.revenue import completed_orders
 
 MIN_PAIR_ORDERS = 3
@@ -56,8 +56,11 @@ def pair_rules(baskets: DataFrame, min_orders: int = 1, support_places: int = 5,
                confidence_places: int | None = 5) -> DataFrame:
     """Pair counts with item counts, the basket total, support, confidence and lift.
 
-    Ratios are rounded half away from zero from the exact fractions.
+    Ratios are rounded half away from zero from the exact fractions. The
+    baskets feed four plans (both pair sides, item counts, the total), so they
+    are checkpointed once rather than rebuilt for each.
     """
+    baskets = materialize(baskets)
     pairs = pair_counts(baskets).filter(F.col("pair_orders") >= min_orders)
     item_orders = baskets.groupBy("item").agg(F.count(F.lit(1)).alias("n"))
     total = baskets.agg(F.count_distinct("order_id").alias("total_orders"))
