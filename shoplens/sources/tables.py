@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -185,3 +186,16 @@ class ShopTables:
 
     def all(self) -> dict[str, DataFrame]:
         return {name: self.table(name) for name in ALL_TABLES}
+
+
+def scan_query(spark: SparkSession, sql: str, date_cols: tuple[str, ...] = (),
+               views: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Run SQL over registered views and parse the named text columns as dates (unparseable -> NULL).
+
+    `views` registers DataFrames as temporary views first, under their keys.
+    """
+    for name, df in (views or {}).items():
+        df.createOrReplaceTempView(name)
+    out = spark.sql(sql)
+    return out.withColumns({c: F.coalesce(F.col(c).try_cast("timestamp_ntz"), F.col(c).try_cast("date")
+                                          .cast("timestamp_ntz")) for c in date_cols})

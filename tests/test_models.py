@@ -128,3 +128,21 @@ def test_scores_are_the_same_with_and_without_broadcast(spark, sf_mid):
     assert len(a) == len(b)
     assert (a["product_id"].to_numpy() == b["product_id"].to_numpy()).all()
     assert np.allclose(a["score"].to_numpy(), b["score"].to_numpy(), rtol=1e-12)
+
+
+def test_scores_for_a_customer_subset_equal_the_full_scores(spark):
+    edges = spark.createDataFrame([(1, "A"), (1, "B"), (2, "A"), (2, "B"), (2, "C"), (3, "A")],
+                                  "customer_id long, product_id string")
+    sim = RC.item_similarity(edges)
+    full = {(r.customer_id, r.product_id): r.score for r in RC.recommendation_scores(edges, sim).collect()}
+    subset = spark.createDataFrame([(1,), (1,)], "customer_id long")
+    part = {(r.customer_id, r.product_id): r.score for r in RC.recommendation_scores(edges, sim, customers=subset).collect()}
+    assert part == {k: v for k, v in full.items() if k[0] == 1}
+
+
+def test_scan_query_parses_dates(spark):
+    from shoplens.sources.tables import scan_query
+
+    df = spark.createDataFrame([("2024-01-02", "x"), ("junk", "y")], "d string, v string")
+    rows = scan_query(spark, "SELECT d, v FROM raw_dates", ("d",), {"raw_dates": df}).collect()
+    assert str(rows[0].d) == "2024-01-02 00:00:00" and rows[1].d is None
