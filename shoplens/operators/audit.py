@@ -1,23 +1,42 @@
-"""The data audit: one (section, metric, value) row per check over all eight inputs."""
+"""The data audit: one (section, metric, value) row per check over all eight inputs.
+
+Each table is read once for all its per-row checks: the row count, the
+missing cells of every column and the table's range and value checks are
+conditional counts of a single aggregate. Checks that need grouping
+(duplicates), quantiles (price fences) or another table (references) add
+their own passes.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.operators import profile, quality
 
 
-def _metric(section: str, metric: str, value: F.Column, df: DataFrame) -> DataFrame:
+def _metric(section: str, metric: str, value: Column, df: DataFrame) -> DataFrame:
     return df.agg(value.cast("bigint").alias("value")).select(
         F.lit(section).alias("section"), F.lit(metric).alias("metric"), "value")
 
 
-def _count_if(section: str, metric: str, df: DataFrame, cond: F.Column) -> DataFrame:
-    return _metric(section, metric, F.count_if(cond), df)
+def row_checks(section: str, df: DataFrame, checks: Mapping[str, Column]) -> DataFrame:
+    """rows, stored columns, missing_<column> (for columns holding a NULL) and each condition count, in one pass."""
+    names = ["rows", "columns", *[f"missing_{c}" for c in df.columns], *checks]
+    exprs = [F.count(F.lit(1)), F.lit(len(df.columns)), *[F.count_if(F.col(f"`{c}`").isNull()) for c in df.columns], *[
+        F.count_if(cond) for cond in checks.values()]]
+    wide = df.agg(*[e.cast("bigint").alias(f"_v{i}") for i, e in enumerate(exprs)])
+    pairs = ", ".join(f"'{n}', `_v{i}`" for i, n in enumerate(names))
+    long = wide.selectExpr(f"stack({len(names)}, {pairs}) AS (metric, value)")
+    keep = ~F.col("metric").startswith("missing_") | (F.col("value") > 0)
+    return long.filter(keep).select(F.lit(section).alias("section"), "metric", "value")
+
+
+def _no_null(cond: Column) -> Column:
+    return F.coalesce(cond, F.lit(False))
 
 
 def data_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -25,33 +44,29 @@ def data_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
     c, p, o, li, r = (tables[n] for n in ("shop_customers", "shop_products", "shop_orders", "order_lines",
                                            "product_reviews"))
     legacy, cat = tables["legacy_contacts"], tables["supplier_catalog"]
+    checks: dict[str, dict[str, Column]] = {name: {} for name in tables}
+    checks["shop_customers"]["age_out_of_range"] = quality.out_of_range("age", *quality.AGE_RANGE)
+    checks["shop_products"]["cost_above_price"] = _no_null(F.col("cost") > F.col("unit_price"))
+    checks["order_lines"].update({
+        "zero_price_lines": _no_null(F.col("unit_price") <= 0),
+        "return_lines": _no_null(F.col("quantity") < 0),
+        "discount_out_of_range": quality.out_of_range("discount", *quality.DISCOUNT_RANGE),
+    })
+    checks["product_reviews"]["rating_out_of_range"] = quality.out_of_range("rating", *quality.RATING_RANGE)
+    checks["legacy_contacts"].update(quality.legacy_flags(legacy))
+    parts = [row_checks(name, df, checks[name]) for name, df in tables.items()]
     prof = profile.table_profile(tables)
-    parts = [
-        prof.select(F.col("table_name").alias("section"), F.lit("rows").alias("metric"),
-                    F.col("n_rows").alias("value")),
-        prof.select(F.col("table_name").alias("section"), F.lit("columns").alias("metric"),
-                    F.col("n_columns").cast("bigint").alias("value")),
+    parts += [
         prof.select(F.col("table_name").alias("section"), F.lit("exact_duplicate_rows").alias("metric"),
                     F.col("duplicate_rows").alias("value")),
-        profile.null_profile(tables).filter(F.col("missing") > 0).select(
-            F.col("table_name").alias("section"), F.concat(F.lit("missing_"), "column_name").alias("metric"),
-            F.col("missing").alias("value")),
         _metric("shop_customers", "duplicate_emails", F.coalesce(F.sum("surplus"), F.lit(0)),
                 quality.duplicate_emails(c).filter(F.col("email_key").isNotNull())),
-        _count_if("shop_customers", "age_out_of_range", c, quality.out_of_range("age", *quality.AGE_RANGE)),
         _metric("shop_products", "unit_price_outliers", F.count(F.lit(1)),
                 quality.iqr_outliers(p, "unit_price", "product_id")),
-        _count_if("shop_products", "cost_above_price", p, F.coalesce(F.col("cost") > F.col("unit_price"), F.lit(False))),
-        _count_if("order_lines", "zero_price_lines", li, F.coalesce(F.col("unit_price") <= 0, F.lit(False))),
-        _count_if("order_lines", "return_lines", li, F.coalesce(F.col("quantity") < 0, F.lit(False))),
         _metric("order_lines", "duplicate_lines", F.coalesce(F.sum("surplus"), F.lit(0)), quality.duplicate_lines(li)),
-        _count_if("order_lines", "discount_out_of_range", li,
-                  quality.out_of_range("discount", *quality.DISCOUNT_RANGE)),
-        _count_if("product_reviews", "rating_out_of_range", r, quality.out_of_range("rating", *quality.RATING_RANGE)),
         quality.referential_integrity(c, p, o, li, r).select(
             F.lit("integrity").alias("section"), F.col("check_name").alias("metric"), F.col("orphans").alias("value")),
         _metric("supplier_catalog", "skus_not_in_products", F.count(F.lit(1)),
                 quality.orphan_rows(cat.select("SKU"), p, "SKU", "product_id")),
     ]
-    parts += [_count_if("legacy_contacts", name, legacy, cond) for name, cond in quality.legacy_flags(legacy).items()]
     return reduce(lambda a, b: a.unionByName(b), parts)

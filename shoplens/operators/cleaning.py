@@ -216,13 +216,24 @@ def near_duplicate_names(cleaned: DataFrame, threshold: int = NEAR_DUPLICATE_THR
     )
 
 
-def cleaning_funnel(legacy: DataFrame, customers: DataFrame, threshold: int = NEAR_DUPLICATE_THRESHOLD) -> DataFrame:
-    """Row counts through the cleaning steps, with near-duplicate pairs and the customer match."""
+def cleaning_funnel(legacy: DataFrame, customers: DataFrame, threshold: int = NEAR_DUPLICATE_THRESHOLD,
+                    cleaned: DataFrame | None = None, pairs: DataFrame | None = None,
+                    matched: DataFrame | None = None) -> DataFrame:
+    """Row counts through the cleaning steps, with near-duplicate pairs and the customer match.
+
+    Already computed (for instance written and read back) cleaned contacts,
+    near-duplicate pairs and customer matches can be passed in; missing ones
+    are derived from `legacy`.
+    """
     stripped = strip_cells(legacy)
     after_blank = drop_blank_rows(stripped)
     prepared = normalize_contacts(drop_test_accounts(after_blank))
-    cleaned = dedupe_keep_first(prepared).select(*CLEAN_COLUMNS)
-    matched = customer_match(cleaned, customers)
+    if cleaned is None:
+        cleaned = dedupe_keep_first(prepared).select(*CLEAN_COLUMNS)
+    if pairs is None:
+        pairs = near_duplicate_names(cleaned, threshold)
+    if matched is None:
+        matched = customer_match(cleaned, customers)
 
     def count(df: DataFrame, name: str) -> DataFrame:
         return df.agg(F.count(F.lit(1)).alias(name))
@@ -236,7 +247,7 @@ def cleaning_funnel(legacy: DataFrame, customers: DataFrame, threshold: int = NE
     for part in (
         count(after_blank, "rows_after_blank"),
         prep,
-        count(near_duplicate_names(cleaned, threshold), "near_duplicate_pairs"),
+        count(pairs, "near_duplicate_pairs"),
         count(cleaned, "rows_after_cleaning"),
         matched.agg(F.count_if("matched").alias("matched"), F.count_if(~F.col("matched")).alias("unmatched")),
     ):

@@ -80,7 +80,8 @@ def legacy_contact_cleaning(spark: SparkSession, source_dir: str, output_dir: st
     write_table(cleaning.near_duplicate_names(cleaned), f"{out}/near_duplicate_names")
     pairs = read_back(spark, f"{out}/near_duplicate_names")
     write_table(cleaning.customer_match(cleaned, t.customers), f"{out}/customer_match")
-    funnel = cleaning.cleaning_funnel(t.legacy, t.customers)
+    matched = read_back(spark, f"{out}/customer_match")
+    funnel = cleaning.cleaning_funnel(t.legacy, t.customers, cleaned=cleaned, pairs=pairs, matched=matched)
     examples = pairs.orderBy("row_id_a", "row_id_b").limit(EXAMPLE_PAIRS)
     write_report(spark, {"funnel": funnel, "near_duplicate_examples": examples}, f"{out}/cleaning_funnel")
     return cleaned

@@ -12,7 +12,7 @@ from shoplens.plans import jobs
 from tests.conftest import assert_same_rows, duck_for
 
 def lcs_length(a, b):
-    """Plain dynamic-programming LCS length, the reference for the Spark expression."""
+    """Plain dynamic-programming LCS length, the form the Spark expression is checked against."""
     table = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
     for i in range(1, len(a) + 1):
         for j in range(1, len(b) + 1):

@@ -71,3 +71,28 @@ def test_every_stage_runs_on_the_smallest_tables(spark, sf_small, out_dir):
     status = stages.full_analytics_run(spark, sf_small, out_dir).collect()
     assert [r.status for r in status] == ["done"] * 7, [(r.stage, r.error) for r in status]
     assert len(stages.STAGES) == 7
+
+
+def test_audit_metrics_agree_with_the_single_checks(spark, odd_dir):
+    from shoplens.operators.audit import data_audit
+    from shoplens.sources.tables import ShopTables
+
+    got = {(r.section, r.metric): r.value for r in data_audit(ShopTables(spark, odd_dir).all()).collect()}
+    nulls = jobs.null_profile(spark, odd_dir).collect()
+    for r in nulls:
+        key = (r.table_name, f"missing_{r.column_name}")
+        assert got.get(key, 0) == r.missing
+    suspect = jobs.suspect_lines(spark, odd_dir).toPandas()
+    assert got[("order_lines", "return_lines")] == int(suspect.is_return.sum())
+    assert got[("order_lines", "zero_price_lines")] == int(suspect.is_free.sum())
+    ranges = jobs.range_violations(spark, odd_dir).toPandas()
+    assert got[("product_reviews", "rating_out_of_range")] == int((ranges.column_name == "rating").sum())
+    assert got[("shop_customers", "age_out_of_range")] == int((ranges.column_name == "age").sum())
+    prof = {r.table_name: r for r in jobs.table_profile(spark, odd_dir).collect()}
+    for name, row in prof.items():
+        assert got[(name, "rows")] == row.n_rows and got[(name, "columns")] == row.n_columns
+        assert got[(name, "exact_duplicate_rows")] == row.duplicate_rows
+    assert got[("shop_products", "unit_price_outliers")] == jobs.iqr_price_outliers(spark, odd_dir).count()
+    audit_row = jobs.raw_export_audit(spark, odd_dir).first()
+    assert got[("legacy_contacts", "missing_email")] == audit_row.missing_email
+    assert got[("supplier_catalog", "skus_not_in_products")] == audit_row.skus_not_in_products
