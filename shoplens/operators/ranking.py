@@ -55,18 +55,19 @@ def _bucket_expr(key: Column, bounds: list[Column]) -> Column:
 
 
 def key_buckets(df: DataFrame, orderings: Sequence[Sequence[Column | str]], buckets: int | None = None,
-                min_rows_per_bucket: int = MIN_ROWS_PER_BUCKET, seed: int = 17) -> list[Column]:
+                min_rows_per_bucket: int = MIN_ROWS_PER_BUCKET, seed: int = 17) -> list[Column | None]:
     """One bucket expression per ordering, from boundaries of one bounded sample of `df`.
 
     Runs two small jobs whatever the number of orderings: a count, and a sample
-    of about SAMPLES_PER_BUCKET rows per bucket collected to the driver.
+    of about SAMPLES_PER_BUCKET rows per bucket collected to the driver. None
+    means a single bucket: the input has at most `min_rows_per_bucket` rows.
     """
     key_sets = [[_c(c) for c in keys] for keys in orderings]
     n = df.count()
     want = buckets or _partitions(df)
     nb = max(1, min(want, -(-n // max(1, min_rows_per_bucket))))
     if nb == 1:
-        return [F.lit(0) for _ in key_sets]
+        return [None for _ in key_sets]
     named = df.select(*[k.alias(f"_k{j}_{i}") for j, keys in enumerate(key_sets) for i, k in enumerate(keys)])
     types = {f.name: f.dataType for f in named.schema.fields}
     fraction = min(1.0, nb * SAMPLES_PER_BUCKET / max(n, 1))
@@ -76,7 +77,7 @@ def key_buckets(df: DataFrame, orderings: Sequence[Sequence[Column | str]], buck
         cols = [f"_k{j}_{i}" for i in range(len(keys))]
         rows = sorted((tuple(r[c] for c in cols) for r in sample), key=lambda t: tuple((v is not None, v) for v in t))
         if len(rows) < nb:
-            out.append(F.lit(0))
+            out.append(None)
             continue
         cuts = [rows[(i * len(rows)) // nb] for i in range(1, nb)]
         bounds = [F.struct(*[F.lit(v).cast(types[c]).alias(f"_k{i}") for i, (v, c) in enumerate(zip(cut, cols))])
@@ -86,7 +87,11 @@ def key_buckets(df: DataFrame, orderings: Sequence[Sequence[Column | str]], buck
     return out
 
 
-def _rank_in_buckets(df: DataFrame, keys: list[Column], bucket: Column, by: Sequence[str], rank_col: str) -> DataFrame:
+def _rank_in_buckets(df: DataFrame, keys: list[Column], bucket: Column | None, by: Sequence[str],
+                     rank_col: str) -> DataFrame:
+    if bucket is None:
+        # A single bucket: the input was counted at or under the per-bucket row limit.
+        return df.withColumn(rank_col, F.row_number().over(Window.partitionBy(*by).orderBy(*keys)).cast("bigint"))
     tagged = df.withColumn("_bk", bucket)
     within = Window.partitionBy(*by, "_bk").orderBy(*keys)
     numbered = tagged.withColumn("_lr", F.row_number().over(within))

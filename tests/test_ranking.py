@@ -13,7 +13,10 @@ def test_global_rank_matches_sorted_positions_with_a_hot_value(spark):
     values[:1000] = [7] * 1000  # one value holds a third of the rows
     pdf = pd.DataFrame({"id": range(3000), "v": values})
     df = spark.createDataFrame(pdf).repartition(5)
-    got = global_rank(df, [F.col("v"), F.col("id")], partitions=6, min_rows_per_bucket=10).toPandas().sort_values("id")
+    ranked = global_rank(df, [F.col("v"), F.col("id")], partitions=6, min_rows_per_bucket=10)
+    plan = ranked._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
+    got = ranked.toPandas().sort_values("id")
     expected = pdf.sort_values(["v", "id"]).assign(rank=range(1, 3001)).sort_values("id")
     assert got["rank"].tolist() == expected["rank"].tolist()
 
