@@ -144,39 +144,82 @@ def _lerp(lo: Column, hi: Column, t: Column) -> Column:
     return F.when(t < 0.5, lo + (hi - lo) * t).otherwise(hi - (hi - lo) * (F.lit(1.0) - t))
 
 
+def _pick_percentiles(ranked: DataFrame, counts: DataFrame, probs: Sequence[float], by: Sequence[str],
+                      names: Sequence[str], rank_of: Column | None = None) -> DataFrame:
+    """Interpolate each probability from the ranked values at positions floor/ceil of p*(n-1)."""
+    joined = ranked.join(F.broadcast(counts), list(by)) if by else attach_globals(ranked, counts)
+    r = rank_of if rank_of is not None else F.col("_r")
+    joined = joined.withColumn("_R", r)
+    aggs, wanted = [], None
+    for i, p in enumerate(probs):
+        h = F.lit(float(p)) * (F.col("_n") - 1)
+        lo, hi = F.floor(h) + 1, F.ceil(h) + 1
+        cond = (F.col("_R") == lo) | (F.col("_R") == hi)
+        wanted = cond if wanted is None else (wanted | cond)
+        aggs += [
+            F.max(F.when(F.col("_R") == lo, F.col("_v"))).alias(f"_lo{i}"),
+            F.max(F.when(F.col("_R") == hi, F.col("_v"))).alias(f"_hi{i}"),
+            F.max(h - F.floor(h)).alias(f"_t{i}"),
+        ]
+    got = joined.filter(wanted).groupBy(*by).agg(*aggs)
+    return got.select(
+        *by, *[_lerp(F.col(f"_lo{i}"), F.col(f"_hi{i}"), F.col(f"_t{i}")).alias(names[i]) for i in range(len(probs))]
+    )
+
+
 def exact_percentiles(df: DataFrame, value: str, probs: Sequence[float], by: Sequence[str] = (),
-                      names: Sequence[str] | None = None) -> DataFrame:
+                      names: Sequence[str] | None = None, accuracy: int = 10_000) -> DataFrame:
     """Percentiles of `value` by linear interpolation between order statistics.
 
     Position p*(n-1) (from 0) of the sorted non-NULL values, per `by` group.
     One row per group with one double column per probability.
+
+    Only a narrow band of values is sorted: percentile_approx (rank error at
+    most n/accuracy) brackets each wanted position, the rows below each bracket
+    are counted, and the rows inside it are ranked exactly. If a bracket misses
+    its positions (checked on one small row per group), every value is ranked.
     """
     names = list(names or [f"p{int(round(p * 100))}" for p in probs])
-    vals = df.select(*by, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
-    ranked = global_rank(vals, [F.col("_v")], by, rank_col="_r")
-    counts = vals.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
-    pos = {}
+    vals = materialize(df.select(*by, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull()))
+    eps = 2.0 / accuracy
+    bounds = [[max(0.0, p - eps), min(1.0, p + eps)] for p in probs]
+    stats = vals.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("_n"),
+        *[F.percentile_approx("_v", b, accuracy).alias(f"_b{i}") for i, b in enumerate(bounds)],
+    )
+    with_stats = vals.join(F.broadcast(stats), list(by)) if by else attach_globals(vals, stats)
+    # One row per (row, bracket) it falls in, tagged with the bracket's index.
+    hits = F.filter(
+        F.array(*[F.when((F.col("_v") >= F.col(f"_b{i}")[0]) & (F.col("_v") <= F.col(f"_b{i}")[1]), F.lit(i))
+                  for i in range(len(probs))]),
+        lambda x: x.isNotNull())
+    below = with_stats.groupBy(*by).agg(
+        *[F.count_if(F.col("_v") < F.col(f"_b{i}")[0]).alias(f"_below{i}") for i in range(len(probs))],
+        *[F.count_if((F.col("_v") >= F.col(f"_b{i}")[0]) & (F.col("_v") <= F.col(f"_b{i}")[1])).alias(f"_in{i}")
+          for i in range(len(probs))],
+    )
+    checks = stats.join(below, list(by)) if by else attach_globals(stats, below)
+    ok = None
     for i, p in enumerate(probs):
         h = F.lit(float(p)) * (F.col("_n") - 1)
-        pos[i] = (F.floor(h) + 1, F.ceil(h) + 1, h - F.floor(h))
-    # The group count table has one row per group; broadcast it to the ranked rows.
-    joined = ranked.join(F.broadcast(counts), list(by)) if by else attach_globals(ranked, counts)
-    wanted = None
-    for lo, hi, _ in pos.values():
-        cond = (F.col("_r") == lo) | (F.col("_r") == hi)
-        wanted = cond if wanted is None else (wanted | cond)
-    picked = joined.filter(wanted)
-    aggs = []
-    for i, (lo, hi, t) in pos.items():
-        aggs += [
-            F.max(F.when(F.col("_r") == lo, F.col("_v"))).alias(f"_lo{i}"),
-            F.max(F.when(F.col("_r") == hi, F.col("_v"))).alias(f"_hi{i}"),
-            F.max(t).alias(f"_t{i}"),
-        ]
-    got = picked.groupBy(*by).agg(*aggs)
-    return got.select(
-        *by, *[_lerp(F.col(f"_lo{i}"), F.col(f"_hi{i}"), F.col(f"_t{i}")).alias(names[i]) for i in pos]
-    )
+        covers = (F.col(f"_below{i}") < F.floor(h) + 1) & (F.col(f"_below{i}") + F.col(f"_in{i}") >= F.ceil(h) + 1)
+        ok = covers if ok is None else (ok & covers)
+    counts = stats.select(*by, "_n")
+    if checks.filter(~ok).limit(1).count() > 0:
+        return _pick_percentiles(global_rank(vals, [F.col("_v")], by, rank_col="_r"), counts, probs, by, names)
+    band = with_stats.select(*by, "_v", F.explode(hits).alias("_pi"))
+    offsets = below.select(*by, *[f"_below{i}" for i in range(len(probs))])
+    ranked = global_rank(band, [F.col("_v")], [*by, "_pi"], rank_col="_r")
+    ranked = ranked.join(F.broadcast(offsets), list(by)) if by else attach_globals(ranked, offsets)
+    parts = []
+    for i in range(len(probs)):
+        one = ranked.filter(F.col("_pi") == i)
+        parts.append(_pick_percentiles(one, counts, [probs[i]], by, [names[i]],
+                                       rank_of=F.col("_r") + F.col(f"_below{i}")))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.join(part, list(by)) if by else attach_globals(out, part)
+    return out
 
 
 def equal_width_histogram(df: DataFrame, value: str, bins: int, by: Sequence[str] = ()) -> DataFrame:

@@ -80,3 +80,17 @@ def test_several_rankings_share_one_sample_and_stay_exact(spark):
     ea = pdf.sort_values(["a", "id"]).assign(r=range(1, 2001)).sort_values("id")["r"].tolist()
     eb = pdf.assign(nb=-pdf.b).sort_values(["nb", "id"]).assign(r=range(1, 2001)).sort_values("id")["r"].tolist()
     assert got["ra"].tolist() == ea and got["rb"].tolist() == eb
+
+
+def test_exact_percentiles_with_heavy_ties_and_tiny_groups(spark):
+    rng = np.random.default_rng(21)
+    vals = np.concatenate([np.full(3000, 5.0), rng.normal(5, 2, 2000), [1.0]])
+    groups = np.array(["a"] * 4000 + ["b"] * 1000 + ["c"])
+    pdf = pd.DataFrame({"g": groups, "v": vals})
+    got = exact_percentiles(spark.createDataFrame(pdf), "v", [0.1, 0.5, 0.99], by=["g"], accuracy=50)
+    got = got.toPandas().set_index("g")
+    for g, part in pdf.groupby("g"):
+        for p, name in [(0.1, "p10"), (0.5, "p50"), (0.99, "p99")]:
+            assert abs(got.loc[g, name] - np.quantile(part.v, p)) < 1e-9, (g, p)
+    one = exact_percentiles(spark.createDataFrame(pdf), "v", [0.99], names=["cap"], accuracy=20).first()
+    assert abs(one.cap - np.quantile(vals, 0.99)) < 1e-9
