@@ -171,3 +171,15 @@ SELECT p.a AS cat_a, p.c AS cat_b, p.n AS pair_orders, t.n AS total_orders,
          AS lift
 FROM p JOIN i ia ON ia.cat = p.a JOIN i ib ON ib.cat = p.c, t
 """
+
+# The cut orders by the exact lift pair_orders * total_orders / (orders_a * orders_b), not the rounded one.
+TOP_BASKET_PAIRS_SQL = f"""
+WITH r AS (SELECT *, pair_orders::DOUBLE * total_orders / (orders_a * orders_b) AS exact_lift
+           FROM ({BASKET_RULES_SQL})),
+c AS (SELECT * FROM (SELECT *, ROW_NUMBER() OVER (ORDER BY exact_lift DESC, product_a, product_b) AS rank FROM r)
+      WHERE rank <= {TOP_PAIRS})
+SELECT CAST(c.rank AS INTEGER) AS rank, c.product_a, pa.name AS name_a, pa.category AS category_a,
+       c.product_b, pb.name AS name_b, pb.category AS category_b, c.pair_orders, c.support,
+       c.confidence_a_to_b, c.lift
+FROM c JOIN shop_products pa ON pa.product_id = c.product_a JOIN shop_products pb ON pb.product_id = c.product_b
+"""

@@ -289,3 +289,92 @@ SELECT CAST(AVG((unit_price - cost)::DOUBLE / unit_price::DOUBLE) AS DOUBLE) AS
        COUNT(*) AS products_used
 FROM shop_products WHERE cost IS NOT NULL AND unit_price <> 0
 """
+
+RFM_SEGMENTS_SQL = f"""
+SELECT s.customer_id, c.name, c.email, c.signup_date, c.city, c.country, s.recency_days, s.frequency,
+       s.monetary, s.R_score, s.F_score, s.M_score, s.RFM_score,
+       CASE WHEN s.R_score >= 4 AND s.F_score >= 4 AND s.M_score >= 4 THEN 'Champions'
+            WHEN s.R_score >= 3 AND s.F_score >= 3 THEN 'Loyal Customers'
+            WHEN s.R_score >= 4 AND s.F_score <= 2 THEN 'New/Promising'
+            WHEN s.R_score <= 2 AND s.F_score >= 4 THEN 'At Risk (High Value)'
+            WHEN s.R_score <= 2 AND s.F_score <= 2 AND s.M_score <= 2 THEN 'Hibernating/Lost'
+            ELSE 'Needs Attention' END AS segment
+FROM ({RFM_SCORES_SQL}) s JOIN shop_customers c ON s.customer_id = c.customer_id
+"""
+
+# Means as exact ratios rounded half to even; spend goes back to its exact 4-place decimal first.
+SEGMENT_SUMMARY_SQL = f"""
+SELECT segment, COUNT(*) AS n_customers,
+       round_even(SUM(recency_days) * 100.0 / COUNT(*), 0) / 100 AS avg_recency,
+       round_even(SUM(frequency) * 100.0 / COUNT(*), 0) / 100 AS avg_frequency,
+       round_even(SUM(CAST(monetary AS DECIMAL(38, 4))) * 100 / COUNT(*), 0) / 100 AS avg_monetary
+FROM ({RFM_SEGMENTS_SQL}) GROUP BY segment
+"""
+
+CLTV_SQL = f"""
+WITH seg AS ({RFM_SEGMENTS_SQL}),
+p AS ({_PURCHASES}),
+span AS (
+  SELECT MAX(order_date) AS last_purchase,
+         GREATEST(floor(datediff('microsecond', MIN(order_date), MAX(order_date)) / 86400000000.0) / 365.25,
+                  0.5) AS span_years
+  FROM p
+),
+mr AS (SELECT AVG((unit_price - cost)::DOUBLE / unit_price::DOUBLE) AS margin_rate
+       FROM shop_products WHERE cost IS NOT NULL AND unit_price <> 0),
+b AS (
+  SELECT s.customer_id, s.name, s.segment,
+         s.monetary / s.frequency AS avg_order_value,
+         s.frequency / span.span_years AS purchase_freq_per_year,
+         GREATEST(floor(datediff('microsecond', CAST(s.signup_date AS TIMESTAMP), span.last_purchase)
+                        / 86400000000.0) / 365.25, 0.25) AS tenure_years,
+         mr.margin_rate
+  FROM seg s, span, mr WHERE s.frequency > 0
+)
+SELECT customer_id, name, segment, avg_order_value, purchase_freq_per_year, tenure_years,
+       round_even(avg_order_value * purchase_freq_per_year * tenure_years * margin_rate * 100, 0) / 100
+         AS predicted_cltv
+FROM b
+"""
+
+CLTV_RANKING_SQL = f"""
+SELECT ROW_NUMBER() OVER (ORDER BY predicted_cltv DESC, customer_id) AS rank, *
+FROM ({CLTV_SQL})
+"""
+
+# Percentiles interpolate between the order statistics at floor and ceil of p * (n - 1), NumPy's way.
+CLTV_SUMMARY_SQL = f"""
+WITH v AS ({CLTV_SQL}),
+grp AS (SELECT segment, predicted_cltv AS x FROM v UNION ALL SELECT '__overall__', predicted_cltv FROM v),
+r AS (SELECT segment, x, ROW_NUMBER() OVER (PARTITION BY segment ORDER BY x) AS rn,
+             COUNT(*) OVER (PARTITION BY segment) AS n FROM grp),
+q AS (SELECT g.segment, t.p, (g.n - 1) * t.p AS h
+      FROM (SELECT DISTINCT segment, n FROM r) g, (VALUES (0.5::DOUBLE), (0.9::DOUBLE)) t(p)),
+ends AS (
+  SELECT q.segment, q.p, q.h - floor(q.h) AS f,
+         MAX(CASE WHEN r.rn = floor(q.h) + 1 THEN r.x END) AS lo,
+         MAX(CASE WHEN r.rn = ceil(q.h) + 1 THEN r.x END) AS hi
+  FROM q JOIN r ON q.segment = r.segment GROUP BY q.segment, q.p, q.h
+),
+pct AS (
+  SELECT segment,
+         MAX(CASE WHEN p = 0.5 THEN CASE WHEN f < 0.5 THEN lo + (hi - lo) * f ELSE hi - (hi - lo) * (1 - f) END END)
+           AS median,
+         MAX(CASE WHEN p = 0.9 THEN CASE WHEN f < 0.5 THEN lo + (hi - lo) * f ELSE hi - (hi - lo) * (1 - f) END END)
+           AS p90
+  FROM ends GROUP BY segment
+),
+s AS (SELECT segment, COUNT(*) AS buyers, SUM(CAST(round(x * 100) AS BIGINT)) AS cents FROM grp GROUP BY segment),
+mr AS (SELECT AVG((unit_price - cost)::DOUBLE / unit_price::DOUBLE) AS margin_rate
+       FROM shop_products WHERE cost IS NOT NULL AND unit_price <> 0),
+p AS ({_PURCHASES}),
+span AS (SELECT GREATEST(floor(datediff('microsecond', MIN(order_date), MAX(order_date)) / 86400000000.0) / 365.25,
+                         0.5) AS span_years FROM p)
+SELECT s.segment, s.buyers,
+       round_even(s.cents / s.buyers, 0) / 100 AS mean_cltv,
+       round_even(pct.median * 100, 0) / 100 AS median_cltv,
+       round_even(pct.p90 * 100, 0) / 100 AS p90_cltv,
+       round_even(mr.margin_rate * 10000, 0) / 10000 AS margin_rate,
+       round_even(span.span_years * 100, 0) / 100 AS span_years
+FROM s JOIN pct ON s.segment = pct.segment, mr, span
+"""

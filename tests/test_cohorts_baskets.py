@@ -17,6 +17,7 @@ CASES = [
     ("basket_pair_counts", jobs.basket_pair_counts, B.BASKET_PAIR_COUNTS_SQL, ["product_a", "product_b"]),
     ("basket_rules", jobs.basket_rules, B.BASKET_RULES_SQL, ["product_a", "product_b"]),
     ("category_affinity", jobs.category_affinity, B.CATEGORY_AFFINITY_SQL, ["cat_a", "cat_b"]),
+    ("top_basket_pairs", jobs.top_basket_pairs, B.TOP_BASKET_PAIRS_SQL, ["rank"]),
 ]
 
 

@@ -75,6 +75,11 @@ CASES = [
     ("rfm_metrics", jobs.rfm_metrics, C.RFM_METRICS_SQL, ["customer_id"]),
     ("rfm_scores", jobs.rfm_scores, C.RFM_SCORES_SQL, ["customer_id"]),
     ("margin_rate", jobs.margin_rate, C.MARGIN_RATE_SQL, None),
+    ("rfm_segments", jobs.rfm_segments, C.RFM_SEGMENTS_SQL, ["customer_id"]),
+    ("segment_summary", jobs.segment_summary, C.SEGMENT_SUMMARY_SQL, ["segment"]),
+    ("cltv", jobs.cltv, C.CLTV_SQL, ["customer_id"]),
+    ("cltv_ranking", jobs.cltv_ranking, C.CLTV_RANKING_SQL, ["rank"]),
+    ("cltv_summary", jobs.cltv_summary, C.CLTV_SUMMARY_SQL, ["segment"]),
 ]
 
 

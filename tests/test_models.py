@@ -22,6 +22,10 @@ CASES = [
     ("recommendation_scores", jobs.recommendation_scores, RC.RECOMMENDATION_SCORES_SQL, ["customer_id", "product_id"]),
     ("similar_items", jobs.similar_items, RC.SIMILAR_ITEMS_SQL, ["product_id", "rank"]),
     ("recommendations", jobs.recommendations, RC.RECOMMENDATIONS_SQL, ["customer_id", "rank"]),
+    ("holt_forecast", jobs.holt_forecast, FC.HOLT_FORECAST_SQL, ["step"]),
+    ("trend_forecast", jobs.trend_forecast, FC.TREND_FORECAST_SQL, ["step"]),
+    ("forecast_table", jobs.forecast_table, FC.FORECAST_TABLE_SQL, ["month"]),
+    ("forecast_accuracy", jobs.forecast_accuracy, FC.FORECAST_ACCURACY_SQL, None),
 ]
 
 
