@@ -23,6 +23,7 @@ from shoplens.operators import (
     recommend,
     regression,
     revenue,
+    traffic,
 )
 from shoplens.operators import orders as orders_ops
 from shoplens.sources.tables import NOT_NULL, PRIMARY_KEY, SHOP_TABLES, ShopTables
@@ -125,6 +126,10 @@ def top_countries(spark: SparkSession, source_dir: str) -> DataFrame:
     return profile.top_values(_t(spark, source_dir).customers, "country", 10, count_name="customers")
 
 
+def web_visit_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return traffic.visit_sessions(_t(spark, source_dir).visits)
+
+
 # ---------------------------------------------------------------- quality
 
 
