@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.numbers import round_even
 from shoplens.operators.ranking import attach_globals, equal_width_histogram
-from shoplens.operators.revenue import TRIMMED_MONTHLY_REVENUE_SQL
+from shoplens.operators.revenue import MONTHLY_REVENUE_BY_CATEGORY_SQL, TRIMMED_MONTHLY_REVENUE_SQL
 
 ALPHA = 0.4
 BETA = 0.2
@@ -185,61 +185,91 @@ def simulated_revenue_histogram(series: DataFrame, bins: int = 50, n: int = N_SI
     return equal_width_histogram(totals, "total", bins)
 
 
-# DuckDB forms over the stored tables, used to test the jobs. The series is the trimmed
-# monthly revenue at positions t = 0..n-1; Holt's recursion is a recursive CTE over t,
-# carrying the level l, the trend b and the one-step fitted value f of each position.
-_SERIES_SQL = f"""
-SELECT ROW_NUMBER() OVER (ORDER BY month) - 1 AS t, month, CAST(revenue AS DOUBLE) AS y
-FROM ({TRIMMED_MONTHLY_REVENUE_SQL})
-"""
 
-_HOLT_CTES = f"""
-s AS ({_SERIES_SQL}),
-h(t, l, b, f) AS (
-  SELECT t, y, COALESCE((SELECT y FROM s WHERE t = 1) - y, 0.0), y FROM s WHERE t = 0
+# DuckDB forms over the stored tables, used to test the jobs. A series query has
+# columns g (which series), t (position 0..n-1), month and y. Holt's recursion is
+# a recursive CTE over t, carrying per series the level l, the trend b and the
+# one-step fitted value f of each position.
+def _forecast_ctes(series_sql: str) -> str:
+    return f"""
+s AS ({series_sql}),
+h(g, t, l, b, f) AS (
+  SELECT s0.g, s0.t, s0.y, COALESCE(s1.y - s0.y, 0.0), s0.y
+  FROM s s0 LEFT JOIN s s1 ON s1.g = s0.g AND s1.t = 1 WHERE s0.t = 0
   UNION ALL
-  SELECT t, l2, {BETA}::DOUBLE * (l2 - lp) + (1 - {BETA}::DOUBLE) * bp, fp
-  FROM (SELECT s.t, h.l AS lp, h.b AS bp, h.l + h.b AS fp,
+  SELECT g, t, l2, {BETA}::DOUBLE * (l2 - lp) + (1 - {BETA}::DOUBLE) * bp, fp
+  FROM (SELECT s.g, s.t, h.l AS lp, h.b AS bp, h.l + h.b AS fp,
                {ALPHA}::DOUBLE * s.y + (1 - {ALPHA}::DOUBLE) * (h.l + h.b) AS l2
-        FROM h JOIN s ON s.t = h.t + 1)
+        FROM h JOIN s ON s.g = h.g AND s.t = h.t + 1)
 ),
 fit AS (
-  SELECT COUNT(*) AS n, MAX(month) AS last_month,
+  SELECT g, COUNT(*) AS n, MAX(month) AS last_month,
          CASE WHEN COUNT(*) = 1 THEN 0.0 ELSE regr_slope(y, t::DOUBLE) END AS b,
          CASE WHEN COUNT(*) = 1 THEN MAX(y) ELSE regr_intercept(y, t::DOUBLE) END AS a
-  FROM s HAVING COUNT(*) > 0
-)
-"""
+  FROM s GROUP BY g
+)"""
+
 
 _STEP_MONTH = "strftime(CAST(fit.last_month || '-01' AS DATE) + to_months(CAST(k.step AS INTEGER)), '%Y-%m')"
 
-HOLT_FORECAST_SQL = f"""
-WITH RECURSIVE {_HOLT_CTES}
-SELECT CAST(k.step AS INTEGER) AS step, {_STEP_MONTH} AS month, h.l + k.step * h.b AS holt_forecast
-FROM fit JOIN h ON h.t = fit.n - 1, range(1, {HORIZON + 1}) k(step)
+
+def _holt_sql(series_sql: str) -> str:
+    return f"""
+WITH RECURSIVE {_forecast_ctes(series_sql)}
+SELECT fit.g, CAST(k.step AS INTEGER) AS step, {_STEP_MONTH} AS month, h.l + k.step * h.b AS holt_forecast
+FROM fit JOIN h ON h.g = fit.g AND h.t = fit.n - 1, range(1, {HORIZON + 1}) k(step)
 """
 
-TREND_FORECAST_SQL = f"""
-WITH RECURSIVE {_HOLT_CTES}
-SELECT CAST(k.step AS INTEGER) AS step, {_STEP_MONTH} AS month,
+
+def _trend_sql(series_sql: str) -> str:
+    return f"""
+WITH RECURSIVE {_forecast_ctes(series_sql)}
+SELECT fit.g, CAST(k.step AS INTEGER) AS step, {_STEP_MONTH} AS month,
        fit.a + fit.b * (fit.n - 1 + k.step) AS linear_trend_forecast
 FROM fit, range(1, {HORIZON + 1}) k(step)
 """
 
-FORECAST_TABLE_SQL = f"""
-SELECT h.month, round_even(h.holt_forecast * 100, 0) / 100 AS holt_forecast,
+
+def _table_sql(series_sql: str) -> str:
+    return f"""
+SELECT h.g, h.month, round_even(h.holt_forecast * 100, 0) / 100 AS holt_forecast,
        round_even(t.linear_trend_forecast * 100, 0) / 100 AS linear_trend_forecast
-FROM ({HOLT_FORECAST_SQL}) h JOIN ({TREND_FORECAST_SQL}) t ON h.step = t.step
+FROM ({_holt_sql(series_sql)}) h JOIN ({_trend_sql(series_sql)}) t ON h.g = t.g AND h.step = t.step
+"""
+
+
+_SERIES_SQL = f"""
+SELECT 0 AS g, ROW_NUMBER() OVER (ORDER BY month) - 1 AS t, month, CAST(revenue AS DOUBLE) AS y
+FROM ({TRIMMED_MONTHLY_REVENUE_SQL})
+"""
+
+# Each category's series drops that category's own first and last month.
+_CATEGORY_SERIES_SQL = f"""
+WITH m AS ({MONTHLY_REVENUE_BY_CATEGORY_SQL}),
+e AS (SELECT category, MIN(month) AS lo, MAX(month) AS hi FROM m GROUP BY category)
+SELECT m.category AS g, ROW_NUMBER() OVER (PARTITION BY m.category ORDER BY m.month) - 1 AS t, m.month,
+       CAST(m.revenue AS DOUBLE) AS y
+FROM m JOIN e ON m.category = e.category AND m.month > e.lo AND m.month < e.hi
+"""
+
+HOLT_FORECAST_SQL = f"SELECT step, month, holt_forecast FROM ({_holt_sql(_SERIES_SQL)})"
+
+TREND_FORECAST_SQL = f"SELECT step, month, linear_trend_forecast FROM ({_trend_sql(_SERIES_SQL)})"
+
+FORECAST_TABLE_SQL = f"SELECT month, holt_forecast, linear_trend_forecast FROM ({_table_sql(_SERIES_SQL)})"
+
+CATEGORY_FORECASTS_SQL = f"""
+SELECT g AS category, month, holt_forecast, linear_trend_forecast FROM ({_table_sql(_CATEGORY_SERIES_SQL)})
 """
 
 FORECAST_ACCURACY_SQL = f"""
-WITH RECURSIVE {_HOLT_CTES}
+WITH RECURSIVE {_forecast_ctes(_SERIES_SQL)}
 SELECT CAST(COUNT(*) AS BIGINT) AS n_months,
        round_even(AVG(s.y) * 100, 0) / 100 AS mean_revenue,
        round_even(MAX(fit.b) * 100, 0) / 100 AS trend_slope,
        round_even(AVG(abs(s.y - h.f)) * 100, 0) / 100 AS holt_mae,
        round_even(sqrt(AVG((s.y - h.f) * (s.y - h.f))) * 100, 0) / 100 AS holt_rmse,
        round_even(AVG(abs(s.y - (fit.a + fit.b * s.t))) * 100, 0) / 100 AS trend_mae
-FROM s JOIN h ON s.t = h.t, fit
-HAVING COUNT(*) > 0
+FROM s JOIN h ON s.g = h.g AND s.t = h.t JOIN fit ON fit.g = s.g
+GROUP BY s.g
 """

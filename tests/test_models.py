@@ -26,6 +26,7 @@ CASES = [
     ("trend_forecast", jobs.trend_forecast, FC.TREND_FORECAST_SQL, ["step"]),
     ("forecast_table", jobs.forecast_table, FC.FORECAST_TABLE_SQL, ["month"]),
     ("forecast_accuracy", jobs.forecast_accuracy, FC.FORECAST_ACCURACY_SQL, None),
+    ("category_forecasts", jobs.category_forecasts, FC.CATEGORY_FORECASTS_SQL, ["category", "month"]),
 ]
 
 
