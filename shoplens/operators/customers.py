@@ -17,6 +17,7 @@ from shoplens.functions.text import strip_ws, title_case
 from shoplens.operators.ranking import (
     attach_globals,
     equal_width_histogram,
+    equal_width_histogram_sql,
     exact_percentiles,
     global_rank,
     global_ranks,
@@ -378,3 +379,5 @@ SELECT s.segment, s.buyers,
        round_even(span.span_years * 100, 0) / 100 AS span_years
 FROM s JOIN pct ON s.segment = pct.segment, mr, span
 """
+
+CLTV_HISTOGRAM_SQL = equal_width_histogram_sql(f"SELECT predicted_cltv AS x FROM ({CLTV_SQL})", 40)

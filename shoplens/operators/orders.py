@@ -8,7 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.numbers import round_exact
-from shoplens.operators.ranking import attach_globals, equal_width_histogram, exact_percentiles
+from shoplens.operators.ranking import (
+    attach_globals,
+    equal_width_histogram,
+    equal_width_histogram_sql,
+    exact_percentiles,
+)
 from shoplens.operators.revenue import COMPLETED, line_value
 
 CLEAN_ORDER_COLUMNS = (
@@ -94,3 +99,23 @@ FROM h GROUP BY 2
 UNION ALL
 SELECT 'payment_method', payment_method, COUNT(*), COUNT(*) / (SELECT n FROM t) FROM h GROUP BY 2
 """
+
+# Line values above their 99th percentile (interpolated between order statistics, NumPy's way) take its value.
+_CLIPPED_LINE_VALUES_SQL = f"""
+WITH c AS (SELECT line_value AS x FROM ({CLEAN_ORDER_EXPORT_SQL}) WHERE line_value IS NOT NULL),
+r AS (SELECT x, ROW_NUMBER() OVER (ORDER BY x) AS rn, COUNT(*) OVER () AS n FROM c),
+q AS (SELECT (MAX(n) - 1) * 0.99::DOUBLE AS h FROM r),
+e AS (SELECT q.h - floor(q.h) AS f, MAX(CASE WHEN r.rn = floor(q.h) + 1 THEN r.x END) AS lo,
+             MAX(CASE WHEN r.rn = ceil(q.h) + 1 THEN r.x END) AS hi
+      FROM q, r GROUP BY q.h),
+cap AS (SELECT CASE WHEN f < 0.5 THEN lo + (hi - lo) * f ELSE hi - (hi - lo) * (1 - f) END AS cap FROM e)
+SELECT least(c.x, cap.cap) AS x FROM c, cap
+"""
+
+DISTRIBUTION_HISTOGRAMS_SQL = f"""
+SELECT 'age' AS measure, * FROM ({equal_width_histogram_sql("SELECT age AS x FROM shop_customers", 25)})
+UNION ALL
+SELECT 'line_value', * FROM ({equal_width_histogram_sql(_CLIPPED_LINE_VALUES_SQL, 40)})
+UNION ALL
+SELECT 'discount', * FROM ({equal_width_histogram_sql(f"SELECT discount AS x FROM ({CLEAN_ORDER_EXPORT_SQL})", 20)})
+"""

@@ -259,3 +259,22 @@ def equal_width_histogram(df: DataFrame, value: str, bins: int, by: Sequence[str
         F.when(F.col("_b") == F.col("_bins"), F.col("_hi")).otherwise(edge(F.col("_b") + 1)).alias("upper"),
         F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"),
     )
+
+
+def equal_width_histogram_sql(values_sql: str, bins: int) -> str:
+    """DuckDB form of equal_width_histogram over a query with one column x, used to test the jobs.
+
+    Each value is matched to the bin whose edges hold it by a range join, which
+    is the definition itself rather than a division.
+    """
+    return f"""
+WITH v AS (SELECT CAST(x AS DOUBLE) AS x FROM ({values_sql}) WHERE x IS NOT NULL),
+b AS (SELECT MIN(x) AS lo, MAX(x) AS hi, CASE WHEN MAX(x) > MIN(x) THEN {bins} ELSE 1 END AS nb
+      FROM v HAVING COUNT(*) > 0),
+k AS (SELECT r.i, b.nb, b.lo + (r.i - 1) * ((b.hi - b.lo) / b.nb) AS lower,
+             CASE WHEN r.i = b.nb THEN b.hi ELSE b.lo + r.i * ((b.hi - b.lo) / b.nb) END AS upper
+      FROM b, range(1, {bins} + 1) r(i) WHERE r.i <= b.nb)
+SELECT CAST(k.i AS INTEGER) AS bin, k.lower, k.upper, COUNT(v.x) AS n
+FROM k LEFT JOIN v ON v.x >= k.lower AND (v.x < k.upper OR (k.i = k.nb AND v.x <= k.upper))
+GROUP BY k.i, k.lower, k.upper
+"""

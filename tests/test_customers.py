@@ -80,6 +80,7 @@ CASES = [
     ("cltv", jobs.cltv, C.CLTV_SQL, ["customer_id"]),
     ("cltv_ranking", jobs.cltv_ranking, C.CLTV_RANKING_SQL, ["rank"]),
     ("cltv_summary", jobs.cltv_summary, C.CLTV_SUMMARY_SQL, ["segment"]),
+    ("cltv_histogram", jobs.cltv_histogram, C.CLTV_HISTOGRAM_SQL, ["bin"]),
 ]
 
 

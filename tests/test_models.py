@@ -14,6 +14,7 @@ from tests.conftest import assert_same_rows, duck_for
 CASES = [
     ("clean_order_export", jobs.clean_order_export, O.CLEAN_ORDER_EXPORT_SQL, ["order_item_id"]),
     ("order_mix", jobs.order_mix, O.ORDER_MIX_SQL, ["dimension", "value"]),
+    ("distribution_histograms", jobs.distribution_histograms, O.DISTRIBUTION_HISTOGRAMS_SQL, ["measure", "bin"]),
     ("spend_features", jobs.spend_features, RG.SPEND_FEATURES_SQL, ["customer_id"]),
     ("price_elasticity", jobs.price_elasticity, RG.PRICE_ELASTICITY_SQL, ["category"]),
     ("interactions", jobs.interactions, RC.INTERACTIONS_SQL, ["customer_id", "product_id"]),
