@@ -81,6 +81,7 @@ CASES = [
     ("cltv_ranking", jobs.cltv_ranking, C.CLTV_RANKING_SQL, ["rank"]),
     ("cltv_summary", jobs.cltv_summary, C.CLTV_SUMMARY_SQL, ["segment"]),
     ("cltv_histogram", jobs.cltv_histogram, C.CLTV_HISTOGRAM_SQL, ["bin"]),
+    ("clean_customer_export", jobs.clean_customer_export, C.CLEAN_CUSTOMER_EXPORT_SQL, ["customer_id"]),
 ]
 
 
