@@ -46,3 +46,19 @@ def norm_email(c: Column | str) -> Column:
 def contains_token(c: Column | str, token: str) -> Column:
     """True when the lower-cased text contains `token`; NULL never matches."""
     return F.coalesce(F.lower(_col(c)).contains(token.lower()), F.lit(False))
+
+
+# The same stripping and title case as DuckDB SQL text, for the SQL forms that test the jobs.
+# Outer white space as Unicode defines it (Java's Unicode \s, spelled out for RE2).
+SQL_OUTER_SPACE = r"'^[\t\n\x{0B}\f\r\x{85}\p{Z}]+|[\t\n\x{0B}\f\r\x{85}\p{Z}]+$'"
+
+
+def sql_strip(col: str) -> str:
+    return f"regexp_replace({col}, {SQL_OUTER_SPACE}, '', 'g')"
+
+
+def sql_title_case(col: str) -> str:
+    """A letter is upper-cased when the character before it is not a letter (or it starts the text)."""
+    return (f"array_to_string(list_transform(string_split({col}, ''), lambda ch, i: "
+            f"CASE WHEN i > 1 AND regexp_matches(string_split({col}, '')[i - 1], '^\\p{{L}}$') "
+            f"THEN lower(ch) ELSE upper(ch) END), '')")

@@ -26,7 +26,14 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.dates import parse_date
 from shoplens.functions.similarity import lcs_length
-from shoplens.functions.text import contains_token, norm_email, strip_to_null, title_case
+from shoplens.functions.text import (
+    contains_token,
+    norm_email,
+    sql_strip,
+    sql_title_case,
+    strip_to_null,
+    title_case,
+)
 from shoplens.operators.ranking import attach_globals
 
 FIELDS = ("customer_name", "email_addr", "signup_dt", "home_city", "marketing_segment")
@@ -265,3 +272,61 @@ def cleaning_funnel(legacy: DataFrame, customers: DataFrame, threshold: int = NE
         "matched",
         "unmatched",
     )
+
+
+# DuckDB forms over the stored tables, used to test the jobs: the steps of the cleaning as CTEs.
+def _sql_cell(col: str) -> str:
+    return f"CASE WHEN {sql_strip(col)} IN ('', 'nan') THEN NULL ELSE {sql_strip(col)} END"
+
+
+_LEGACY_STEPS_SQL = f"""
+stripped AS (
+  SELECT row_id, {_sql_cell('customer_name')} AS customer_name, {_sql_cell('email_addr')} AS email_addr,
+         {_sql_cell('signup_dt')} AS signup_dt, {_sql_cell('home_city')} AS home_city,
+         {_sql_cell('marketing_segment')} AS marketing_segment
+  FROM legacy_contacts
+),
+nonblank AS (
+  SELECT *, COALESCE(contains(lower(customer_name), 'test'), false) AS by_name,
+            COALESCE(contains(lower(email_addr), 'test'), false) AS by_email
+  FROM stripped
+  WHERE NOT (customer_name IS NULL AND email_addr IS NULL AND signup_dt IS NULL AND home_city IS NULL
+             AND marketing_segment IS NULL)
+),
+typed AS (
+  SELECT row_id, {sql_title_case('customer_name')} AS name,
+         CASE WHEN lower(email_addr) <> 'none' THEN lower(email_addr) END AS email,
+         CAST(COALESCE(try_strptime(signup_dt, '%Y-%m-%d'), try_strptime(signup_dt, '%B %d, %Y'),
+                       try_strptime(signup_dt, '%m/%d/%Y'), try_strptime(signup_dt, '%d-%b-%Y')) AS DATE)
+           AS signup_date,
+         CASE WHEN {sql_title_case('home_city')} NOT IN ('Nan', 'None') THEN {sql_title_case('home_city')} END AS city,
+         marketing_segment, signup_dt AS date_text
+  FROM nonblank WHERE NOT by_name AND NOT by_email
+),
+cleaned AS (
+  SELECT * FROM typed QUALIFY email IS NULL OR ROW_NUMBER() OVER (PARTITION BY email ORDER BY row_id) = 1
+)"""
+
+LEGACY_CONTACT_CLEANING_SQL = f"""
+WITH {_LEGACY_STEPS_SQL}
+SELECT row_id, name, email, signup_date, city, marketing_segment FROM cleaned
+"""
+
+LEGACY_TEST_ACCOUNTS_SQL = f"""
+WITH {_LEGACY_STEPS_SQL}
+SELECT row_id, customer_name AS name, email_addr AS email,
+       CASE WHEN by_name AND by_email THEN 'both' WHEN by_email THEN 'email' ELSE 'name' END AS matched_on
+FROM nonblank WHERE by_name OR by_email
+"""
+
+LEGACY_UNPARSED_DATES_SQL = f"""
+WITH {_LEGACY_STEPS_SQL}
+SELECT row_id, date_text AS raw_text FROM typed WHERE date_text IS NOT NULL AND signup_date IS NULL
+"""
+
+LEGACY_CUSTOMER_MATCH_SQL = f"""
+WITH {_LEGACY_STEPS_SQL},
+known AS (SELECT lower(trim(email)) AS email, COUNT(*) AS n FROM shop_customers WHERE email IS NOT NULL GROUP BY 1)
+SELECT c.row_id, c.email, k.n IS NOT NULL AS matched, COALESCE(k.n, 0) AS customers_with_email
+FROM cleaned c LEFT JOIN known k ON c.email = k.email
+"""

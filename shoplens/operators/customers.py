@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.dates import as_timestamp, whole_days
 from shoplens.functions.numbers import exact_mean, ratio_round, round_even, round_exact
-from shoplens.functions.text import strip_ws, title_case
+from shoplens.functions.text import sql_strip, sql_title_case, strip_ws, title_case
 from shoplens.operators.ranking import (
     attach_globals,
     equal_width_histogram,
@@ -382,17 +382,6 @@ FROM s JOIN pct ON s.segment = pct.segment, mr, span
 
 CLTV_HISTOGRAM_SQL = equal_width_histogram_sql(f"SELECT predicted_cltv AS x FROM ({CLTV_SQL})", 40)
 
-# Outer white space as Unicode defines it, and title case: a letter is upper-cased when the
-# character before it is not a letter (or it starts the text), lower-cased otherwise.
-_SQL_OUTER_SPACE = r"'^[\t\n\x{0B}\f\r\x{85}\p{Z}]+|[\t\n\x{0B}\f\r\x{85}\p{Z}]+$'"
-
-
-def _sql_title(col: str) -> str:
-    return (f"array_to_string(list_transform(string_split({col}, ''), lambda ch, i: "
-            f"CASE WHEN i > 1 AND regexp_matches(string_split({col}, '')[i - 1], '^\\p{{L}}$') "
-            f"THEN lower(ch) ELSE upper(ch) END), '')")
-
-
 # Money is rounded half to even from its exact 4-place units, so a true tie stays a tie.
 CLEAN_CUSTOMER_EXPORT_SQL = f"""
 WITH p AS ({_PURCHASES}),
@@ -401,9 +390,9 @@ m AS (SELECT customer_id, MAX(order_date) AS last, COUNT(DISTINCT order_id) AS f
              CAST(COALESCE(SUM(v), 0) * 10000 AS BIGINT) AS units
       FROM p WHERE customer_id IS NOT NULL GROUP BY 1)
 SELECT c.customer_id,
-       regexp_replace(c.name, {_SQL_OUTER_SPACE}, '', 'g') AS name,
-       lower(regexp_replace(c.email, {_SQL_OUTER_SPACE}, '', 'g')) AS email,
-       c.age, c.gender, {_sql_title('c.city')} AS city, c.country, c.signup_date,
+       {sql_strip('c.name')} AS name,
+       lower({sql_strip('c.email')}) AS email,
+       c.age, c.gender, {sql_title_case('c.city')} AS city, c.country, c.signup_date,
        CAST(floor(datediff('microsecond', COALESCE(m.last, CAST(c.signup_date AS TIMESTAMP)), (SELECT d FROM ref))
                   / 86400000000.0) AS BIGINT) AS recency_days,
        COALESCE(m.f, 0) AS frequency,

@@ -156,6 +156,10 @@ CASES = [
     ("supplier_only_skus", jobs.supplier_only_skus, K.SUPPLIER_ONLY_SKUS_SQL, ["product_id"]),
     ("overlapping_skus", jobs.overlapping_skus, K.OVERLAPPING_SKUS_SQL, ["product_id"]),
     ("catalog_reconciliation", jobs.catalog_reconciliation, K.CATALOG_RECONCILIATION_SQL, None),
+    ("legacy_contact_cleaning", jobs.legacy_contact_cleaning, C.LEGACY_CONTACT_CLEANING_SQL, ["row_id"]),
+    ("legacy_test_accounts", jobs.legacy_test_accounts, C.LEGACY_TEST_ACCOUNTS_SQL, ["row_id"]),
+    ("legacy_unparsed_dates", jobs.legacy_unparsed_dates, C.LEGACY_UNPARSED_DATES_SQL, ["row_id"]),
+    ("legacy_customer_match", jobs.legacy_customer_match, C.LEGACY_CUSTOMER_MATCH_SQL, ["row_id"]),
 ]
 
 
