@@ -207,3 +207,41 @@ SELECT c.customer_id, c.age, CAST(COALESCE(pl.v, 0) AS DOUBLE) AS monetary, co.f
 FROM shop_customers c JOIN pl ON pl.customer_id = c.customer_id JOIN co ON co.customer_id = c.customer_id
 WHERE c.age IS NOT NULL
 """
+
+# Three regressors: the centred 3 x 3 system S = [[a, b, c], [b, d, e], [c, e, f]] is inverted by its
+# adjugate; statistics are NULL when n <= 4 or S is singular, and t is NULL for a zero standard error.
+SPEND_REGRESSION_SQL = f"""
+WITH x AS (SELECT * FROM ({SPEND_FEATURES_SQL})
+           WHERE monetary IS NOT NULL AND age IS NOT NULL AND frequency IS NOT NULL AND recency_days IS NOT NULL),
+m AS (
+  SELECT COUNT(*) AS n, AVG(monetary) AS my, AVG(age) AS m1, AVG(frequency) AS m2, AVG(recency_days) AS m3,
+         var_pop(monetary) * COUNT(*) AS tss,
+         covar_pop(age, monetary) * COUNT(*) AS s1y, covar_pop(frequency, monetary) * COUNT(*) AS s2y,
+         covar_pop(recency_days, monetary) * COUNT(*) AS s3y,
+         var_pop(age) * COUNT(*) AS a, covar_pop(age, frequency) * COUNT(*) AS b,
+         covar_pop(age, recency_days) * COUNT(*) AS c, var_pop(frequency) * COUNT(*) AS d,
+         covar_pop(frequency, recency_days) * COUNT(*) AS e, var_pop(recency_days) * COUNT(*) AS f
+  FROM x
+),
+dt AS (SELECT *, CASE WHEN n > 4 THEN NULLIF(a * (d * f - e * e) - b * (b * f - c * e) + c * (b * e - c * d), 0)
+                 END AS det FROM m),
+inv AS (SELECT *, (d * f - e * e) / det AS i11, (a * f - c * c) / det AS i22, (a * d - b * b) / det AS i33,
+               (c * e - b * f) / det AS i12, (b * e - c * d) / det AS i13, (b * c - a * e) / det AS i23 FROM dt),
+bt AS (SELECT *, i11 * s1y + i12 * s2y + i13 * s3y AS b1, i12 * s1y + i22 * s2y + i23 * s3y AS b2,
+              i13 * s1y + i23 * s2y + i33 * s3y AS b3 FROM inv),
+fit AS (SELECT *, my - (b1 * m1 + b2 * m2 + b3 * m3) AS b0,
+               GREATEST(tss - (b1 * s1y + b2 * s2y + b3 * s3y), 0.0) / (n - 4) AS s2,
+               CASE WHEN tss > 0 THEN 1 - GREATEST(tss - (b1 * s1y + b2 * s2y + b3 * s3y), 0.0) / tss END AS r2
+        FROM bt),
+terms AS (
+  SELECT 0 AS pos, 'intercept' AS term, b0 AS beta,
+         sqrt(s2 * (1.0 / n + m1 * m1 * i11 + m2 * m2 * i22 + m3 * m3 * i33
+                    + 2 * (m1 * m2 * i12 + m1 * m3 * i13 + m2 * m3 * i23))) AS se, r2, n FROM fit
+  UNION ALL SELECT 1, 'age', b1, sqrt(s2 * i11), r2, n FROM fit
+  UNION ALL SELECT 2, 'frequency', b2, sqrt(s2 * i22), r2, n FROM fit
+  UNION ALL SELECT 3, 'recency_days', b3, sqrt(s2 * i33), r2, n FROM fit
+)
+SELECT term, beta, se AS std_error, CASE WHEN se > 0 THEN beta / se END AS t_stat, r2,
+       1 - (1 - r2) * (n - 1) / (n - 4) AS adj_r2, n
+FROM terms
+"""

@@ -16,6 +16,7 @@ CASES = [
     ("order_mix", jobs.order_mix, O.ORDER_MIX_SQL, ["dimension", "value"]),
     ("distribution_histograms", jobs.distribution_histograms, O.DISTRIBUTION_HISTOGRAMS_SQL, ["measure", "bin"]),
     ("spend_features", jobs.spend_features, RG.SPEND_FEATURES_SQL, ["customer_id"]),
+    ("spend_regression", jobs.spend_regression, RG.SPEND_REGRESSION_SQL, ["term"]),
     ("price_elasticity", jobs.price_elasticity, RG.PRICE_ELASTICITY_SQL, ["category"]),
     ("interactions", jobs.interactions, RC.INTERACTIONS_SQL, ["customer_id", "product_id"]),
     ("interaction_stats", jobs.interaction_stats, RC.INTERACTION_STATS_SQL, None),
