@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.dates import month_label
 from shoplens.functions.numbers import ratio_round
+from shoplens.operators.ranking import attach_globals
 from shoplens.operators.revenue import completed_orders
 
 MAX_OFFSET = 11
@@ -29,11 +30,15 @@ def cohort_sizes(customers: DataFrame) -> DataFrame:
     )
 
 
-def cohort_retention(customers: DataFrame, orders: DataFrame, max_offset: int = MAX_OFFSET) -> DataFrame:
+def cohort_retention(customers: DataFrame, orders: DataFrame, max_offset: int = MAX_OFFSET,
+                     zero_fill: bool = False) -> DataFrame:
     """Share of each signup cohort active (a completed order) at month offsets 0..max_offset.
 
     retention_rate is active / cohort size rounded to 4 places, ties to even,
-    from the exact ratio. Cells without activity have no row.
+    from the exact ratio. Cells without activity have no row, unless
+    `zero_fill`: then every observable cell (its month no later than the month
+    of the last completed order) is listed, with 0 where nobody was active, so
+    that a mean over cohorts is not biased towards the active ones.
     """
     active_months = (
         completed_orders(orders)
@@ -50,13 +55,21 @@ def cohort_retention(customers: DataFrame, orders: DataFrame, max_offset: int =
         .groupBy("cohort_month", "month_offset")
         .agg(F.count(F.lit(1)).alias("active_customers"))
     )
-    return cells.join(cohort_sizes(customers), "cohort_month").select(
-        "cohort_month",
-        "month_offset",
-        "active_customers",
-        "cohort_size",
-        ratio_round("active_customers", "cohort_size", RATE_PLACES).alias("retention_rate"),
+    out = ["cohort_month", "month_offset", "active_customers", "cohort_size",
+           ratio_round("active_customers", "cohort_size", RATE_PLACES).alias("retention_rate")]
+    if not zero_fill:
+        return cells.join(cohort_sizes(customers), "cohort_month").select(*out)
+    # One row per cohort (a month), exploded to its observable offsets: months x offsets rows, no cross join.
+    sized = customers.groupBy(month_label("signup_date").alias("cohort_month"),
+                              _month_index("signup_date").alias("_sm")).agg(F.count(F.lit(1)).alias("cohort_size"))
+    last = completed_orders(orders).agg(F.max(_month_index("order_date")).alias("_last"))
+    grid = attach_globals(sized, last).filter(F.col("_last") >= F.col("_sm")).select(
+        "cohort_month", "cohort_size",
+        F.explode(F.sequence(F.lit(0), F.least(F.lit(max_offset), F.col("_last") - F.col("_sm")))).alias("month_offset"),
     )
+    filled = grid.join(cells, ["cohort_month", "month_offset"], "left").withColumn(
+        "active_customers", F.coalesce(F.col("active_customers"), F.lit(0)).cast("bigint"))
+    return filled.select(*out)
 
 
 def cohort_matrix(retention: DataFrame, max_offset: int = MAX_OFFSET) -> DataFrame:

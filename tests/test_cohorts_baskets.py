@@ -7,6 +7,7 @@ import pytest
 from shoplens.operators import baskets as B
 from shoplens.operators import cohorts as C
 from shoplens.plans import jobs
+from shoplens.sources.tables import ShopTables
 from tests.conftest import assert_same_rows, duck_for
 
 CASES = [
@@ -57,3 +58,38 @@ def test_top_pairs_rank_before_labels(spark, sf_mid):
     best = rules.assign(x=rules.pair_orders * rules.total_orders / (rules.orders_a * rules.orders_b)).sort_values(
         ["x", "product_a", "product_b"], ascending=[False, True, True]).head(25)
     assert set(top["product_a"]) <= set(best["product_a"])
+
+
+def test_zero_fill_lists_observable_cells_without_activity(spark):
+    customers = spark.createDataFrame(
+        [(1, dt.date(2024, 1, 10)), (2, dt.date(2024, 1, 20)), (3, dt.date(2024, 3, 2))],
+        "customer_id long, signup_date date")
+    orders = spark.createDataFrame(
+        [(10, 1, dt.datetime(2024, 1, 15, 8), "completed"), (11, 2, dt.datetime(2024, 3, 9, 8), "completed"),
+         (12, 3, dt.datetime(2024, 4, 1, 8), "cancelled")],
+        "order_id long, customer_id long, order_date timestamp_ntz, status string")
+    plain = {(r.cohort_month, r.month_offset): r.active_customers for r in C.cohort_retention(customers, orders).collect()}
+    assert plain == {("2024-01", 0): 1, ("2024-01", 2): 1}
+    filled = {(r.cohort_month, r.month_offset): (r.active_customers, r.retention_rate)
+              for r in C.cohort_retention(customers, orders, zero_fill=True).collect()}
+    # The last completed order is in March 2024: January's offsets 0-2 and March's offset 0 are observable.
+    assert filled == {("2024-01", 0): (1, 0.5), ("2024-01", 1): (0, 0.0), ("2024-01", 2): (1, 0.5),
+                      ("2024-03", 0): (0, 0.0)}
+    curve = {r.month_offset: (r.mean_retention, r.cohorts)
+             for r in C.retention_curve(C.cohort_retention(customers, orders, zero_fill=True)).collect()}
+    assert curve == {0: (0.25, 2), 1: (0.0, 1), 2: (0.5, 1)}
+
+
+def test_zero_fill_adds_only_zero_cells(spark, sf_mid):
+    t = ShopTables(spark, sf_mid)
+    plain = {(r.cohort_month, r.month_offset): r.retention_rate for r in C.cohort_retention(t.customers, t.orders).collect()}
+    filled = C.cohort_retention(t.customers, t.orders, zero_fill=True).collect()
+    got = {(r.cohort_month, r.month_offset): r.retention_rate for r in filled}
+    assert set(plain) <= set(got)
+    assert all(got[k] == v for k, v in plain.items())
+    assert all(v == 0.0 for k, v in got.items() if k not in plain)
+    last = t.orders.filter("status = 'completed'").agg({"order_date": "max"}).first()[0]
+    last_index = last.year * 12 + last.month - 1
+    for month, offset in got:
+        y, m = map(int, month.split("-"))
+        assert y * 12 + m - 1 + offset <= last_index and 0 <= offset <= C.MAX_OFFSET
