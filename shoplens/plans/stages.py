@@ -71,9 +71,8 @@ def data_audit(spark: SparkSession, source_dir: str, output_dir: str | None = No
     return metrics
 
 
-def legacy_contact_cleaning(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Clean the legacy export; write contacts, near-duplicate pairs, the funnel and the customer match."""
-    out = _out(spark, output_dir, "legacy_contact_cleaning")
+def _clean_legacy(spark: SparkSession, source_dir: str, out: str) -> tuple[DataFrame, DataFrame]:
+    """Write contacts, near-duplicate pairs, the customer match and the funnel report; return contacts and funnel."""
     t = ShopTables(spark, source_dir)
     write_table(cleaning.clean_contacts(t.legacy), f"{out}/contacts")
     cleaned = read_back(spark, f"{out}/contacts")
@@ -84,9 +83,24 @@ def legacy_contact_cleaning(spark: SparkSession, source_dir: str, output_dir: st
     funnel = cleaning.cleaning_funnel(t.legacy, t.customers, cleaned=cleaned, pairs=pairs, matched=matched)
     examples = pairs.orderBy("row_id_a", "row_id_b").limit(EXAMPLE_PAIRS)
     write_report(spark, {"funnel": funnel, "near_duplicate_examples": examples}, f"{out}/cleaning_funnel")
+    return cleaned, funnel
+
+
+def legacy_contact_cleaning(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Clean the legacy export; write contacts, near-duplicate pairs, the funnel and the customer match."""
+    cleaned, _ = _clean_legacy(spark, source_dir, _out(spark, output_dir, "legacy_contact_cleaning"))
     return cleaned
 
 
+def cleaning_funnel(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run the legacy cleaning, writing its tables and the funnel report with example pairs; return the funnel.
+
+    The funnel is counted from the written contacts, pairs and matches.
+    """
+    _, funnel = _clean_legacy(spark, source_dir, _out(spark, output_dir, "cleaning_funnel"))
+    return funnel
+
+
 def supplier_catalog_cleaning(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean the supplier catalog; write it, the price comparison and the reconciliation summary."""
     out = _out(spark, output_dir, "supplier_catalog_cleaning")

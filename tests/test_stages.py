@@ -44,6 +44,18 @@ def test_cleaning_stage_writes_everything(spark, sf_mid, out_dir):
     assert len(doc["near_duplicate_examples"]) <= 10 and len(doc["funnel"]) == 1
 
 
+def test_funnel_stage_writes_its_report_and_counts_as_the_job(spark, odd_dir, out_dir):
+    funnel = stages.cleaning_funnel(spark, odd_dir, out_dir)
+    want = jobs.cleaning_funnel(spark, odd_dir)
+    assert funnel.columns == want.columns
+    assert funnel.collect() == want.collect()
+    doc = _json_doc(os.path.join(out_dir, "cleaning_funnel"))
+    assert doc["funnel"][0]["near_duplicate_pairs"] == funnel.first().near_duplicate_pairs
+    examples = doc["near_duplicate_examples"]
+    assert len(examples) == min(10, funnel.first().near_duplicate_pairs)
+    assert [(e["row_id_a"], e["row_id_b"]) for e in examples] == sorted((e["row_id_a"], e["row_id_b"]) for e in examples)
+
+
 def test_full_run_resumes_after_a_failure(spark, sf_small, out_dir):
     calls = []
 
