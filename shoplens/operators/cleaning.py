@@ -40,6 +40,8 @@ FIELDS = ("customer_name", "email_addr", "signup_dt", "home_city", "marketing_se
 TEST_TOKEN = "test"
 NEAR_DUPLICATE_THRESHOLD = 92
 CLEAN_COLUMNS = ("row_id", "name", "email", "signup_date", "city", "marketing_segment")
+# Email texts that stand for a missing address once lower-cased ("NaN" and "None" as exported).
+MISSING_EMAIL_TEXTS = ("none", "nan")
 
 
 def strip_cells(legacy: DataFrame) -> DataFrame:
@@ -74,13 +76,13 @@ def test_accounts(legacy: DataFrame, token: str = TEST_TOKEN) -> DataFrame:
 
 
 def normalize_contacts(df: DataFrame) -> DataFrame:
-    """Step 4: title-case name and city, lower-case email, parse the signup date."""
+    """Step 4: title-case name and city, lower-case email (a missing-address text becomes NULL), parse the date."""
     email = F.lower("email_addr")
     city = title_case("home_city")
     return df.select(
         "row_id",
         title_case("customer_name").alias("name"),
-        F.when(email != "none", email).alias("email"),
+        F.when(~email.isin(*MISSING_EMAIL_TEXTS), email).alias("email"),
         parse_date("signup_dt").alias("signup_date"),
         F.when(~city.isin("Nan", "None"), city).alias("city"),
         "marketing_segment",
@@ -295,7 +297,7 @@ nonblank AS (
 ),
 typed AS (
   SELECT row_id, {sql_title_case('customer_name')} AS name,
-         CASE WHEN lower(email_addr) <> 'none' THEN lower(email_addr) END AS email,
+         CASE WHEN lower(email_addr) NOT IN ('none', 'nan') THEN lower(email_addr) END AS email,
          CAST(COALESCE(try_strptime(signup_dt, '%Y-%m-%d'), try_strptime(signup_dt, '%B %d, %Y'),
                        try_strptime(signup_dt, '%m/%d/%Y'), try_strptime(signup_dt, '%d-%b-%Y')) AS DATE)
            AS signup_date,

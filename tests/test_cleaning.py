@@ -61,7 +61,7 @@ def py_clean(pdf):
         if (name and "test" in name.lower()) or (email and "test" in email.lower()):
             continue
         email = email.lower() if email else None
-        email = None if email == "none" else email
+        email = None if email in ("none", "nan") else email
         city = py_title(cells["home_city"])
         city = None if city in ("Nan", "None") else city
         rows.append((r.row_id, py_title(name), email, py_date(cells["signup_dt"]), city, cells["marketing_segment"]))
@@ -179,3 +179,14 @@ def test_price_mismatch_needs_two_cents(spark):
                                   "product_id long, unit_price decimal(12,2)")
     got = {r.product_id: r.mismatch for r in K.price_comparison(K.clean_catalog(cat), prods).collect()}
     assert got == {1: False, 2: True}
+
+
+def test_nan_email_text_is_missing_and_never_deduplicates(spark):
+    # Made-up contacts: the exports write a missing address as "nan" in any case.
+    rows = [(1, "ada byron", " NaN ", "2024-01-02", "york", "VIP"),
+            (2, "alan turing", "NAN", "2024-01-03", "london", "VIP"),
+            (3, "grace hopper", "None", None, None, None)]
+    legacy = spark.createDataFrame(rows, "row_id long, customer_name string, email_addr string, signup_dt string, "
+                                         "home_city string, marketing_segment string")
+    got = {r.row_id: r.email for r in C.clean_contacts(legacy).collect()}
+    assert got == {1: None, 2: None, 3: None}
