@@ -61,9 +61,12 @@ def test_nothing_already_bought_is_recommended(spark, request, which):
     assert scores.join(bought, ["customer_id", "product_id"], "left_semi").count() == 0
 
 
-@pytest.mark.parametrize("name", ["rfm_scores", "cltv_ranking", "cltv_summary", "basket_rules", "recommendations",
-                                  "cohort_retention", "near_duplicate_names", "distribution_histograms",
-                                  "web_visit_sessions"])
+@pytest.mark.parametrize("name", ["rfm_scores", "rfm_segments", "cltv_ranking", "cltv_summary", "basket_rules",
+                                  "top_basket_pairs", "category_affinity", "recommendations", "similar_items",
+                                  "cohort_retention", "near_duplicate_names", "legacy_customer_match",
+                                  "distribution_histograms", "iqr_price_outliers", "ntile_price_outliers",
+                                  "top_customers", "forecast_table", "revenue_risk_bands",
+                                  "revenue_risk_bands_by_category", "web_visit_sessions"])
 def test_results_do_not_depend_on_the_partition_count(spark, sf_mid, name):
     job = getattr(jobs, name)
     results = []
