@@ -332,3 +332,48 @@ known AS (SELECT lower(trim(email)) AS email, COUNT(*) AS n FROM shop_customers
 SELECT c.row_id, c.email, k.n IS NOT NULL AS matched, COALESCE(k.n, 0) AS customers_with_email
 FROM cleaned c LEFT JOIN known k ON c.email = k.email
 """
+
+
+def _sql_lcs(a: str, b: str) -> str:
+    """LCS length in DuckDB: fold the characters of a, building each row of the table from the last."""
+    return (f"list_reduce(string_split({a}, ''), lambda prev, ch: list_reduce(range(1, length({b}) + 1), "
+            f"lambda acc, j: list_append(acc, CASE WHEN substring({b}, j, 1) = ch THEN prev[j] + 1 "
+            f"ELSE greatest(prev[j + 1], acc[j]) END), [0]), "
+            f"list_transform(range(0, length({b}) + 1), lambda k: 0))[length({b}) + 1]")
+
+
+# Every pair of candidates is scored here: the plain definition, for testing the segment join.
+_NEAR_DUPLICATE_CTES = f"""
+cand AS (SELECT row_id, name, lower(name) AS s FROM cleaned WHERE email IS NULL AND name IS NOT NULL),
+scored AS (
+  SELECT x.row_id AS row_id_a, y.row_id AS row_id_b, x.name AS name_a, y.name AS name_b,
+         length(x.s) + length(y.s) AS total, {_sql_lcs('x.s', 'y.s')} AS lcs
+  FROM cand x JOIN cand y ON x.row_id < y.row_id
+),
+near AS (SELECT row_id_a, row_id_b, name_a, name_b, lcs * 200.0::DOUBLE / total AS score
+         FROM scored WHERE lcs * 200 >= {NEAR_DUPLICATE_THRESHOLD} * total)"""
+
+NEAR_DUPLICATE_NAMES_SQL = f"""
+WITH {_LEGACY_STEPS_SQL},{_NEAR_DUPLICATE_CTES}
+SELECT * FROM near
+"""
+
+CLEANING_FUNNEL_SQL = f"""
+WITH {_LEGACY_STEPS_SQL},{_NEAR_DUPLICATE_CTES},
+known AS (SELECT DISTINCT lower(trim(email)) AS email FROM shop_customers WHERE email IS NOT NULL),
+counts AS (
+  SELECT (SELECT COUNT(*) FROM legacy_contacts) AS rows_raw,
+         (SELECT COUNT(*) FROM nonblank) AS rows_after_blank,
+         (SELECT COUNT(*) FROM nonblank WHERE by_name OR by_email) AS test_rows_dropped,
+         (SELECT COUNT(*) FROM typed WHERE email IS NULL) AS rows_missing_email,
+         (SELECT COUNT(*) FROM typed WHERE date_text IS NOT NULL AND signup_date IS NULL) AS unparseable_dates,
+         (SELECT COUNT(*) FROM typed) AS rows_typed,
+         (SELECT COUNT(*) FROM near) AS near_duplicate_pairs,
+         (SELECT COUNT(*) FROM cleaned) AS rows_after_cleaning,
+         (SELECT COUNT(*) FROM cleaned c JOIN known k ON c.email = k.email) AS matched
+)
+SELECT rows_raw, rows_after_blank, rows_raw - rows_after_blank AS blank_rows_dropped, test_rows_dropped,
+       rows_missing_email, unparseable_dates, rows_typed - rows_after_cleaning AS duplicate_emails_dropped,
+       near_duplicate_pairs, rows_after_cleaning, matched, rows_after_cleaning - matched AS unmatched
+FROM counts
+"""

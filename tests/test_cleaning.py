@@ -160,6 +160,8 @@ CASES = [
     ("legacy_test_accounts", jobs.legacy_test_accounts, C.LEGACY_TEST_ACCOUNTS_SQL, ["row_id"]),
     ("legacy_unparsed_dates", jobs.legacy_unparsed_dates, C.LEGACY_UNPARSED_DATES_SQL, ["row_id"]),
     ("legacy_customer_match", jobs.legacy_customer_match, C.LEGACY_CUSTOMER_MATCH_SQL, ["row_id"]),
+    ("near_duplicate_names", jobs.near_duplicate_names, C.NEAR_DUPLICATE_NAMES_SQL, ["row_id_a", "row_id_b"]),
+    ("cleaning_funnel", jobs.cleaning_funnel, C.CLEANING_FUNNEL_SQL, None),
 ]
 
 
