@@ -43,6 +43,13 @@ from shoplens.sources.tables import ShopTables
 EXAMPLE_PAIRS = 10
 SUMMARY_PAIRS = 5
 
+# DuckDB forms of what the stages return, used to test them: each returns the table of one report.
+RETENTION_AND_BASKETS_RUN_SQL = cohorts.COHORT_MATRIX_SQL
+CUSTOMER_VALUE_RUN_SQL = customers.RFM_SEGMENTS_SQL
+SPEND_REGRESSION_RUN_SQL = regression.SPEND_REGRESSION_SQL
+RECOMMENDATION_RUN_SQL = recommend.SIMILAR_ITEMS_SQL
+REVENUE_FORECAST_RUN_SQL = forecast.FORECAST_TABLE_SQL
+
 
 def _out(spark: SparkSession, output_dir: str | None, name: str) -> str:
     return run_folder(spark, output_dir, name)

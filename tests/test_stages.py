@@ -7,6 +7,7 @@ import tempfile
 import pytest
 
 from shoplens.plans import jobs, stages
+from tests.conftest import assert_same_rows, duck_for
 
 
 @pytest.fixture()
@@ -108,3 +109,18 @@ def test_audit_metrics_agree_with_the_single_checks(spark, odd_dir):
     audit_row = jobs.raw_export_audit(spark, odd_dir).first()
     assert got[("legacy_contacts", "missing_email")] == audit_row.missing_email
     assert got[("supplier_catalog", "skus_not_in_products")] == audit_row.skus_not_in_products
+
+
+RUN_CASES = [
+    ("retention_and_baskets_run", stages.RETENTION_AND_BASKETS_RUN_SQL, ["cohort_month"]),
+    ("customer_value_run", stages.CUSTOMER_VALUE_RUN_SQL, ["customer_id"]),
+    ("spend_regression_run", stages.SPEND_REGRESSION_RUN_SQL, ["term"]),
+    ("recommendation_run", stages.RECOMMENDATION_RUN_SQL, ["product_id", "rank"]),
+    ("revenue_forecast_run", stages.REVENUE_FORECAST_RUN_SQL, ["month"]),
+]
+
+
+@pytest.mark.parametrize("name,sql,key", RUN_CASES, ids=[c[0] for c in RUN_CASES])
+def test_stage_returns_match_duckdb(spark, sf_mid, out_dir, name, sql, key):
+    got = getattr(stages, name)(spark, sf_mid, out_dir)
+    assert_same_rows(got, duck_for(sf_mid).sql(sql).df(), key)
