@@ -44,6 +44,7 @@ EXAMPLE_PAIRS = 10
 SUMMARY_PAIRS = 5
 
 # DuckDB forms of what the stages return, used to test them: each returns the table of one report.
+DATA_AUDIT_SQL = audit.DATA_AUDIT_SQL
 RETENTION_AND_BASKETS_RUN_SQL = cohorts.COHORT_MATRIX_SQL
 CUSTOMER_VALUE_RUN_SQL = customers.RFM_SEGMENTS_SQL
 SPEND_REGRESSION_RUN_SQL = regression.SPEND_REGRESSION_SQL

@@ -112,6 +112,7 @@ def test_audit_metrics_agree_with_the_single_checks(spark, odd_dir):
 
 
 RUN_CASES = [
+    ("data_audit", stages.DATA_AUDIT_SQL, ["section", "metric"]),
     ("retention_and_baskets_run", stages.RETENTION_AND_BASKETS_RUN_SQL, ["cohort_month"]),
     ("customer_value_run", stages.CUSTOMER_VALUE_RUN_SQL, ["customer_id"]),
     ("spend_regression_run", stages.SPEND_REGRESSION_RUN_SQL, ["term"]),
@@ -124,3 +125,13 @@ RUN_CASES = [
 def test_stage_returns_match_duckdb(spark, sf_mid, out_dir, name, sql, key):
     got = getattr(stages, name)(spark, sf_mid, out_dir)
     assert_same_rows(got, duck_for(sf_mid).sql(sql).df(), key)
+
+
+def test_named_checks_keep_a_zero_while_clean_columns_drop_out(spark):
+    from pyspark.sql import functions as F
+
+    from shoplens.operators import audit
+
+    df = spark.createDataFrame([(1, "a"), (2, None)], "id long, email_addr string")
+    rows = {r.metric: r.value for r in audit.row_checks("t", df, {"missing_email": F.lit(False)}).collect()}
+    assert rows == {"rows": 2, "columns": 2, "missing_email_addr": 1, "missing_email": 0}
