@@ -65,7 +65,8 @@ def cohort_retention(customers: DataFrame, orders: DataFrame, max_offset: int =
     last = completed_orders(orders).agg(F.max(_month_index("order_date")).alias("_last"))
     grid = attach_globals(sized, last).filter(F.col("_last") >= F.col("_sm")).select(
         "cohort_month", "cohort_size",
-        F.explode(F.sequence(F.lit(0), F.least(F.lit(max_offset), F.col("_last") - F.col("_sm")))).alias("month_offset"),
+        F.explode(F.sequence(F.lit(0), F.least(F.lit(max_offset), F.col("_last") - F.col("_sm"))))
+        .alias("month_offset"),
     )
     filled = grid.join(cells, ["cohort_month", "month_offset"], "left").withColumn(
         "active_customers", F.coalesce(F.col("active_customers"), F.lit(0)).cast("bigint"))

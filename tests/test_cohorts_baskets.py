@@ -68,7 +68,8 @@ def test_zero_fill_lists_observable_cells_without_activity(spark):
         [(10, 1, dt.datetime(2024, 1, 15, 8), "completed"), (11, 2, dt.datetime(2024, 3, 9, 8), "completed"),
          (12, 3, dt.datetime(2024, 4, 1, 8), "cancelled")],
         "order_id long, customer_id long, order_date timestamp_ntz, status string")
-    plain = {(r.cohort_month, r.month_offset): r.active_customers for r in C.cohort_retention(customers, orders).collect()}
+    plain = {(r.cohort_month, r.month_offset): r.active_customers
+             for r in C.cohort_retention(customers, orders).collect()}
     assert plain == {("2024-01", 0): 1, ("2024-01", 2): 1}
     filled = {(r.cohort_month, r.month_offset): (r.active_customers, r.retention_rate)
               for r in C.cohort_retention(customers, orders, zero_fill=True).collect()}
@@ -82,7 +83,8 @@ def test_zero_fill_lists_observable_cells_without_activity(spark):
 
 def test_zero_fill_adds_only_zero_cells(spark, sf_mid):
     t = ShopTables(spark, sf_mid)
-    plain = {(r.cohort_month, r.month_offset): r.retention_rate for r in C.cohort_retention(t.customers, t.orders).collect()}
+    plain = {(r.cohort_month, r.month_offset): r.retention_rate
+             for r in C.cohort_retention(t.customers, t.orders).collect()}
     filled = C.cohort_retention(t.customers, t.orders, zero_fill=True).collect()
     got = {(r.cohort_month, r.month_offset): r.retention_rate for r in filled}
     assert set(plain) <= set(got)
