@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplens.functions.numbers import ratio_round
+from shoplens.sources.tables import ALL_TABLES, NOT_NULL, PRIMARY_KEY, SCHEMAS
 
 
 def _union(frames: Sequence[DataFrame]) -> DataFrame:
@@ -185,3 +186,26 @@ def _null_profile_sql() -> str:
 
 
 NULL_PROFILE_SQL = _null_profile_sql()
+
+
+def _flag_rows_sql() -> str:
+    rows = [f"('{t}', '{c}', {str(c in NOT_NULL.get(t, ())).lower()}, {str(PRIMARY_KEY.get(t) == c).lower()})"
+            for t in ALL_TABLES for c in SCHEMAS[t].fieldNames()]
+    return ",\n       ".join(rows)
+
+
+# DuckDB form: positions, names and types as stored in each file (DuckDB type names mapped to
+# Spark's), with the declared flags; it checks that what the library reads is what is stored.
+SCHEMA_CATALOG_SQL = f"""
+WITH flags(table_name, column_name, not_null, primary_key) AS (
+  VALUES {_flag_rows_sql()}
+)
+SELECT c.table_name, CAST(c.ordinal_position AS INTEGER) AS position, c.column_name,
+       CASE c.data_type WHEN 'INTEGER' THEN 'int' WHEN 'VARCHAR' THEN 'string' WHEN 'TIMESTAMP' THEN 'timestamp_ntz'
+                        WHEN 'TIMESTAMP WITH TIME ZONE' THEN 'timestamp' WHEN 'REAL' THEN 'float'
+                        ELSE lower(c.data_type) END AS data_type,
+       COALESCE(f.not_null, false) AS not_null, COALESCE(f.primary_key, false) AS primary_key
+FROM information_schema.columns c
+LEFT JOIN flags f ON f.table_name = c.table_name AND f.column_name = c.column_name
+WHERE c.table_name IN ({", ".join(f"'{t}'" for t in ALL_TABLES)})
+"""

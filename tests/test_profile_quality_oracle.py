@@ -12,6 +12,7 @@ CASES = [
     ("table_row_counts", jobs.table_row_counts, P.TABLE_ROW_COUNTS_SQL, ["table_name"]),
     ("table_profile", jobs.table_profile, P.TABLE_PROFILE_SQL, ["table_name"]),
     ("null_profile", jobs.null_profile, P.NULL_PROFILE_SQL, ["table_name", "column_name"]),
+    ("schema_catalog", jobs.schema_catalog, P.SCHEMA_CATALOG_SQL, ["table_name", "column_name"]),
     ("date_ranges", jobs.date_ranges, P.DATE_RANGES_SQL, ["column_name"]),
     ("distinct_values", jobs.distinct_values, P.DISTINCT_VALUES_SQL, ["column_name", "value"]),
     ("value_counts", jobs.value_counts, P.VALUE_COUNTS_SQL, ["column_name", "value"]),
