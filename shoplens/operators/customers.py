@@ -21,6 +21,7 @@ from shoplens.operators.ranking import (
     exact_percentiles,
     global_rank,
     global_ranks,
+    materialize,
 )
 from shoplens.operators.revenue import LINE_VALUE_SCALE, order_totals
 
@@ -183,7 +184,13 @@ def cltv_ranking(values: DataFrame) -> DataFrame:
 
 
 def cltv_summary(values: DataFrame, purchases: DataFrame, products: DataFrame) -> DataFrame:
-    """Buyers, mean, median and P90 of predicted value, overall and per segment."""
+    """Buyers, mean, median and P90 of predicted value, overall and per segment.
+
+    The values feed the counts, the percentile jobs and the output, so they are
+    checkpointed once; otherwise each of those jobs would derive them again,
+    including the data span, a full pass over the purchase lines.
+    """
+    values = materialize(values.select("segment", "predicted_cltv"))
     cents = F.rint(F.col("predicted_cltv") * 100).cast("bigint")
     overall_label = F.lit("__overall__")
     tagged = values.select("segment", "predicted_cltv")
