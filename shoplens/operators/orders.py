@@ -13,6 +13,7 @@ from shoplens.operators.ranking import (
     equal_width_histogram,
     equal_width_histogram_sql,
     exact_percentiles,
+    materialize,
 )
 from shoplens.operators.revenue import COMPLETED, line_value
 
@@ -63,7 +64,12 @@ def order_mix(clean: DataFrame) -> DataFrame:
 
 def distribution_histograms(customers: DataFrame, clean: DataFrame, age_bins: int = 25, value_bins: int = 40,
                             discount_bins: int = 20, clip_quantile: float = 0.99) -> DataFrame:
-    """Bin counts behind the age, clipped line value and discount charts."""
+    """Bin counts behind the age, clipped line value and discount charts.
+
+    The two order-line measures are checkpointed once: the percentile jobs and
+    both histograms (bounds, then bins) read them instead of rebuilding the export.
+    """
+    clean = materialize(clean.select("line_value", "discount"))
     p = exact_percentiles(clean, "line_value", [clip_quantile], names=["_cap"])
     values = attach_globals(clean.filter(F.col("line_value").isNotNull()).select("line_value"), p)
     clipped = values.select(F.least(F.col("line_value"), F.col("_cap")).alias("v"))
