@@ -236,6 +236,8 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     sets = written(sets.dropDuplicates(["node"]), "sets")
 
     for turn in range(ROUNDS):
+        if lists.isEmpty():
+            break
         chosen = F.min(F.struct(F.xxhash64("node", F.lit(turn)).alias("by"), "node", "n", "group")).over(Window.partitionBy("key"))
         pairs = lists.withColumn("_c", chosen).filter(F.col("group") != F.col("_c.group"))
         pairs = pairs.filter(_may_link(F.col("n"), F.col("_c.n"))).select(F.col("node").alias("a"), F.col("_c.node").alias("b"))
