@@ -9,8 +9,8 @@ few lists is left out. Where the cheaper method changes is computed from the
 sizes found.
 
 Lists of similar documents can be long. They are not paired off: every set is
-compared with one member of its list, links merge groups, and lists are gone
-through again, with other members chosen, for what is in different groups
+compared with a few members of its lists, links merge groups, and lists are
+gone through again, with other members chosen, for what is in different groups
 still. The last time compares all such pairs, so no link is lost.
 """
 
@@ -32,8 +32,9 @@ from shoplens.llm.words import SPACED, blocks, find_words, mix, sequence_hashes
 WORDS = 5
 # Shingles whose frequency is known when lists are made, the most frequent of all documents. More only saves time.
 FREQUENT = 100_000
-# Times that every set is compared with one chosen member of its lists.
-ROUNDS = 3
+# Times that every set is compared with some chosen members of its lists, and how many.
+ROUNDS = 4
+CHOSEN = 8
 # No set larger than this is worth its number of subsets.
 LARGEST_LIGHT = 14
 
@@ -169,13 +170,17 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
 
+def _lists_needed(n: Column) -> Column:
+    """Lists that a set of n shares at least with any it links to: what its smallest partner, of 0.8 n, asks for."""
+    return 1 + F.floor((4 * n + 4) / 100)
+
+
 def _meeting(lists: DataFrame) -> DataFrame:
     """Rows of lists that hold different groups, without sets that meet others in fewer lists than a link needs."""
     own = Window.partitionBy("key")
     shared = lists.withColumns({"_a": F.min("group").over(own), "_b": F.max("group").over(own)}).filter("_a <> _b")
     shared = shared.drop("_a", "_b")
-    need = 1 + F.floor((4 * F.col("n") + 4) / 100)  # what a set of ceil(0.8 n) asks for
-    enough = shared.groupBy("node").agg(F.count("*").alias("_lists"), F.first("n").alias("n")).filter(F.col("_lists") >= need)
+    enough = shared.groupBy("node").agg(F.count("*").alias("_lists"), F.first("n").alias("n")).filter(F.col("_lists") >= _lists_needed(F.col("n")))
     return shared.join(enough.select("node"), "node", "left_semi")
 
 
@@ -188,6 +193,43 @@ def _with_groups(lists: DataFrame, links: DataFrame | None) -> DataFrame:
         *lists.columns, F.coalesce("component", "node").alias("group"))
 
 
+def _chosen_pairs(lists: DataFrame, turn: int) -> DataFrame:
+    """Pairs (a, b) of each set with CHOSEN others of other groups, at most: those with the smallest hashes in its lists."""
+    own = Window.partitionBy("key")
+    hashes = [F.struct(F.xxhash64("node", F.lit(turn * CHOSEN + i)).alias("by"), "node", "n", "group") for i in range(CHOSEN)]
+    met = lists.withColumns({f"_{i}": F.min(h).over(own) for i, h in enumerate(hashes)})
+    least = [F.min(F.when((F.col(f"_{i}.group") != F.col("group")) & _may_link(F.col("n"), F.col(f"_{i}.n")), F.col(f"_{i}")))
+             for i in range(CHOSEN)]
+    chosen = met.groupBy("node").agg(*[x.alias(f"_{i}") for i, x in enumerate(least)])
+    pairs = chosen.select("node", F.explode(F.array_distinct(F.array(*[f"_{i}.node" for i in range(CHOSEN)]))).alias("other"))
+    return pairs.filter("other IS NOT NULL").select(
+        F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
+
+
+def _all_pairs(lists: DataFrame) -> DataFrame:
+    """All pairs (a, b) of sets in different groups that can share as many lists as a link needs.
+
+    Such sets also meet in one of the lists that are left when each set gives up
+    its longest ones, all but one of the number needed.
+    """
+    sized = lists.withColumn("_size", F.count("*").over(Window.partitionBy("key")))
+    own = Window.partitionBy("node")
+    ranked = sized.withColumns({"_rank": F.row_number().over(own.orderBy("_size", "key")), "_lists": F.count("*").over(own)})
+    short = ranked.filter(F.col("_rank") <= F.col("_lists") - _lists_needed(F.col("n")) + 1).select("key", "node", "n", "group")
+    other = short.select("key", F.col("node").alias("b"), F.col("n").alias("_n"), F.col("group").alias("_g"))
+    pairs = short.join(other, "key").filter((F.col("node") < F.col("b")) & (F.col("group") != F.col("_g")))
+    return pairs.filter(_may_link(F.col("n"), F.col("_n"))).select(F.col("node").alias("a"), "b").distinct()
+
+
+def _enough_shared(pairs: DataFrame, lists: DataFrame) -> DataFrame:
+    """Those pairs that share as many lists as a link needs."""
+    keys = lists.groupBy("node").agg(F.collect_set("key").alias("keys"), F.first("n").alias("n"))
+    for end in ("a", "b"):
+        pairs = pairs.join(keys.select(F.col("node").alias(end), F.col("keys").alias(f"_{end}"), F.col("n").alias(f"_n{end}")), end)
+    shared = F.size(F.array_intersect("_a", "_b"))
+    return pairs.filter(shared > F.floor(F.least("_na", "_nb") / 20)).select("a", "b")
+
+
 def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The similar ones of distinct pairs (a, b)."""
     for end in ("a", "b"):
@@ -238,17 +280,10 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     for turn in range(ROUNDS):
         if lists.isEmpty():
             break
-        chosen = F.min(F.struct(F.xxhash64("node", F.lit(turn)).alias("by"), "node", "n", "group")).over(Window.partitionBy("key"))
-        pairs = lists.withColumn("_c", chosen).filter(F.col("group") != F.col("_c.group"))
-        pairs = pairs.filter(_may_link(F.col("n"), F.col("_c.n"))).select(F.col("node").alias("a"), F.col("_c.node").alias("b"))
-        links = written(links.union(_compare(pairs.distinct(), sets)), "links")
+        links = written(links.union(_compare(_enough_shared(_chosen_pairs(lists, turn), lists), sets)), "links")
         lists = written(_meeting(_with_groups(lists, links)), "lists")
-    left = lists.select("key", F.col("node").alias("a"), F.col("n").alias("_n"), F.col("group").alias("_g"))
-    pairs = left.join(lists, "key").filter((F.col("a") < F.col("node")) & (F.col("_g") != F.col("group")))
-    pairs = pairs.filter(_may_link(F.col("_n"), F.col("n"))).groupBy("a", F.col("node").alias("b")).agg(
-        F.count("*").alias("_lists"), F.first(F.least("_n", "n")).alias("_least"))
-    pairs = pairs.filter(F.col("_lists") > F.floor(F.col("_least") / 20)).select("a", "b")
-    links = written(links.union(_compare(pairs, sets)), "links")
+    if not lists.isEmpty():
+        links = written(links.union(_compare(_enough_shared(_all_pairs(lists), lists), sets)), "links")
 
     named = described.filter("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("_least"))
     groups = named.join(connected_components(links), "node", "left").withColumn("group", F.coalesce("component", "node"))
