@@ -82,9 +82,9 @@ class NoticeFinder:
         for end, uses in self._seeds.iter(plain):
             for n, part_end in uses:
                 label, length, errors, pattern = self._search[n]
-                begin = end + 1 - part_end - errors
-                if begin <= done.get(n, -1):
+                if end < done.get(n, 0):
                     continue  # inside a notice that was found already
+                begin = end + 1 - part_end - errors
                 low = max(0, begin)
                 if match := pattern.search(plain, low, begin + length + 2 * errors):
                     done[n] = match.end()
