@@ -11,7 +11,6 @@ Layout:
     operators  DataFrame-in, DataFrame-out building blocks
     plans      jobs that read a source folder and compose operators, and the
                analysis stages that write their tables and summaries
-    streaming  incremental ingestion of appended order loads
 """
 
 __version__ = "0.1.0"

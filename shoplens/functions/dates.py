@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 # Signup date formats of the legacy export, tried in this order:
 # 2022-03-07, "March 07, 2022", 3/7/2022, 07-Mar-2022. Month names are English and
 # read in any case; the whole text must match and the date must exist.
-SIGNUP_DATE_FORMATS = ("yyyy-M-d", "MMMM d, yyyy", "M/d/yyyy", "d-MMM-yyyy")
+SIGNUP_DATE_FORMATS = ("yyyy-MM-dd", "MMMM d, yyyy", "M/d/yyyy", "d-MMM-yyyy")
 
 MICROS_PER_DAY = 86_400_000_000
 

@@ -9,7 +9,7 @@ pairs; adaptive execution splits a skewed order's join partition across tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.numbers import ratio_round
@@ -69,6 +69,11 @@ def pair_rules(baskets: DataFrame, min_orders: int = 1, support_places: int = 5,
         .join(item_orders.select(F.col("item").alias("item_b"), F.col("n").alias("orders_b")), "item_b")
     )
     out = attach_globals(out, total)
+
+    def product(a: str, b: str, kind: str) -> Column:
+        """Counts multiplied in a type that billions of orders do not overflow."""
+        return F.col(a).cast(kind) * F.col(b).cast(kind)
+
     cols = [
         "item_a", "item_b", "pair_orders", "orders_a", "orders_b", "total_orders",
         ratio_round("pair_orders", "total_orders", support_places, "up").alias("support"),
@@ -76,9 +81,9 @@ def pair_rules(baskets: DataFrame, min_orders: int = 1, support_places: int = 5,
     if confidence_places is not None:
         cols.append(ratio_round("pair_orders", "orders_a", confidence_places, "up").alias("confidence_a_to_b"))
     cols += [
-        ratio_round(F.col("pair_orders") * F.col("total_orders"), F.col("orders_a") * F.col("orders_b"),
+        ratio_round(product("pair_orders", "total_orders", "decimal(19,0)"), product("orders_a", "orders_b", "decimal(19,0)"),
                     lift_places, "up").alias("lift"),
-        (F.col("pair_orders") * F.col("total_orders") / (F.col("orders_a") * F.col("orders_b"))).alias("_lift_exact"),
+        (product("pair_orders", "total_orders", "double") / product("orders_a", "orders_b", "double")).alias("_lift_exact"),
     ]
     return out.select(*cols)
 

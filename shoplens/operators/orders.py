@@ -17,11 +17,6 @@ from shoplens.operators.ranking import (
 )
 from shoplens.operators.revenue import COMPLETED, line_value
 
-CLEAN_ORDER_COLUMNS = (
-    "order_item_id", "order_id", "customer_id", "order_date", "status", "payment_method", "product_id",
-    "product_name", "category", "quantity", "unit_price", "discount", "line_value", "is_completed", "is_return",
-)
-
 
 def clean_orders(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """One enriched row per kept order line.

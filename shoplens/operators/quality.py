@@ -249,14 +249,6 @@ FROM shop_products p, f
 WHERE p.unit_price::DOUBLE < f.lower_bound OR p.unit_price::DOUBLE > f.upper_bound
 """
 
-NTILE_PRICE_OUTLIERS_SQL = """
-WITH t AS (SELECT *, NTILE(4) OVER (ORDER BY unit_price, product_id) AS tile FROM shop_products),
-ab AS (SELECT MAX(CASE WHEN tile = 1 THEN unit_price END) AS a,
-              MIN(CASE WHEN tile = 3 THEN unit_price END) AS b FROM t)
-SELECT p.* FROM shop_products p, ab
-WHERE p.unit_price < ab.a - 3 * (ab.b - ab.a) OR p.unit_price > ab.b + 3 * (ab.b - ab.a)
-"""
-
 DUPLICATE_EMAILS_SQL = """
 SELECT lower(trim(email)) AS email_key, COUNT(*) AS n, COUNT(*) - 1 AS surplus
 FROM shop_customers GROUP BY 1 HAVING COUNT(*) >= 2

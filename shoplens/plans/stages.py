@@ -257,7 +257,8 @@ def full_analytics_run(spark: SparkSession, source_dir: str, output_dir: str | N
     """Run every stage in order; stop at the first failure; skip stages a previous run completed.
 
     Without output_dir the run folder is derived from the source folder, so
-    calling again after a stop resumes where it stopped. Returns one status
+    calling again after a stop resumes where it stopped, and calling again
+    after a complete run starts a new one. Returns one status
     row per stage: done, skipped (completed earlier), failed or not run.
     """
     if output_dir is None:
@@ -265,7 +266,10 @@ def full_analytics_run(spark: SparkSession, source_dir: str, output_dir: str | N
         base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
         if not base:
             raise ValueError("no output folder: pass output_dir or set spark.checkpoint.dir to a shared folder")
-        output_dir = f"{base.rstrip('/')}/shoplens-runs/full-{tag}"
+        runs, number = f"{base.rstrip('/')}/shoplens-runs/full-{tag}", 1
+        while all(_done(spark, f"{runs}-{number}/_done/{name}") for name, _ in stages):
+            number += 1
+        output_dir = f"{runs}-{number}"
     rows, failed = [], False
     for pos, (name, stage) in enumerate(stages, start=1):
         folder = f"{output_dir}/{name}"

@@ -42,11 +42,6 @@ def read_legacy_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_catalog_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read the supplier price list CSV with its declared types."""
-    return (
-        spark.read.option("header", True)
-        .option("escape", '"')
-        .schema(SCHEMAS["supplier_catalog"])
-        .option("enforceSchema", False)
-        .csv(path)
-    )
+    """Read the supplier price list CSV with its declared types; white space around headers is ignored."""
+    raw = normalize_headers(spark.read.option("header", True).option("escape", '"').csv(path), {})
+    return raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in SCHEMAS["supplier_catalog"].fields])

@@ -21,7 +21,6 @@ CASES = [
     ("suspect_lines", jobs.suspect_lines, Q.SUSPECT_LINES_SQL, ["order_item_id"]),
     ("negative_margin_products", jobs.negative_margin_products, Q.NEGATIVE_MARGIN_SQL, ["product_id"]),
     ("iqr_price_outliers", jobs.iqr_price_outliers, Q.IQR_PRICE_OUTLIERS_SQL, ["product_id"]),
-    ("ntile_price_outliers", jobs.ntile_price_outliers, Q.NTILE_PRICE_OUTLIERS_SQL, ["product_id"]),
     ("duplicate_emails", jobs.duplicate_emails, Q.DUPLICATE_EMAILS_SQL, ["email_key"]),
     ("duplicate_order_lines", jobs.duplicate_order_lines, Q.DUPLICATE_ORDER_LINES_SQL,
      ["order_id", "product_id", "quantity", "unit_price", "discount"]),
@@ -54,3 +53,10 @@ def test_schema_catalog_lists_declared_columns(spark, sf_mid):
             assert by_key[(table, c)].not_null is True
     assert sum(r.primary_key for r in rows) == len(PRIMARY_KEY)
     assert [r.position for r in rows if r.table_name == "shop_products"] == list(range(1, 7))
+
+
+def test_tile_fences_find_the_one_price_far_above_its_peers(spark):
+    # Twelve prices make four tiles of three: fences come from 3 (end of tile 1) and 7 (start of tile 3).
+    prices = [1, 2, 3, 4, 5, 6, 7, 8, 9, 10, 19, 20]
+    df = spark.createDataFrame([(i, float(p)) for i, p in enumerate(prices)], "product_id long, unit_price double")
+    assert [r.unit_price for r in Q.ntile_outliers(df, "unit_price", "product_id").collect()] == [20.0]
