@@ -116,7 +116,9 @@ def top_pairs(rules: DataFrame, products: DataFrame, n: int = TOP_PAIRS) -> Data
                          F.col("category").alias("category_a"))
     pb = products.select(F.col("product_id").alias("product_b"), F.col("name").alias("name_b"),
                          F.col("category").alias("category_b"))
-    return ranked.join(F.broadcast(pa), "product_a").join(F.broadcast(pb), "product_b").select(
+    # The broadcast side is the n rows of the cut, whatever the size of the product table.
+    labelled = pa.join(F.broadcast(ranked), "product_a")
+    return pb.join(F.broadcast(labelled), "product_b").select(
         "rank", "product_a", "name_a", "category_a", "product_b", "name_b", "category_b",
         "pair_orders", "support", "confidence_a_to_b", "lift",
     )

@@ -23,7 +23,7 @@ from shoplens.operators.ranking import (
     global_ranks,
     materialize,
 )
-from shoplens.operators.revenue import LINE_VALUE_SCALE, order_totals
+from shoplens.operators.revenue import LINE_VALUE_SCALE
 
 DAYS_PER_YEAR = 365.25
 MIN_SPAN_YEARS = 0.5
@@ -38,37 +38,49 @@ SEGMENT_RULES = (
     ("Hibernating/Lost", "R_score <= 2 AND F_score <= 2 AND M_score <= 2"),
 )
 OTHER_SEGMENT = "Needs Attention"
+WIN_BACK_SEGMENTS = ("At Risk (High Value)", "Hibernating/Lost")
 
 
-def reference_date(purchases: DataFrame) -> DataFrame:
-    """One row: the latest purchase time plus one day."""
-    return purchases.agg((F.max("order_date") + F.expr("INTERVAL 1 DAY")).alias("ref_date"))
-
+def purchase_history(purchases: DataFrame) -> DataFrame:
+    """Per customer: first and last purchase time, distinct orders and exact spend.
 
-def rfm_metrics(purchases: DataFrame) -> DataFrame:
-    """Recency (whole days to the reference date), distinct orders and exact spend per buying customer.
-
-    Aggregates per order first, then per customer, so a customer with a huge
-    number of lines is reduced map-side before any shuffle by customer.
+    Orders without a customer form one row with a NULL customer_id, so the
+    earliest and latest purchase of all can be read here. Everything about
+    customer value starts from this table. It is checkpointed, so purchase lines
+    are read once. Lines are summed per order first, map-side.
     """
-    per_order = order_totals(purchases)
-    per_customer = per_order.groupBy("customer_id").agg(
+    per_order = purchases.groupBy("customer_id", "order_id").agg(
+        F.min("order_date").alias("_first"),
         F.max("order_date").alias("_last"),
-        F.count(F.lit(1)).alias("frequency"),
-        F.sum("order_value").alias("monetary"),
+        F.coalesce(F.sum("line_value"), F.lit(0)).alias("_value"),
     )
-    ref = reference_date(purchases)
-    return attach_globals(per_customer, ref).select(
+    return materialize(per_order.groupBy("customer_id").agg(
+        F.min("_first").alias("first_purchase"),
+        F.max("_last").alias("last_purchase"),
+        F.count(F.lit(1)).alias("frequency"),
+        F.sum("_value").alias("monetary"),
+    ))
+
+
+def reference_date(history: DataFrame) -> DataFrame:
+    """One row: the latest purchase time plus one day."""
+    return history.agg((F.max("last_purchase") + F.expr("INTERVAL 1 DAY")).alias("ref_date"))
+
+
+def rfm_metrics(history: DataFrame) -> DataFrame:
+    """Recency (whole days to the reference date), distinct orders and exact spend per buying customer."""
+    known = history.filter(F.col("customer_id").isNotNull())
+    return attach_globals(known, reference_date(history)).select(
         "customer_id",
-        whole_days("_last", "ref_date").alias("recency_days"),
+        whole_days("last_purchase", "ref_date").alias("recency_days"),
         "frequency",
         "monetary",
     )
 
 
-def with_metrics(customers: DataFrame, metrics: DataFrame, purchases: DataFrame) -> DataFrame:
+def with_metrics(customers: DataFrame, metrics: DataFrame, history: DataFrame) -> DataFrame:
     """Every customer with RFM metrics; non-buyers get 0, 0 and days from signup to the reference date."""
-    ref = reference_date(purchases)
+    ref = reference_date(history)
     joined = attach_globals(customers.join(metrics, "customer_id", "left"), ref)
     return joined.withColumns({
         "recency_days": F.coalesce(F.col("recency_days"), whole_days("signup_date", "ref_date")),
@@ -149,16 +161,16 @@ def margin_rate(products: DataFrame) -> DataFrame:
     )
 
 
-def data_span(purchases: DataFrame) -> DataFrame:
+def data_span(history: DataFrame) -> DataFrame:
     """One row: first and last purchase time and the span in years (at least half a year)."""
-    b = purchases.agg(F.min("order_date").alias("first_purchase"), F.max("order_date").alias("last_purchase"))
+    b = history.agg(F.min("first_purchase").alias("first_purchase"), F.max("last_purchase").alias("last_purchase"))
     years = whole_days("first_purchase", "last_purchase") / F.lit(DAYS_PER_YEAR)
     return b.withColumn("span_years", F.greatest(years, F.lit(MIN_SPAN_YEARS)))
 
 
-def cltv(segments: DataFrame, purchases: DataFrame, products: DataFrame) -> DataFrame:
+def cltv(segments: DataFrame, history: DataFrame, products: DataFrame) -> DataFrame:
     """Predicted lifetime value of every buyer: order value x yearly frequency x tenure x margin."""
-    span = data_span(purchases).select("last_purchase", "span_years")
+    span = data_span(history).select("last_purchase", "span_years")
     margin = margin_rate(products).select("margin_rate")
     buyers = attach_globals(attach_globals(segments.filter(F.col("frequency") > 0), span), margin)
     aov = F.col("monetary").cast("double") / F.col("frequency")
@@ -183,12 +195,11 @@ def cltv_ranking(values: DataFrame) -> DataFrame:
     return ranked.select("rank", *[c for c in values.columns])
 
 
-def cltv_summary(values: DataFrame, purchases: DataFrame, products: DataFrame) -> DataFrame:
+def cltv_summary(values: DataFrame, history: DataFrame, products: DataFrame) -> DataFrame:
     """Buyers, mean, median and P90 of predicted value, overall and per segment.
 
     The values feed the counts, the percentile jobs and the output, so they are
-    checkpointed once; otherwise each of those jobs would derive them again,
-    including the data span, a full pass over the purchase lines.
+    checkpointed once; otherwise each of those jobs would derive them again.
     """
     values = materialize(values.select("segment", "predicted_cltv"))
     cents = F.rint(F.col("predicted_cltv") * 100).cast("bigint")
@@ -201,7 +212,7 @@ def cltv_summary(values: DataFrame, purchases: DataFrame, products: DataFrame) -
     )
     pct = exact_percentiles(both, "predicted_cltv", [0.5, 0.9], by=["segment"], names=["_median", "_p90"])
     margin = margin_rate(products).select(round_even("margin_rate", 4).alias("margin_rate"))
-    span = data_span(purchases).select(round_even("span_years", 2).alias("span_years"))
+    span = data_span(history).select(round_even("span_years", 2).alias("span_years"))
     out = stats.join(pct, "segment")
     out = attach_globals(attach_globals(out, margin), span)
     return out.select(
@@ -215,6 +226,20 @@ def cltv_summary(values: DataFrame, purchases: DataFrame, products: DataFrame) -
     )
 
 
+def reactivation_candidates(segments: DataFrame, values: DataFrame) -> DataFrame:
+    """At-risk and hibernating customers who can be mailed, one per normalised email address.
+
+    Of customers sharing an address, the one with the highest predicted value
+    stays (never bought: lowest), ties to the lower customer_id.
+    """
+    reachable = segments.filter(F.col("segment").isin(*WIN_BACK_SEGMENTS)).withColumn("email", F.lower(strip_ws("email")))
+    valued = reachable.filter(F.col("email") != "").join(values.select("customer_id", "predicted_cltv"), "customer_id", "left")
+    best = valued.groupBy("email").agg(F.max(F.struct(
+        "predicted_cltv", (-F.col("customer_id")).alias("_order"), "customer_id", "name", "segment", "recency_days")).alias("_c"))
+    return best.select("_c.customer_id", "_c.name", "email", "_c.segment",
+                       F.col("_c.recency_days").cast("bigint").alias("recency_days"), "_c.predicted_cltv")
+
+
 def cltv_histogram(values: DataFrame, bins: int = 40) -> DataFrame:
     return equal_width_histogram(values, "predicted_cltv", bins)
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.text import contains_token, norm_email
@@ -125,6 +125,30 @@ def duplicate_lines(lines: DataFrame, cols: Sequence[str] = LINE_CONTENT) -> Dat
     )
 
 
+def line_faults(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Every order line with `reasons`, the audit rules that it breaks (none: an empty list).
+
+    A duplicate equals a line with a lower order_item_id in all other columns,
+    NULL equal to NULL. NULL quantities and discounts and returns break no rule.
+    """
+    known_orders = orders.select("order_id").distinct().withColumn("_order", F.lit(True))
+    known_products = products.select("product_id").distinct().withColumn("_product", F.lit(True))
+    # The join has dealt the lines by order already, which serves the window as well.
+    same = Window.partitionBy("order_id", "product_id", "quantity", "unit_price", "discount")
+    judged = lines.join(known_orders, "order_id", "left").withColumn("_least", F.min("order_item_id").over(same))
+    judged = judged.join(known_products, "product_id", "left")
+    rules = {
+        "unknown_order": F.col("_order").isNull(),
+        "unknown_product": F.col("_product").isNull(),
+        "zero_quantity": F.col("quantity") == 0,
+        "free": F.col("unit_price") <= 0,
+        "discount_out_of_range": (F.col("discount") < 0) | (F.col("discount") > 1),
+        "duplicate": F.col("order_item_id") > F.col("_least"),
+    }
+    reasons = F.array_compact(F.array(*[F.when(broken, F.lit(name)) for name, broken in rules.items()]))
+    return judged.select(*lines.columns, reasons.alias("reasons"))
+
+
 def orphan_rows(child: DataFrame, parent: DataFrame, fk: str, pk: str) -> DataFrame:
     """Child rows whose reference finds no parent; a NULL reference is an orphan."""
     keys = parent.select(F.col(pk).alias(fk)).distinct()
@@ -317,3 +341,21 @@ SELECT
   (SELECT COUNT(*) FROM supplier_catalog s
     WHERE NOT EXISTS (SELECT 1 FROM shop_products p WHERE p.product_id = s.SKU)) AS skus_not_in_products
 """
+
+ORDER_LINE_QUARANTINE_SQL = """
+WITH j AS (
+  SELECT *, MIN(order_item_id) OVER (PARTITION BY order_id, product_id, quantity, unit_price, discount) AS least
+  FROM order_lines
+),
+r AS (
+  SELECT * EXCLUDE (least), list_filter([
+    CASE WHEN NOT EXISTS (SELECT 1 FROM shop_orders o WHERE o.order_id = j.order_id) THEN 'unknown_order' END,
+    CASE WHEN NOT EXISTS (SELECT 1 FROM shop_products p WHERE p.product_id = j.product_id) THEN 'unknown_product' END,
+    CASE WHEN quantity = 0 THEN 'zero_quantity' END,
+    CASE WHEN unit_price <= 0 THEN 'free' END,
+    CASE WHEN discount < 0 OR discount > 1 THEN 'discount_out_of_range' END,
+    CASE WHEN order_item_id > least THEN 'duplicate' END], lambda x: x IS NOT NULL) AS reasons
+  FROM j
+)
+SELECT * FROM r WHERE len(reasons) > 0
+"""

@@ -9,7 +9,8 @@ the same answer. Rows are numbered inside their (group, bucket) by a window,
 and a tiny table of running bucket counts, broadcast, turns that number into
 the exact rank. The ordering key must be total (end it with a unique id) for
 ranks to be repeatable; a key value shared by a third of the rows is still
-split across buckets by the id.
+split across buckets by the id. Percentiles first count equal values, so a
+frequent value is one row there. Every input size takes the same path.
 """
 
 from __future__ import annotations
@@ -20,7 +21,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SAMPLES_PER_BUCKET = 20
-MIN_ROWS_PER_BUCKET = 20_000
 
 
 def _c(c: Column | str) -> Column:
@@ -55,31 +55,24 @@ def _bucket_expr(key: Column, bounds: list[Column]) -> Column:
 
 
 def key_buckets(df: DataFrame, orderings: Sequence[Sequence[Column | str]], buckets: int | None = None,
-                min_rows_per_bucket: int = MIN_ROWS_PER_BUCKET, seed: int = 17) -> list[Column | None]:
+                seed: int = 17) -> list[Column]:
     """One bucket expression per ordering, from boundaries of one bounded sample of `df`.
 
     Runs two small jobs whatever the number of orderings: a count, and a sample
-    of about SAMPLES_PER_BUCKET rows per bucket collected to the driver. None
-    means a single bucket: the input has at most `min_rows_per_bucket` rows.
+    of about SAMPLES_PER_BUCKET rows per bucket collected to the driver. An
+    input with fewer rows than buckets is sampled whole and gets fewer buckets.
     """
     key_sets = [[_c(c) for c in keys] for keys in orderings]
-    n = df.count()
-    want = buckets or _partitions(df)
-    nb = max(1, min(want, -(-n // max(1, min_rows_per_bucket))))
-    if nb == 1:
-        return [None for _ in key_sets]
+    nb = buckets or _partitions(df)
     named = df.select(*[k.alias(f"_k{j}_{i}") for j, keys in enumerate(key_sets) for i, k in enumerate(keys)])
     types = {f.name: f.dataType for f in named.schema.fields}
-    fraction = min(1.0, nb * SAMPLES_PER_BUCKET / max(n, 1))
+    fraction = min(1.0, nb * SAMPLES_PER_BUCKET / max(df.count(), 1))
     sample = [r.asDict() for r in named.sample(fraction=fraction, seed=seed).collect()]
     out = []
     for j, keys in enumerate(key_sets):
         cols = [f"_k{j}_{i}" for i in range(len(keys))]
-        rows = sorted((tuple(r[c] for c in cols) for r in sample), key=lambda t: tuple((v is not None, v) for v in t))
-        if len(rows) < nb:
-            out.append(None)
-            continue
-        cuts = [rows[(i * len(rows)) // nb] for i in range(1, nb)]
+        rows = sorted({tuple(r[c] for c in cols) for r in sample}, key=lambda t: tuple((v is not None, v) for v in t))
+        cuts = dict.fromkeys(rows[(i * len(rows)) // nb] for i in range(1, nb)) if rows else {}
         bounds = [F.struct(*[F.lit(v).cast(types[c]).alias(f"_k{i}") for i, (v, c) in enumerate(zip(cut, cols))])
                   for cut in cuts]
         key = F.struct(*[k.alias(f"_k{i}") for i, k in enumerate(keys)])
@@ -87,48 +80,50 @@ def key_buckets(df: DataFrame, orderings: Sequence[Sequence[Column | str]], buck
     return out
 
 
-def _rank_in_buckets(df: DataFrame, keys: list[Column], bucket: Column | None, by: Sequence[str],
-                     rank_col: str) -> DataFrame:
-    if bucket is None:
-        # A single bucket: the input was counted at or under the per-bucket row limit.
-        return df.withColumn(rank_col, F.row_number().over(Window.partitionBy(*by).orderBy(*keys)).cast("bigint"))
-    tagged = df.withColumn("_bk", bucket)
+def _add_offsets(rows: DataFrame, by: Sequence[str], size: Column) -> DataFrame:
+    """Add `_off`, the summed size of the group's earlier buckets (`_bk`), and `_n`, that of the whole group."""
+    keys = [*by, "_bk"]
+    own = Window.partitionBy(*by)
+    before = own.orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = rows.groupBy(*keys).agg(size.alias("_size"))
+    offsets = sizes.select(*[F.col(c).alias(f"_of_{c}") for c in keys],
+                           F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_off"),
+                           F.sum("_size").over(own).alias("_n"))
+    # One row per (group, bucket) present: at most groups x buckets. A NULL group is a group too.
+    match = [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in keys]
+    return rows.join(F.broadcast(offsets), match).drop(*[f"_of_{c}" for c in keys])
+
+
+def _rank_in_buckets(df: DataFrame, keys: list[Column], bucket: Column, by: Sequence[str], rank_col: str) -> DataFrame:
     within = Window.partitionBy(*by, "_bk").orderBy(*keys)
-    numbered = tagged.withColumn("_lr", F.row_number().over(within))
-    counts = tagged.groupBy(*by, "_bk").agg(F.count(F.lit(1)).alias("_cnt"))
-    before = Window.partitionBy(*by).orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_off", F.coalesce(F.sum("_cnt").over(before), F.lit(0))).drop("_cnt")
-    # One row per (group, bucket) present: at most groups x buckets, buckets bounded by the partition count.
-    ranked = numbered.join(F.broadcast(offsets), [*by, "_bk"])
-    return ranked.withColumn(rank_col, (F.col("_off") + F.col("_lr")).cast("bigint")).drop("_bk", "_lr", "_off")
+    placed = _add_offsets(df.withColumn("_bk", bucket), by, F.count(F.lit(1)))
+    ranked = placed.withColumn(rank_col, (F.col("_off") + F.row_number().over(within)).cast("bigint"))
+    return ranked.drop("_bk", "_off", "_n")
 
 
 def global_ranks(df: DataFrame, orderings: dict[str, Sequence[Column | str]], by: Sequence[str] = (),
-                 partitions: int | None = None, min_rows_per_bucket: int = MIN_ROWS_PER_BUCKET) -> DataFrame:
+                 partitions: int | None = None) -> DataFrame:
     """Add one rank column per ordering (name -> ascending, non-NULL key expressions), within `by` groups.
 
     Each rank equals row_number() over (partition by `by` order by the keys).
     All orderings share one count and one sample.
     """
     key_lists = {name: [_c(c) for c in keys] for name, keys in orderings.items()}
-    df = materialize(df)
-    buckets = key_buckets(df, list(key_lists.values()), partitions, min_rows_per_bucket)
-    out = df
-    for (name, keys), bucket in zip(key_lists.items(), buckets):
+    out = df = materialize(df)
+    for (name, keys), bucket in zip(key_lists.items(), key_buckets(df, list(key_lists.values()), partitions)):
         out = _rank_in_buckets(out, keys, bucket, by, name)
     return out
 
 
 def global_rank(df: DataFrame, order_by: Sequence[Column | str], by: Sequence[str] = (),
-                rank_col: str = "rank", partitions: int | None = None,
-                min_rows_per_bucket: int = MIN_ROWS_PER_BUCKET) -> DataFrame:
+                rank_col: str = "rank", partitions: int | None = None) -> DataFrame:
     """Add the 1-based position of each row in `order_by` order (within each `by` group).
 
     Equivalent to row_number() over (partition by `by` order by `order_by`).
     `order_by` holds ascending, non-NULL key expressions (negate a number to
     sort it descending).
     """
-    return global_ranks(df, {rank_col: order_by}, by, partitions, min_rows_per_bucket)
+    return global_ranks(df, {rank_col: order_by}, by, partitions)
 
 
 def attach_globals(df: DataFrame, one_row: DataFrame) -> DataFrame:
@@ -144,82 +139,34 @@ def _lerp(lo: Column, hi: Column, t: Column) -> Column:
     return F.when(t < 0.5, lo + (hi - lo) * t).otherwise(hi - (hi - lo) * (F.lit(1.0) - t))
 
 
-def _pick_percentiles(ranked: DataFrame, counts: DataFrame, probs: Sequence[float], by: Sequence[str],
-                      names: Sequence[str], rank_of: Column | None = None) -> DataFrame:
-    """Interpolate each probability from the ranked values at positions floor/ceil of p*(n-1)."""
-    joined = ranked.join(F.broadcast(counts), list(by)) if by else attach_globals(ranked, counts)
-    r = rank_of if rank_of is not None else F.col("_r")
-    joined = joined.withColumn("_R", r)
-    aggs, wanted = [], None
-    for i, p in enumerate(probs):
-        h = F.lit(float(p)) * (F.col("_n") - 1)
-        lo, hi = F.floor(h) + 1, F.ceil(h) + 1
-        cond = (F.col("_R") == lo) | (F.col("_R") == hi)
-        wanted = cond if wanted is None else (wanted | cond)
-        aggs += [
-            F.max(F.when(F.col("_R") == lo, F.col("_v"))).alias(f"_lo{i}"),
-            F.max(F.when(F.col("_R") == hi, F.col("_v"))).alias(f"_hi{i}"),
-            F.max(h - F.floor(h)).alias(f"_t{i}"),
-        ]
-    got = joined.filter(wanted).groupBy(*by).agg(*aggs)
-    return got.select(
-        *by, *[_lerp(F.col(f"_lo{i}"), F.col(f"_hi{i}"), F.col(f"_t{i}")).alias(names[i]) for i in range(len(probs))]
-    )
-
-
 def exact_percentiles(df: DataFrame, value: str, probs: Sequence[float], by: Sequence[str] = (),
-                      names: Sequence[str] | None = None, accuracy: int = 10_000) -> DataFrame:
+                      names: Sequence[str] | None = None) -> DataFrame:
     """Percentiles of `value` by linear interpolation between order statistics.
 
     Position p*(n-1) (from 0) of the sorted non-NULL values, per `by` group.
     One row per group with one double column per probability.
 
-    Only a narrow band of values is sorted: percentile_approx (rank error at
-    most n/accuracy) brackets each wanted position, the rows below each bracket
-    are counted, and the rows inside it are ranked exactly. If a bracket misses
-    its positions (checked on one small row per group), every value is ranked.
+    Equal values are counted first, map-side, so a value that many rows share
+    is one row from there on. Running counts then give each distinct value the
+    range of positions that it fills.
     """
     names = list(names or [f"p{int(round(p * 100))}" for p in probs])
-    vals = materialize(df.select(*by, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull()))
-    eps = 2.0 / accuracy
-    bounds = [[max(0.0, p - eps), min(1.0, p + eps)] for p in probs]
-    stats = vals.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("_n"),
-        *[F.percentile_approx("_v", b, accuracy).alias(f"_b{i}") for i, b in enumerate(bounds)],
-    )
-    with_stats = vals.join(F.broadcast(stats), list(by)) if by else attach_globals(vals, stats)
-    # One row per (row, bracket) it falls in, tagged with the bracket's index.
-    hits = F.filter(
-        F.array(*[F.when((F.col("_v") >= F.col(f"_b{i}")[0]) & (F.col("_v") <= F.col(f"_b{i}")[1]), F.lit(i))
-                  for i in range(len(probs))]),
-        lambda x: x.isNotNull())
-    below = with_stats.groupBy(*by).agg(
-        *[F.count_if(F.col("_v") < F.col(f"_b{i}")[0]).alias(f"_below{i}") for i in range(len(probs))],
-        *[F.count_if((F.col("_v") >= F.col(f"_b{i}")[0]) & (F.col("_v") <= F.col(f"_b{i}")[1])).alias(f"_in{i}")
-          for i in range(len(probs))],
-    )
-    checks = stats.join(below, list(by)) if by else attach_globals(stats, below)
-    ok = None
+    values = df.select(*by, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
+    counts = materialize(values.groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_c")))
+    bucketed = counts.withColumn("_bk", key_buckets(counts, [["_v"]])[0])
+    upto = Window.partitionBy(*by, "_bk").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    placed = _add_offsets(bucketed, by, F.sum("_c")).withColumn("_last", F.col("_off") + F.sum("_c").over(upto))
+
+    def value_at(position: Column) -> Column:
+        return F.max(F.when((F.col("_last") - F.col("_c") < position) & (position <= F.col("_last")), F.col("_v")))
+
+    aggs = []
     for i, p in enumerate(probs):
         h = F.lit(float(p)) * (F.col("_n") - 1)
-        covers = (F.col(f"_below{i}") < F.floor(h) + 1) & (F.col(f"_below{i}") + F.col(f"_in{i}") >= F.ceil(h) + 1)
-        ok = covers if ok is None else (ok & covers)
-    counts = stats.select(*by, "_n")
-    if checks.filter(~ok).limit(1).count() > 0:
-        return _pick_percentiles(global_rank(vals, [F.col("_v")], by, rank_col="_r"), counts, probs, by, names)
-    band = with_stats.select(*by, "_v", F.explode(hits).alias("_pi"))
-    offsets = below.select(*by, *[f"_below{i}" for i in range(len(probs))])
-    ranked = global_rank(band, [F.col("_v")], [*by, "_pi"], rank_col="_r")
-    ranked = ranked.join(F.broadcast(offsets), list(by)) if by else attach_globals(ranked, offsets)
-    parts = []
-    for i in range(len(probs)):
-        one = ranked.filter(F.col("_pi") == i)
-        parts.append(_pick_percentiles(one, counts, [probs[i]], by, [names[i]],
-                                       rank_of=F.col("_r") + F.col(f"_below{i}")))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.join(part, list(by)) if by else attach_globals(out, part)
-    return out
+        aggs += [value_at(F.floor(h) + 1).alias(f"_lo{i}"), value_at(F.ceil(h) + 1).alias(f"_hi{i}"),
+                 F.max(h - F.floor(h)).alias(f"_t{i}")]
+    return placed.groupBy(*by).agg(*aggs).select(
+        *by, *[_lerp(F.col(f"_lo{i}"), F.col(f"_hi{i}"), F.col(f"_t{i}")).alias(name) for i, name in enumerate(names)])
 
 
 def equal_width_histogram(df: DataFrame, value: str, bins: int, by: Sequence[str] = ()) -> DataFrame:

@@ -1,9 +1,9 @@
 """Spend regression and price elasticity.
 
 Both fits reduce the data to a handful of moments with Spark aggregates
-(sums, means, centred co-moments), grouped when there is a grouping. Only
-the k x k solve of ordinary least squares runs in Python, inside a task, on
-one row of moments per group; no data row leaves its executor.
+(sums, means, centred co-moments), grouped when there is a grouping. Ordinary
+least squares is then solved on the one row of moments per group, by column
+expressions.
 """
 
 from __future__ import annotations
@@ -11,11 +11,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import combinations_with_replacement
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from shoplens.functions.dates import whole_days
 from shoplens.operators.ranking import attach_globals
@@ -23,6 +20,8 @@ from shoplens.operators.revenue import completed_orders
 
 OVERALL = "__overall__"
 MIN_CATEGORY_LINES = 30
+# A regressor with a smaller share of its variance unexplained by the others makes the fit singular.
+SINGULAR_SHARE = 1e-12
 
 
 def spend_features(customers: DataFrame, orders: DataFrame, purchases: DataFrame) -> DataFrame:
@@ -62,37 +61,23 @@ def _moments(df: DataFrame, y: str, xs: Sequence[str], by: Sequence[str]) -> Dat
     return complete.groupBy(*by).agg(*aggs)
 
 
-def _solve(m: pd.Series, k: int) -> dict:
-    """OLS with intercept from centred moments; NULL statistics when n <= k+1 or the design is singular."""
-    n = int(m["n"])
-    kk = k + 1
-    s = np.array([[m[f"s_{min(i, j)}_{max(i, j)}"] for j in range(k)] for i in range(k)], dtype=float)
-    sxy = np.array([m[f"s_{i}_y"] for i in range(k)], dtype=float)
-    means = np.array([m[f"m_{i}"] for i in range(k)], dtype=float)
-    out = {"n": n, "beta": [None] * kk, "se": [None] * kk, "t": [None] * kk, "r2": None, "adj_r2": None}
-    if n <= kk:
-        return out
-    try:
-        if np.linalg.matrix_rank(s) < k:
-            return out
-        inv = np.linalg.inv(s)
-    except np.linalg.LinAlgError:
-        return out
-    b = inv @ sxy
-    b0 = m["m_y"] - means @ b
-    rss = max(m["s_y_y"] - b @ sxy, 0.0)
-    tss = m["s_y_y"]
-    sigma2 = rss / (n - kk)
-    var_b0 = sigma2 * (1.0 / n + means @ inv @ means)
-    se = np.sqrt(np.concatenate([[var_b0], sigma2 * np.diag(inv)]))
-    beta = np.concatenate([[b0], b])
-    r2 = 1.0 - rss / tss if tss > 0 else None
-    out.update({
-        "beta": beta.tolist(), "se": se.tolist(),
-        "t": [float(x) if s_ > 0 else None for x, s_ in zip(beta / np.where(se > 0, se, np.nan), se)],
-        "r2": r2, "adj_r2": None if r2 is None else 1.0 - (1.0 - r2) * (n - 1) / (n - kk),
-    })
-    return out
+def _sweep(moments: DataFrame, pivot: int, names: Sequence[str]) -> DataFrame:
+    """Sweep the symmetric matrix of the columns s_<i>_<j> on one regressor; all turn NULL where it adds nothing new."""
+    def entry(i: int, j: int) -> F.Column:
+        return F.col(f"s_{names[min(i, j)]}_{names[max(i, j)]}")
+
+    own = entry(pivot, pivot)
+    divisor = F.when((F.col("n") > len(names)) & (own > F.col(f"_var_{pivot}") * SINGULAR_SHARE), own)
+    swept = {}
+    for i, j in combinations_with_replacement(range(len(names)), 2):
+        if i == j == pivot:
+            new = F.lit(-1.0) / divisor
+        elif pivot in (i, j):
+            new = entry(i, j) / divisor
+        else:
+            new = entry(i, j) - entry(i, pivot) * entry(pivot, j) / divisor
+        swept[f"s_{names[i]}_{names[j]}"] = new
+    return moments.withColumns(swept)
 
 
 def ols(df: DataFrame, y: str, xs: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -100,34 +85,35 @@ def ols(df: DataFrame, y: str, xs: Sequence[str], by: Sequence[str] = ()) -> Dat
 
     One row per group and term ('intercept' first, then xs): beta, standard
     error sqrt(diag(RSS/(n-k) inv(X'X))), t, R squared, adjusted R squared and n,
-    where k counts the intercept.
+    where k counts the intercept. All but n are NULL when n <= k or the
+    regressors depend on each other.
     """
     k = len(xs)
-    terms = ["intercept", *xs]
-    moments = _moments(df, y, xs, by)
-    by_fields = [f for f in moments.schema.fields if f.name in by]
-    schema = T.StructType(by_fields + [
-        T.StructField("term", T.StringType()),
-        T.StructField("beta", T.DoubleType()),
-        T.StructField("std_error", T.DoubleType()),
-        T.StructField("t_stat", T.DoubleType()),
-        T.StructField("r2", T.DoubleType()),
-        T.StructField("adj_r2", T.DoubleType()),
-        T.StructField("n", T.LongType()),
-    ])
-
-    def solve_all(batches):
-        for pdf in batches:
-            rows = []
-            for _, m in pdf.iterrows():
-                fit = _solve(m, k)
-                for i, term in enumerate(terms):
-                    rows.append({**{b: m[b] for b in by}, "term": term, "beta": fit["beta"][i],
-                                 "std_error": fit["se"][i], "t_stat": fit["t"][i], "r2": fit["r2"],
-                                 "adj_r2": fit["adj_r2"], "n": fit["n"]})
-            yield pd.DataFrame(rows, columns=[f.name for f in schema.fields])
-
-    return moments.mapInPandas(solve_all, schema)
+    names = [*map(str, range(k)), "y"]
+    fit = _moments(df, y, xs, by)
+    fit = fit.withColumns({"_tss": F.col("s_y_y"), **{f"_var_{i}": F.col(f"s_{i}_{i}") for i in range(k)}})
+    for pivot in range(k):
+        fit = _sweep(fit, pivot, names)
+
+    # The swept matrix holds minus the inverse, the slopes and the residual sum of squares.
+    n = F.when(F.col("n") > k + 1, F.col("n"))
+    rss = F.greatest(F.col("s_y_y"), F.lit(0.0))
+    variance = rss / (n - k - 1)
+    intercept, spread = F.when(n.isNotNull(), F.col("m_y")), F.lit(1.0) / n
+    for i in range(k):
+        intercept -= F.col(f"m_{i}") * F.col(f"s_{i}_y")
+        for j in range(k):
+            spread -= F.col(f"m_{i}") * F.col(f"m_{j}") * F.col(f"s_{min(i, j)}_{max(i, j)}")
+    r2 = F.when(F.col("_tss") > 0, 1 - rss / F.col("_tss"))
+    terms = [("intercept", intercept, spread), *[(x, F.col(f"s_{i}_y"), -F.col(f"s_{i}_{i}")) for i, x in enumerate(xs)]]
+    rows = F.array(*[F.struct(F.lit(name).alias("term"), beta.alias("beta"), F.sqrt(variance * share).alias("std_error"))
+                     for name, beta, share in terms])
+    fit = fit.select(*by, F.explode(rows).alias("_t"), F.when(n.isNotNull(), r2).alias("r2"), "n")
+    return fit.select(
+        *by, "_t.term", "_t.beta", "_t.std_error",
+        F.when(F.col("_t.std_error") > 0, F.col("_t.beta") / F.col("_t.std_error")).alias("t_stat"),
+        "r2", (1 - (1 - F.col("r2")) * (F.col("n") - 1) / F.when(F.col("n") > k + 1, F.col("n") - k - 1)).alias("adj_r2"),
+        F.col("n").cast("bigint").alias("n"))
 
 
 def elasticity_lines(lines: DataFrame, products: DataFrame, orders: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.dates import month_label
@@ -161,18 +161,10 @@ def trim_boundary_periods(series: DataFrame, by: Sequence[str] = (), period: str
     With keep_short, a series of two or fewer periods is kept whole instead of
     being trimmed away.
     """
-    bounds = series.groupBy(*by).agg(
-        F.min(period).alias("_first"), F.max(period).alias("_last"), F.count(F.lit(1)).alias("_n")
-    )
-    if by:
-        joined = series.join(bounds, list(by))
-    else:
-        joined = series.select(
-            "*",
-            bounds.select("_first").scalar().alias("_first"),
-            bounds.select("_last").scalar().alias("_last"),
-            bounds.select("_n").scalar().alias("_n"),
-        )
+    # A series has one row per period, so a window holds few rows, and the series is computed once.
+    own = Window.partitionBy(*by)
+    joined = series.withColumns({
+        "_first": F.min(period).over(own), "_last": F.max(period).over(own), "_n": F.count(F.lit(1)).over(own)})
     inner = (F.col(period) != F.col("_first")) & (F.col(period) != F.col("_last"))
     keep = (inner | (F.col("_n") <= 2)) if keep_short else inner
     return joined.filter(keep).drop("_first", "_last", "_n")

@@ -23,10 +23,11 @@ from shoplens.operators import (
     recommend,
     regression,
     revenue,
+    reviews,
     traffic,
 )
 from shoplens.operators import orders as orders_ops
-from shoplens.sources.tables import NOT_NULL, PRIMARY_KEY, SHOP_TABLES, ShopTables
+from shoplens.sources.tables import ALL_TABLES, NOT_NULL, PRIMARY_KEY, SHOP_TABLES, ShopTables, table_path
 
 
 def _t(spark: SparkSession, source_dir: str) -> ShopTables:
@@ -93,7 +94,9 @@ def null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def schema_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
-    return profile.schema_catalog(spark, _t(spark, source_dir).all(), NOT_NULL, PRIMARY_KEY)
+    """Columns and types as stored in the files of the folder."""
+    stored = {name: spark.read.parquet(table_path(source_dir, name)) for name in ALL_TABLES}
+    return profile.schema_catalog(spark, stored, NOT_NULL, PRIMARY_KEY)
 
 
 def date_ranges(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -130,6 +133,11 @@ def web_visit_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
     return traffic.visit_sessions(_t(spark, source_dir).visits)
 
 
+def review_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return reviews.review_summary(t.reviews, t.products)
+
+
 # ---------------------------------------------------------------- quality
 
 
@@ -195,28 +203,26 @@ def raw_export_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- customer value
 
 
-def _rfm_inputs(t: ShopTables) -> tuple[DataFrame, DataFrame]:
-    purchases = revenue.purchase_lines(t.orders, t.lines)
-    return purchases, customers.rfm_metrics(purchases)
+def _history(t: ShopTables) -> DataFrame:
+    return customers.purchase_history(revenue.purchase_lines(t.orders, t.lines))
 
 
-def _segments(t: ShopTables) -> DataFrame:
-    purchases, metrics = _rfm_inputs(t)
+def _segments(t: ShopTables, history: DataFrame) -> DataFrame:
     base = customers.with_metrics(
-        t.customers.select("customer_id", "name", "email", "signup_date", "city", "country"), metrics, purchases
-    )
+        t.customers.select("customer_id", "name", "email", "signup_date", "city", "country"),
+        customers.rfm_metrics(history), history)
     return customers.rfm_segments(customers.rfm_scores(base))
 
 
 def rfm_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
-    _, metrics = _rfm_inputs(_t(spark, source_dir))
+    metrics = customers.rfm_metrics(_history(_t(spark, source_dir)))
     return metrics.withColumn("monetary", F.col("monetary").cast("double"))
 
 
 def rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _t(spark, source_dir)
-    purchases, metrics = _rfm_inputs(t)
-    base = customers.with_metrics(t.customers.select("customer_id", "signup_date"), metrics, purchases)
+    history = _history(t)
+    base = customers.with_metrics(t.customers.select("customer_id", "signup_date"), customers.rfm_metrics(history), history)
     scored = customers.rfm_scores(base.select("customer_id", "recency_days", "frequency", "monetary"))
     return scored.withColumn("monetary", F.col("monetary").cast("double"))
 
@@ -226,44 +232,61 @@ RFM_SEGMENT_COLUMNS = ("customer_id", "name", "email", "signup_date", "city", "c
 
 
 def rfm_segments(spark: SparkSession, source_dir: str) -> DataFrame:
-    seg = _segments(_t(spark, source_dir))
+    t = _t(spark, source_dir)
+    seg = _segments(t, _history(t))
     return seg.select(*RFM_SEGMENT_COLUMNS).withColumn("monetary", F.col("monetary").cast("double"))
 
 
 def segment_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return customers.segment_summary(_segments(_t(spark, source_dir)))
+    t = _t(spark, source_dir)
+    return customers.segment_summary(_segments(t, _history(t)))
 
 
 def margin_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     return customers.margin_rate(_t(spark, source_dir).products)
 
 
-def _cltv(t: ShopTables) -> DataFrame:
-    purchases = revenue.purchase_lines(t.orders, t.lines)
-    return customers.cltv(_segments(t), purchases, t.products)
+def _cltv(t: ShopTables, history: DataFrame) -> DataFrame:
+    return customers.cltv(_segments(t, history), history, t.products)
 
 
 def cltv(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _cltv(_t(spark, source_dir))
+    t = _t(spark, source_dir)
+    return _cltv(t, _history(t))
 
 
 def cltv_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
-    return customers.cltv_ranking(_cltv(_t(spark, source_dir)))
+    return customers.cltv_ranking(cltv(spark, source_dir))
 
 
 def cltv_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _t(spark, source_dir)
-    return customers.cltv_summary(_cltv(t), revenue.purchase_lines(t.orders, t.lines), t.products)
+    history = _history(t)
+    return customers.cltv_summary(_cltv(t, history), history, t.products)
 
 
 def cltv_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
-    return customers.cltv_histogram(_cltv(_t(spark, source_dir)))
+    return customers.cltv_histogram(cltv(spark, source_dir))
+
+
+def reactivation_list(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The win-back mailing list: whom to write to, what they are worth and which product to offer."""
+    t = _t(spark, source_dir)
+    history = _history(t)
+    segments = ranking.materialize(_segments(t, history))
+    chosen = ranking.materialize(
+        customers.reactivation_candidates(segments, customers.cltv(segments, history, t.products)))
+    edges = _edges(t)
+    scores = recommend.recommendation_scores(edges, _similarity(edges), customers=chosen)
+    offers = recommend.recommendations(scores, t.products, n=1).select(
+        "customer_id", F.col("product_id").alias("offer_product_id"), F.col("product_name").alias("offer_product_name"))
+    return chosen.join(offers, "customer_id", "left")
 
 
 def clean_customer_export(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _t(spark, source_dir)
-    purchases, metrics = _rfm_inputs(t)
-    return customers.clean_customers(customers.with_metrics(t.customers, metrics, purchases))
+    history = _history(t)
+    return customers.clean_customers(customers.with_metrics(t.customers, customers.rfm_metrics(history), history))
 
 
 # ---------------------------------------------------------------- cohorts and baskets
@@ -404,7 +427,8 @@ def _edges(t: ShopTables) -> DataFrame:
 
 
 def interactions(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _edges(_t(spark, source_dir))
+    t = _t(spark, source_dir)
+    return recommend.interactions(revenue.purchase_lines(t.orders, t.lines))
 
 
 def interaction_stats(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -35,7 +35,9 @@ from shoplens.operators import (
     recommend,
     regression,
     revenue,
+    traffic,
 )
+from shoplens.operators.ranking import materialize
 from shoplens.plans import jobs
 from shoplens.sources.sinks import read_back, run_folder, write_report, write_table
 from shoplens.sources.tables import ShopTables
@@ -160,17 +162,37 @@ def customer_value_run(spark: SparkSession, source_dir: str, output_dir: str | N
     write_table(jobs.rfm_segments(spark, source_dir), f"{out}/rfm_segments")
     segments = read_back(spark, f"{out}/rfm_segments")
     write_table(customers.segment_summary(segments), f"{out}/segment_summary")
-    purchases = revenue.purchase_lines(t.orders, t.lines)
-    values = customers.cltv(segments, purchases, t.products)
+    history = customers.purchase_history(revenue.purchase_lines(t.orders, t.lines))
+    values = customers.cltv(segments, history, t.products)
     write_table(customers.cltv_ranking(values), f"{out}/cltv_ranking")
     ranking = read_back(spark, f"{out}/cltv_ranking").drop("rank")
     write_report(spark, {
-        "cltv_summary": customers.cltv_summary(ranking, purchases, t.products),
+        "cltv_summary": customers.cltv_summary(ranking, history, t.products),
         "margin": customers.margin_rate(t.products),
     }, f"{out}/summary")
     return segments
 
 
+def order_attribution(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write every completed order with its credited visit, and orders and revenue per channel; return the orders."""
+    out = _out(spark, output_dir, "order_attribution")
+    t = ShopTables(spark, source_dir)
+    write_table(traffic.attribute_orders(t.orders, t.lines, t.visits), f"{out}/orders")
+    credited = read_back(spark, f"{out}/orders")
+    write_table(traffic.channel_revenue(credited), f"{out}/channels")
+    return credited.withColumn("order_value", F.col("order_value").cast("double"))
+
+
+def order_line_quarantine(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write accepted order lines and, with their reasons, those that break an audit rule; return the latter."""
+    out = _out(spark, output_dir, "order_line_quarantine")
+    t = ShopTables(spark, source_dir)
+    judged = materialize(quality.line_faults(t.lines, t.orders, t.products))
+    write_table(judged.filter(F.size("reasons") == 0).drop("reasons"), f"{out}/accepted")
+    write_table(judged.filter(F.size("reasons") > 0), f"{out}/quarantined")
+    return read_back(spark, f"{out}/quarantined")
+
+
 def spend_regression_run(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write elasticity, the trimmed monthly series and one summary with the fit and revenue range."""
     out = _out(spark, output_dir, "spend_regression_run")

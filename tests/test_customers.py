@@ -45,10 +45,11 @@ def _purchases(spark, rows):
 def test_non_buyer_recency_counts_from_signup(spark):
     purchases = _purchases(spark, [(1, 10, 2, dt.datetime(2024, 1, 30, 12), 1, 1, Decimal("5"), Decimal("0"),
                                     Decimal("5"))])
-    metrics = C.rfm_metrics(purchases)
+    history = C.purchase_history(purchases)
+    metrics = C.rfm_metrics(history)
     custs = spark.createDataFrame([(1, dt.date(2024, 1, 1)), (2, dt.date(2023, 12, 1))],
                                   "customer_id long, signup_date date")
-    rows = {r.customer_id: r for r in C.with_metrics(custs, metrics, purchases).collect()}
+    rows = {r.customer_id: r for r in C.with_metrics(custs, metrics, history).collect()}
     # Reference date 2024-01-31 12:00; the non-buyer signed up 30.5 days before it.
     assert (rows[1].recency_days, rows[1].frequency, rows[1].monetary) == (30, 0, 0)
     assert (rows[2].recency_days, rows[2].frequency) == (1, 1)
@@ -65,7 +66,7 @@ def test_cltv_of_a_worked_case(spark):
                                 "monetary decimal(38,4), signup_date date")
     products = spark.createDataFrame([(1, Decimal("10.00"), Decimal("5.00"))],
                                      "product_id long, unit_price decimal(12,2), cost decimal(12,2)")
-    r = C.cltv(seg, purchases, products).first()
+    r = C.cltv(seg, C.purchase_history(purchases), products).first()
     span = 729 / 365.25
     tenure = max(365 / 365.25, 0.25)
     assert r.predicted_cltv == round(100 * (3 / span) * tenure * 0.5, 2)

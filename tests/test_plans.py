@@ -11,7 +11,8 @@ JOBS = [
     if not name.startswith("_") and fn.__module__ == jobs.__name__
     and list(inspect.signature(fn).parameters) == ["spark", "source_dir"]
 ]
-FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython", "PythonUDF")
+FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython", "PythonUDF",
+             "MapInPandas", "MapInArrow")
 
 
 def _plan_text(df) -> str:

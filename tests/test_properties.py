@@ -82,7 +82,7 @@ def test_bucketed_ranks_do_not_depend_on_the_partition_count(spark, sf_mid):
     for n in (4, 13):
         with shuffle_partitions(spark, n):
             # A small bucket size forces many buckets, so the offsets carry across bucket edges.
-            ranked = ranking.global_rank(lines, [F.col("unit_price"), F.col("order_item_id")], min_rows_per_bucket=500)
+            ranked = ranking.global_rank(lines, [F.col("unit_price"), F.col("order_item_id")])
             results.append(sorted(ranked.collect()))
     assert results[0] == results[1]
     assert [r.rank for r in sorted(results[0], key=lambda r: r.rank)] == list(range(1, len(results[0]) + 1))

@@ -13,7 +13,7 @@ def test_global_rank_matches_sorted_positions_with_a_hot_value(spark):
     values[:1000] = [7] * 1000  # one value holds a third of the rows
     pdf = pd.DataFrame({"id": range(3000), "v": values})
     df = spark.createDataFrame(pdf).repartition(5)
-    ranked = global_rank(df, [F.col("v"), F.col("id")], partitions=6, min_rows_per_bucket=10)
+    ranked = global_rank(df, [F.col("v"), F.col("id")], partitions=6)
     plan = ranked._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
     got = ranked.toPandas().sort_values("id")
@@ -23,8 +23,8 @@ def test_global_rank_matches_sorted_positions_with_a_hot_value(spark):
 
 def test_global_rank_within_groups(spark):
     pdf = pd.DataFrame({"g": ["a"] * 40 + ["b"] * 7 + [None] * 3, "v": list(range(50))[::-1], "id": range(50)})
-    got = global_rank(spark.createDataFrame(pdf), [F.col("v"), F.col("id")], by=["g"], partitions=4,
-                      min_rows_per_bucket=5).toPandas()
+    got = global_rank(spark.createDataFrame(pdf), [F.col("v"), F.col("id")], by=["g"], partitions=4).toPandas()
+    assert len(got) == 50  # the NULL group stays
     for g, part in got.groupby("g", dropna=False):
         assert sorted(part["rank"]) == list(range(1, len(part) + 1))
         assert part.sort_values("v")["rank"].tolist() == list(range(1, len(part) + 1))
@@ -76,7 +76,7 @@ def test_several_rankings_share_one_sample_and_stay_exact(spark):
     pdf = pd.DataFrame({"id": range(2000), "a": rng.integers(0, 5, 2000), "b": rng.normal(0, 1, 2000)})
     df = spark.createDataFrame(pdf)
     got = global_ranks(df, {"ra": [F.col("a"), F.col("id")], "rb": [-F.col("b"), F.col("id")]},
-                       partitions=7, min_rows_per_bucket=50).toPandas().sort_values("id")
+                       partitions=7).toPandas().sort_values("id")
     ea = pdf.sort_values(["a", "id"]).assign(r=range(1, 2001)).sort_values("id")["r"].tolist()
     eb = pdf.assign(nb=-pdf.b).sort_values(["nb", "id"]).assign(r=range(1, 2001)).sort_values("id")["r"].tolist()
     assert got["ra"].tolist() == ea and got["rb"].tolist() == eb
@@ -87,10 +87,10 @@ def test_exact_percentiles_with_heavy_ties_and_tiny_groups(spark):
     vals = np.concatenate([np.full(3000, 5.0), rng.normal(5, 2, 2000), [1.0]])
     groups = np.array(["a"] * 4000 + ["b"] * 1000 + ["c"])
     pdf = pd.DataFrame({"g": groups, "v": vals})
-    got = exact_percentiles(spark.createDataFrame(pdf), "v", [0.1, 0.5, 0.99], by=["g"], accuracy=50)
+    got = exact_percentiles(spark.createDataFrame(pdf), "v", [0.1, 0.5, 0.99], by=["g"])
     got = got.toPandas().set_index("g")
     for g, part in pdf.groupby("g"):
         for p, name in [(0.1, "p10"), (0.5, "p50"), (0.99, "p99")]:
             assert abs(got.loc[g, name] - np.quantile(part.v, p)) < 1e-9, (g, p)
-    one = exact_percentiles(spark.createDataFrame(pdf), "v", [0.99], names=["cap"], accuracy=20).first()
+    one = exact_percentiles(spark.createDataFrame(pdf), "v", [0.99], names=["cap"]).first()
     assert abs(one.cap - np.quantile(vals, 0.99)) < 1e-9
