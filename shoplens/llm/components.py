@@ -16,7 +16,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Edges may repeat, run either way or join a node to itself.
     """
     moves = []
-    while True:
+    while not moves or not edges.isEmpty():
         both = edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         move = written(both.groupBy("a").agg(F.min("b").alias("to")).select(
             F.col("a").alias("node"), F.least("a", "to").alias("component")), "components")
@@ -25,8 +25,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
         for end in ("a", "b"):
             ends = ends.join(move.select(F.col("node").alias(end), F.col("component").alias(f"_{end}")), end)
         edges = written(ends.select(F.col("_a").alias("a"), F.col("_b").alias("b")).filter("a <> b").distinct(), "edges")
-        if edges.isEmpty():
-            break
     found = moves[0]
     for move in moves[1:]:
         later = move.select(F.col("node").alias("component"), F.col("component").alias("_to"))

@@ -5,8 +5,10 @@ subsets of just the size that a link needs in common, so two of them link
 exactly where a subset is equal. Large sets go through inverted lists: sets
 that link must share several of the shingles that come first in a common order
 (rare ones first), so only those are listed, and a set that meets others in too
-few lists is left out. Where the cheaper method changes is computed from the
-sizes found.
+few lists is left out. How many they need follows from the sizes of the sets in
+the lists: the closer, the more, so variants of one text that each differ too
+much never come to be compared. Where the cheaper method changes is computed
+from the sizes found.
 
 Lists of similar documents can be long. They are not paired off: every set is
 compared with a few members of its lists, links merge groups, and lists are
@@ -33,7 +35,7 @@ WORDS = 5
 # Shingles whose frequency is known when lists are made, the most frequent of all documents. More only saves time.
 FREQUENT = 100_000
 # Times that every set is compared with some chosen members of its lists, and how many.
-ROUNDS = 4
+ROUNDS = 1
 CHOSEN = 8
 # No set larger than this is worth its number of subsets.
 LARGEST_LIGHT = 14
@@ -105,9 +107,9 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["doc_id", "n_shingles", "node", "shingle", "times"])
 
 
-def _spare(n: np.ndarray | int) -> np.ndarray | int:
-    """Shared listed shingles asked for of a set of n, beyond the one that similarity alone gives."""
-    return n // 20
+def _listed(n: int) -> int:
+    """How many shingles a set of n lists: the most that it can lack of one that it links to, and some more."""
+    return n // 5 + 1 + n // 20
 
 
 def _lists(light: int, frequent: np.ndarray, ranks: np.ndarray):
@@ -116,7 +118,7 @@ def _lists(light: int, frequent: np.ndarray, ranks: np.ndarray):
         at = np.searchsorted(frequent, own)
         at[at == len(frequent)] = 0
         rank = np.where(frequent[at] == own, ranks[at], 0) if len(frequent) else np.zeros(len(own), np.int64)
-        return own[np.argsort(rank, kind="stable")[:len(own) // 5 + 1 + _spare(len(own))]]
+        return own[np.argsort(rank, kind="stable")[:_listed(len(own))]]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -170,33 +172,50 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
 
-def _lists_needed(n: Column) -> Column:
-    """Lists that a set of n shares at least with any it links to: what its smallest partner, of 0.8 n, asks for."""
-    return 1 + F.floor((4 * n + 4) / 100)
+def _lists_needed(n: Column, m: Column) -> Column:
+    """Lists that linked sets of n and m shingles share at least.
 
+    They have 4 (n + m) / 9 shingles in common, of which the larger set, of N,
+    leaves at most 3 (N + 1) / 4 unlisted. It falls as n and m move apart.
+    """
+    return F.greatest(F.lit(1), F.floor((16 * (n + m) - 27 * F.greatest(n, m) + 8) / 36))
 
-def _meeting(lists: DataFrame) -> DataFrame:
-    """Rows of lists that hold different groups, without sets that meet others in fewer lists than a link needs."""
-    own = Window.partitionBy("key")
-    shared = lists.withColumns({"_a": F.min("group").over(own), "_b": F.max("group").over(own)}).filter("_a <> _b")
-    shared = shared.drop("_a", "_b")
-    enough = shared.groupBy("node").agg(F.count("*").alias("_lists"), F.first("n").alias("n")).filter(F.col("_lists") >= _lists_needed(F.col("n")))
-    return shared.join(enough.select("node"), "node", "left_semi")
 
+def _meeting(lists: DataFrame) -> DataFrame:
+    """Rows of lists that hold different groups, of sets that have as many such lists as a link needs.
 
-def _with_groups(lists: DataFrame, links: DataFrame | None) -> DataFrame:
+    Adds `need`, the fewest lists that a link of the set needs, and `alone`, how
+    many of its listed shingles no other group has.
+    """
+    own, of_set, n = Window.partitionBy("key"), Window.partitionBy("node"), F.col("n")
+    met = lists.withColumns({"_a": F.min("group").over(own), "_b": F.max("group").over(own),
+                             "_low": F.min("n").over(own), "_high": F.max("n").over(own)}).filter("_a <> _b")
+    # The sizes of partners that this list can have are between these two.
+    low, high = F.greatest("_low", F.ceil(4 * n / 5)), F.least("_high", F.floor(5 * n / 4))
+    met = met.withColumn("_need", F.least(_lists_needed(n, low), _lists_needed(n, high)))
+    # A partner that needs t lists is in t lists, none of which asks for more than t.
+    met = met.withColumn("_lists", F.count("*").over(of_set.orderBy("_need")))
+    met = met.withColumns({"_most": F.max(F.when(F.col("_lists") >= F.col("_need"), F.col("_need"))).over(of_set),
+                           "need": F.min("_need").over(of_set),
+                           "alone": F.floor(n / 5) + F.floor(n / 20) + 1 - F.count("*").over(of_set)})
+    return met.filter("_need <= _most").select("key", "node", "n", "group", "need", "alone")
+
+
+def _with_groups(lists: DataFrame, components: DataFrame) -> DataFrame:
     """Set `group` to the component of each node by the links known so far."""
-    lists = lists.drop("group")
-    if links is None:
-        return lists.withColumn("group", F.col("node"))
-    return lists.join(connected_components(links), "node", "left").select(
-        *lists.columns, F.coalesce("component", "node").alias("group"))
+    return lists.select("key", "node", "n").join(components, "node", "left").select(
+        "key", "node", "n", F.coalesce("component", "node").alias("group"))
 
 
 def _chosen_pairs(lists: DataFrame, turn: int) -> DataFrame:
-    """Pairs (a, b) of each set with CHOSEN others of other groups, at most: those with the smallest hashes in its lists."""
+    """Pairs (a, b) of each set with CHOSEN others of other groups, at most, taken from its lists.
+
+    Half of them are those with the fewest shingles of their own, to which the
+    variants of a text are closest; hashes choose the others.
+    """
     own = Window.partitionBy("key")
-    hashes = [F.struct(F.xxhash64("node", F.lit(turn * CHOSEN + i)).alias("by"), "node", "n", "group") for i in range(CHOSEN)]
+    hashes = [F.struct((F.col("alone") if i % 2 else F.lit(0)).alias("alone"),
+                       F.xxhash64("node", F.lit(turn * CHOSEN + i)).alias("by"), "node", "n", "group") for i in range(CHOSEN)]
     met = lists.withColumns({f"_{i}": F.min(h).over(own) for i, h in enumerate(hashes)})
     least = [F.min(F.when((F.col(f"_{i}.group") != F.col("group")) & _may_link(F.col("n"), F.col(f"_{i}.n")), F.col(f"_{i}")))
              for i in range(CHOSEN)]
@@ -213,21 +232,20 @@ def _all_pairs(lists: DataFrame) -> DataFrame:
     its longest ones, all but one of the number needed.
     """
     sized = lists.withColumn("_size", F.count("*").over(Window.partitionBy("key")))
-    own = Window.partitionBy("node")
-    ranked = sized.withColumns({"_rank": F.row_number().over(own.orderBy("_size", "key")), "_lists": F.count("*").over(own)})
-    short = ranked.filter(F.col("_rank") <= F.col("_lists") - _lists_needed(F.col("n")) + 1).select("key", "node", "n", "group")
+    longest = Window.partitionBy("node").orderBy(F.desc("_size"), "key")
+    short = sized.withColumn("_rank", F.row_number().over(longest)).filter("_rank >= need").select("key", "node", "n", "group")
     other = short.select("key", F.col("node").alias("b"), F.col("n").alias("_n"), F.col("group").alias("_g"))
-    pairs = short.join(other, "key").filter((F.col("node") < F.col("b")) & (F.col("group") != F.col("_g")))
-    return pairs.filter(_may_link(F.col("n"), F.col("_n"))).select(F.col("node").alias("a"), "b").distinct()
+    pairs = short.join(other, (short["key"] == other["key"]) & (short["node"] < other["b"]) & (short["group"] != other["_g"])
+                       & _may_link(short["n"], other["_n"]))
+    return pairs.select(F.col("node").alias("a"), "b").distinct()
 
 
 def _enough_shared(pairs: DataFrame, lists: DataFrame) -> DataFrame:
     """Those pairs that share as many lists as a link needs."""
-    keys = lists.groupBy("node").agg(F.collect_set("key").alias("keys"), F.first("n").alias("n"))
+    keys = lists.groupBy("node").agg(F.collect_list("key").alias("keys"), F.first("n").alias("n"))
     for end in ("a", "b"):
         pairs = pairs.join(keys.select(F.col("node").alias(end), F.col("keys").alias(f"_{end}"), F.col("n").alias(f"_n{end}")), end)
-    shared = F.size(F.array_intersect("_a", "_b"))
-    return pairs.filter(shared > F.floor(F.least("_na", "_nb") / 20)).select("a", "b")
+    return pairs.filter(F.size(F.array_intersect("_a", "_b")) >= _lists_needed(F.col("_na"), F.col("_nb"))).select("a", "b")
 
 
 def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -260,33 +278,35 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     sizes = described.filter(F.col("n_shingles").between(1, 2 * LARGEST_LIGHT)).groupBy("n_shingles").count().collect()
     light = light_boundary({r[0]: r[1] for r in sizes})
 
-    made = docs.select("text").mapInArrow(_lists(light, frequent[order], ranks[order]), "key bigint, node bigint, n int, low int")
+    made = docs.select("text").mapInArrow(
+        _lists(light, frequent[order], ranks[order]), "key bigint, node bigint, n int, low int")
     same_key = Window.partitionBy("key", "low")
     shared = made.withColumns({"_a": F.min("node").over(same_key), "_b": F.max("node").over(same_key)}).filter("_a <> _b")
-    lists = written(shared.drop("_a", "_b"), "lists")
+    lists = written(shared.drop("_a", "_b").dropDuplicates(["key", "low", "node"]), "lists")
 
     # Sets with an equal subset link with each one of the smaller size there.
     subsets = lists.filter("low > 0")
     centre = F.min(F.when(F.col("n") == F.col("low"), F.col("node"))).over(same_key)
     links = written(subsets.select(F.col("node").alias("a"), centre.alias("b")).filter("a <> b").distinct(), "links")
+    components = connected_components(links)
 
-    lists = _meeting(_with_groups(lists.filter("low = 0").drop("low"), links))
-    lists = written(_meeting(lists).distinct(), "lists")
+    lists = written(_meeting(_meeting(_with_groups(lists.filter("low = 0"), components))), "lists")
     wanted = described.join(lists.select("node").distinct(), "node", "left_semi")
     wanted = wanted.groupBy("node").agg(F.min("doc_id").alias("doc_id")).select("doc_id")
     sets = docs.join(wanted, "doc_id", "left_semi").select("text").mapInArrow(_pack_sets, "node bigint, shingles binary")
     sets = written(sets.dropDuplicates(["node"]), "sets")
 
-    for turn in range(ROUNDS):
+    for turn in range(ROUNDS + 1):
         if lists.isEmpty():
             break
-        links = written(links.union(_compare(_enough_shared(_chosen_pairs(lists, turn), lists), sets)), "links")
-        lists = written(_meeting(_with_groups(lists, links)), "lists")
-    if not lists.isEmpty():
-        links = written(links.union(_compare(_enough_shared(_all_pairs(lists), lists), sets)), "links")
+        pairs = _chosen_pairs(lists, turn) if turn < ROUNDS else _all_pairs(lists)
+        links = written(links.union(_compare(_enough_shared(pairs, lists), sets)), "links")
+        components = connected_components(links)
+        if turn < ROUNDS:
+            lists = written(_meeting(_with_groups(lists, components)), "lists")
 
     named = described.filter("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("_least"))
-    groups = named.join(connected_components(links), "node", "left").withColumn("group", F.coalesce("component", "node"))
+    groups = named.join(components, "node", "left").withColumn("group", F.coalesce("component", "node"))
     least = groups.groupBy("group").agg(F.min("_least").alias("component_id"))
     groups = groups.join(least, "group").select("node", "component_id")
     return described.join(groups, "node", "left").select(
