@@ -288,14 +288,14 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     subsets = lists.filter("low > 0")
     centre = F.min(F.when(F.col("n") == F.col("low"), F.col("node"))).over(same_key)
     links = written(subsets.select(F.col("node").alias("a"), centre.alias("b")).filter("a <> b").distinct(), "links")
-    components = connected_components(links)
 
-    lists = written(_meeting(_meeting(_with_groups(lists.filter("low = 0"), components))), "lists")
+    lists = written(_meeting(_meeting(lists.filter("low = 0").withColumn("group", F.col("node")))), "lists")
     wanted = described.join(lists.select("node").distinct(), "node", "left_semi")
     wanted = wanted.groupBy("node").agg(F.min("doc_id").alias("doc_id")).select("doc_id")
     sets = docs.join(wanted, "doc_id", "left_semi").select("text").mapInArrow(_pack_sets, "node bigint, shingles binary")
     sets = written(sets.dropDuplicates(["node"]), "sets")
 
+    components = None
     for turn in range(ROUNDS + 1):
         if lists.isEmpty():
             break
@@ -305,6 +305,8 @@ def similar_groups(docs: DataFrame) -> DataFrame:
         if turn < ROUNDS:
             lists = written(_meeting(_with_groups(lists, components)), "lists")
 
+    if components is None:
+        components = connected_components(links)
     named = described.filter("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("_least"))
     groups = named.join(components, "node", "left").withColumn("group", F.coalesce("component", "node"))
     least = groups.groupBy("group").agg(F.min("_least").alias("component_id"))

@@ -67,6 +67,19 @@ def test_near_duplicates(spark, source):
     assert _rows(jobs.near_duplicates(spark, source), "n_shingles", "component_id") == plain.near_groups(DOCS)
 
 
+def test_variants_of_one_text(spark):
+    """Made-up variants, each with up to six words changed: some link only with those that are changed least."""
+    def variant(changes: int) -> str:
+        words = _PASSAGE.split() + _BASE.split()[:90]
+        for _ in range(changes):
+            words[_rng.randrange(len(words))] = f"new{_rng.random()}"
+        return " ".join(words[_rng.randrange(3):])
+
+    texts = {i: variant(i % 7) for i in range(1, 150)} | {i: f"{_prose(6)} {i % 3} {_prose(2)}" for i in range(150, 170)}
+    found = similar_sets.similar_groups(spark.createDataFrame(list(texts.items()), "doc_id long, text string"))
+    assert _rows(found, "n_shingles", "component_id") == plain.near_groups(texts)
+
+
 def test_repeated_passages(spark, source):
     got = _rows(jobs.repeated_passages(spark, source), "n_bytes", "n_removed", "n_spans", "kept_sha256")
     assert got == plain.without_repeats(DOCS)
