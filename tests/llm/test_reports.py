@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from shoplens.llm import decontamination, jobs, packing, repeated_text, sharding, similar_sets, urls
 from tests.llm import plain
@@ -85,6 +87,21 @@ def test_repeated_passages(spark, source):
     assert got == plain.without_repeats(DOCS)
 
 
+def test_phrase_with_many_different_surroundings(spark, monkeypatch):
+    """Made-up texts around one passage: few of its surroundings may meet under one key, and every repeat is found."""
+    monkeypatch.setattr(repeated_text, "MOST_DIFFERENT", 5)
+    passage = _PASSAGE[:130]
+    texts = {i: f"{_prose(30)} {passage if i % 3 else passage[40:90]} {_prose(30)}" for i in range(60)}
+    texts |= {i: texts[i - 60][50:] for i in range(60, 70)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    around = repeated_text.shared_surroundings(docs.selectExpr("doc_id AS id", "xxhash64(text) AS text_hash", "text"))
+    assert around.groupBy("key").agg(F.countDistinct("lead", "around").alias("n")).agg(F.max("n")).first()[0] <= 5
+    found = repeated_text.remove_repeats(docs).collect()
+    want = plain.without_repeats(texts)
+    assert {r.doc_id: hashlib.sha256(r.kept_bytes).hexdigest() for r in found} == {d: w[3] for d, w in want.items()}
+    assert sum(w[1] > 0 for w in want.values()) > 40
+
+
 def test_tokens_written_and_read_back(spark, source):
     from tokenizers import Tokenizer
 
