@@ -27,7 +27,11 @@ MAX_REPEATED_PERCENT = 20
 # Shares of fewer characters or words say little about a text; such documents are not judged by them.
 MIN_CHARS_FOR_CLASSES = 200
 MIN_WORDS_FOR_COMMON = 100
-MAX_CLASS_DISTANCE = 0.33
+# Both limits were set on one half of a set of labelled documents, so that no clean one exceeds them.
+MAX_CLASS_DISTANCE = 0.3
+# For texts with fewer common words than usual: part of the distance that a text without any would have.
+MAX_PART_OF_WORDLESS = 0.75
+# For texts with more common words than usual.
 MAX_COMMON_DISTANCE = 0.5
 
 _SPACE = r"[\x20\x09-\x0D]+"
@@ -104,13 +108,23 @@ def text_counts(df: DataFrame, text: str = "text") -> DataFrame:
 
 
 def _references(counts: DataFrame) -> DataFrame:
-    """The corpus's own counts for each language, summed over every document: one row per language."""
+    """The corpus's own counts for each language, summed over every document: one row per language.
+
+    Also the share of other words, and the distance of a text that has only such.
+    """
     def total(column: str, n: int) -> Column:
         return F.array(*[F.sum(F.col(column)[i]) for i in range(n)])
 
-    return counts.groupBy("_language").agg(
+    common = len(COMMON_WORDS["en"])
+    sums = counts.groupBy("_language").agg(
         total("_class_counts", 6).alias("_class_reference"),
-        total("_common_counts", 1 + len(COMMON_WORDS["en"])).alias("_common_reference"))
+        total("_common_counts", 1 + common).alias("_common_reference"),
+        F.sum("n_words").alias("_all_words"))
+    sums = sums.withColumn("_wordless", F.array(*[F.lit(0.0)] * common, F.lit(1.0)))
+    return sums.select(
+        "_language", "_class_reference", "_common_reference",
+        F.when(F.col("_all_words") > 0, F.col("_common_reference")[common] / F.col("_all_words")).alias("_usual_rest"),
+        jensen_shannon("_wordless", "_common_reference").alias("_wordless_distance"))
 
 
 def jensen_shannon(left: str, right: str) -> Column:
@@ -146,8 +160,10 @@ def judge_quality(df: DataFrame, text: str = "text") -> DataFrame:
         "class_distance": jensen_shannon("_class_counts", "_class_reference"),
         "common_distance": jensen_shannon("_common_counts", "_common_reference"),
     })
+    rest = F.element_at("_common_counts", -1)
+    limit = F.when(rest > F.col("_usual_rest") * F.col("n_words"), MAX_PART_OF_WORDLESS * F.col("_wordless_distance"))
     odd = (((F.col("word_chars") >= MIN_CHARS_FOR_CLASSES) & (F.col("class_distance") > MAX_CLASS_DISTANCE))
-           | ((F.col("n_words") >= MIN_WORDS_FOR_COMMON) & (F.col("common_distance") > MAX_COMMON_DISTANCE)))
+           | ((F.col("n_words") >= MIN_WORDS_FOR_COMMON) & (F.col("common_distance") > F.coalesce(limit, F.lit(MAX_COMMON_DISTANCE)))))
     judged = judged.withColumn("kept", ~F.col("base_failed") & ~F.coalesce(odd, F.lit(False)))
     return judged.select(*[c for c in counts.columns if c not in added and not c.startswith("_")], *added)
 

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shoplens.llm import decontamination, jobs, packing, repeated_text, sharding, similar_sets, urls
+from shoplens.llm import decontamination, jobs, packing, quality, repeated_text, sharding, similar_sets, urls
 from tests.llm import plain
 
 _rng = random.Random(5)
@@ -53,6 +53,24 @@ def test_quality_counts(spark, source):
     assert got == {d: plain.quality_counts(t) for d, t in DOCS.items()}
 
 
+def test_quality_limits_on_held_out_labels(spark, sf_mid):
+    """The limits were set on even doc_ids; of the others, long junk goes and clean documents stay."""
+    labels = spark.read.parquet(f"{sf_mid}/labels.parquet").filter("doc_id % 2 = 1 AND quality IS NOT NULL")
+    long = jobs.document_quality(spark, sf_mid).filter("n_words >= 100 AND NOT base_failed").join(labels, "doc_id")
+    got = {(r.quality, r.kept): r["count"] for r in long.groupBy("quality", "kept").count().collect()}
+    assert set(got) == {(0, False), (1, True)} and got[0, False] >= 10 and got[1, True] >= 100
+
+
+def test_prose_stays_among_texts_without_common_words(spark):
+    """Made-up texts: most have no common word, which must not make the few with common words the odd ones."""
+    names = [f"{a}{b}{c}" for a in "bdfgk" for b in "aeiou" for c in ("lm", "rn", "st", "nt", "mp", "rk")]
+    french = ["de", "la", "le", "et", "les", "des", "un", "du", "une", "que"]
+    wordless = [(i, " ".join(_rng.sample(names, 120))) for i in range(30)]
+    prose = [(i, " ".join(_rng.choice(french if k % 3 == 0 else names) for k in range(150))) for i in range(30, 33)]
+    judged = quality.judge_quality(spark.createDataFrame(wordless + prose, "doc_id long, text string"))
+    assert _rows(judged, "kept") == {i: (i >= 30,) for i in range(33)}
+
+
 def test_benchmark_leaks(spark, source):
     got = _rows(jobs.benchmark_leaks(spark, source), "n_words", "n_hit", "n_items", "items_sha256")
     assert got == {d: plain.leaks(t, ITEMS) for d, t in DOCS.items()}
