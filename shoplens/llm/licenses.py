@@ -9,6 +9,7 @@ neighbourhoods of hits go to the `regex` library's search with bounded errors.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -30,6 +31,8 @@ NOTICES = {
 }
 # One wrong, missing or extra character is forgiven for every ten of a notice.
 CHARACTERS_PER_ERROR = 10
+# Words that tell a license from others with the same wording; these and numbers must be right.
+EXACT_WORDS = frozenset({"mit", "nc"})
 
 # Bytes that separate words become spaces, A-Z become lower case; bytes beyond ASCII belong to words.
 _PLAIN = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32
@@ -45,6 +48,22 @@ class Found(NamedTuple):
     score: float
 
 
+def _is_exact(word: str) -> bool:
+    return word in EXACT_WORDS or any(c.isdigit() for c in word)
+
+
+def _with_errors(notice: str, errors: int) -> str:
+    """A pattern of the `regex` library for a notice, with up to `errors` errors in each run of words that allow them."""
+    import regex
+
+    parts = []
+    for exact, words in groupby(notice.split(), _is_exact):
+        run = regex.escape(" ".join(words), literal_spaces=True)
+        # In "version 1 2" the 2 is not the version, so a number may not follow another one.
+        parts.append(rf"(?<= )(?<! [0-9]+ ){run}(?= )" if exact else f"(?:{run}){{e<={errors}}}")
+    return f"(?b){' '.join(parts)}"
+
+
 class NoticeFinder:
     """Finds phrases exactly and notices with errors in one text after another."""
 
@@ -58,7 +77,7 @@ class NoticeFinder:
         seeds: dict[str, list[tuple[int, int]]] = {}
         for n, (notice, label) in enumerate(notices.items()):
             errors = len(notice) // CHARACTERS_PER_ERROR
-            pattern = regex.compile(f"(?b)(?:{regex.escape(notice)}){{e<={errors}}}")
+            pattern = regex.compile(_with_errors(notice, errors))
             self._search.append((label, len(notice), errors, pattern))
             cuts = [len(notice) * i // (errors + 1) for i in range(errors + 2)]
             for a, b in zip(cuts, cuts[1:]):
@@ -86,7 +105,9 @@ class NoticeFinder:
                     continue  # inside a notice that was found already
                 begin = end + 1 - part_end - errors
                 low = max(0, begin)
-                if match := pattern.search(plain, low, begin + length + 2 * errors):
+                # One character more, to see that an exact word ends there.
+                match = pattern.search(plain, low, begin + length + 2 * errors + 1)
+                if match and sum(match.fuzzy_counts) <= errors:
                     done[n] = match.end()
                     a, b = match.span()
                     near.append(Found(label, plain.count(" ", 0, a + 1) - 1, plain.count(" ", 0, b - 1),

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shoplens.llm import decontamination, jobs, packing, quality, repeated_text, sharding, similar_sets, urls
+from shoplens.llm import decontamination, jobs, licenses, packing, quality, repeated_text, sharding, similar_sets, urls
 from tests.llm import plain
 
 _rng = random.Random(5)
@@ -83,6 +83,22 @@ def test_license_phrases_and_misspelt_notice(spark, source):
     assert _rows(found, "labels")[18] == ("gpl",)
 
 
+def test_notices_of_other_licenses_get_no_wrong_label():
+    finder = licenses.NoticeFinder({}, licenses.NOTICES)
+
+    def labels(text: str) -> list[str]:
+        return [f.label for f in finder.find(text)[2]]
+
+    for other in ("Licensed under CC BY-SA 4.0", "Licensed under CC BY", "Apache License, Version 1.1", "Apache License, Version 1.2",
+                  "under the MPL license", "under the BSD license"):
+        assert labels(other) == [] and labels(f"x {other} y") == [], other
+    # Made-up misspellings.
+    misspelt = {"undr the MIT licence": "mit", "Apache Licence, Version 2.0": "apache-2", "apache 1icense version 2": "apache-2",
+                "licenced under CC BY-NC": "cc-by-nc", "gnu genral public license": "gpl", "mozila public licence": "mpl"}
+    for text, label in misspelt.items():
+        assert labels(text) == [label] and labels(f"x {text} y") == [label], text
+
+
 def test_near_duplicates(spark, source):
     assert _rows(jobs.near_duplicates(spark, source), "n_shingles", "component_id") == plain.near_groups(DOCS)
 
