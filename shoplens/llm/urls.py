@@ -77,11 +77,11 @@ def _with_grams(df: DataFrame) -> DataFrame:
 def train_url_model(labelled: DataFrame, max_rows: int = LABELLED_URLS) -> PipelineModel | None:
     """Fit the classifier on a table of `host`, `path` and `blocked` (0 or 1).
 
-    At most `max_rows` rows are used, chosen by a hash of the URL and so
-    independent of their order. None when there is no labelled row.
+    At most `max_rows` different rows are used, chosen by a hash of the URL and
+    so independent of their order. None when there is no labelled row.
     """
     order = F.xxhash64("host", "path")
-    rows = labelled.filter(F.col("blocked").isNotNull()).select("host", "path", F.col("blocked").cast("double"))
+    rows = labelled.filter(F.col("blocked").isNotNull()).select("host", "path", F.col("blocked").cast("double")).distinct()
     sample = written(_with_grams(rows.orderBy(order, "host", "path", "blocked").limit(max_rows)), "url-labels")
     if sample.isEmpty():
         return None

@@ -203,6 +203,16 @@ def test_url_classifier_on_held_out_urls(spark):
     assert judged.filter("(verdict = 'block') = (truth = 1)").count() >= 98
 
 
+def test_url_classifier_with_one_url_in_most_rows(spark):
+    # Made-up URLs as above; the one that comes first in the sample's order stands a thousand times more.
+    table = [(f"{'cheap-pills' if i % 2 else 'city-library'}{i}.net", f"/{'buy' if i % 2 else 'read'}/{i}", i % 2) for i in range(400)]
+    rows = spark.createDataFrame(table[:300], "host string, path string, blocked int")
+    first = rows.orderBy(F.xxhash64("host", "path")).limit(1)
+    model = urls.train_url_model(rows.union(first.crossJoin(spark.range(1000)).drop("id")), max_rows=200)
+    held_out = spark.createDataFrame(table[300:], "host string, path string, truth int")
+    assert model.transform(urls._with_grams(held_out)).filter("prediction = truth").count() >= 98
+
+
 def test_archives_keep_one_payload_of_equal_ones(spark, source):
     got = {r.page_id: (r.payload_bytes, r.payload_digest, r.record_type, r.refers_to) for r in jobs.page_archives(spark, source).collect()}
     same, empty = plain.digest(b"same"), plain.digest(b"")
