@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shoplens.llm.decontamination import decontaminate
 from shoplens.llm.packing import pack_documents
 from shoplens.llm.quality import keep_good
-from shoplens.llm.repeated_text import remove_repeats
+from shoplens.llm.repeated_text import kept_text, remove_repeats
 from shoplens.llm.similar_sets import similar_groups
 from shoplens.llm.storage import written
 from shoplens.llm.tokens import tokenizer_path
@@ -43,9 +43,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> Da
 def repeated_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents without passages of 100 bytes or more that stand earlier; those with no text left go."""
     cut = remove_repeats(docs).filter((F.octet_length("kept_bytes") > 0) | (F.size("removed") == 0))
-    # A cut may leave a part of a character at its edge, which is dropped.
-    whole = F.regexp_replace(F.make_valid_utf8(F.col("kept_bytes").cast("string")), "�", "")
-    return _with_text(cut, whole, docs.columns)
+    return _with_text(cut, kept_text(), docs.columns)
 
 
 def benchmark_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

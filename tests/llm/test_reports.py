@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from shoplens.llm import decontamination, jobs, licenses, packing, quality, repeated_text, sharding, similar_sets, urls
 from tests.llm import plain
 
@@ -136,6 +137,15 @@ def test_phrase_with_many_different_surroundings(spark, monkeypatch):
     assert sum(w[1] > 0 for w in want.values()) > 40
 
 
+def test_cuts_leave_whole_characters_and_replacement_characters(spark):
+    """Made-up texts: the shared bytes begin and end inside characters, and some texts hold U+FFFD themselves."""
+    passage = _PASSAGE[:150]
+    texts = {1: f"a \u00e9{passage}\u20ac one", 2: f"b \u00a9{passage}\u20a0 \ufffd two", 3: "\ufffd stays"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = _rows(corpus_pipeline.repeated_passages(spark, docs, ""), "text")
+    assert got == {1: (texts[1],), 2: ("b  \ufffd two",), 3: (texts[3],)}
+
+
 def test_tokens_written_and_read_back(spark, source):
     from tokenizers import Tokenizer
 
