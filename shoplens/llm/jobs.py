@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import decontamination, licenses, packing, quality, repeated_text, sharding, similar_sets, token_files, urls, warc
-from shoplens.llm.storage import new_folder
+from shoplens.llm import decontamination, licenses, packing, quality, repeated_text, sharding, similar_sets, token_files, toxicity, urls, warc
+from shoplens.llm.storage import new_folder, written
 from shoplens.llm.tokens import tokenizer_path
+from shoplens.llm.vector_codes import compress_vectors
 
 URL_POLICY = (
     urls.Rule("allow", "org/"),
@@ -109,3 +112,23 @@ def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     return found.select(
         "doc_id", (F.octet_length("kept_bytes") + removed).alias("n_bytes"), removed.alias("n_removed"),
         F.size("removed").cast("bigint").alias("n_spans"), F.sha2("kept_bytes", 256).alias("kept_sha256"))
+
+
+def toxic_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How toxic every document is, learnt from four fifths of the labelled ones; the others are marked as held out."""
+    docs = _table(spark, source_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labels = _table(spark, source_dir, "labels").filter(~held_out)
+    model = toxicity.train(toxicity.labelled_texts(docs, labels))
+    return toxicity.score_texts(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "word")
+
+
+def vector_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every embedding's code of eight bytes, its error, and the error of all embeddings with its label."""
+    codes, codebooks = compress_vectors(_table(spark, source_dir, "embeddings"))
+    codes = written(codes, "codes")
+    by_label = codes.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    return codes.join(by_label, F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
