@@ -281,7 +281,7 @@ def _sql_cell(col: str) -> str:
     return f"CASE WHEN {sql_strip(col)} IN ('', 'nan') THEN NULL ELSE {sql_strip(col)} END"
 
 
-_LEGACY_STEPS_SQL = f"""
+LEGACY_STEPS_SQL = f"""
 stripped AS (
   SELECT row_id, {_sql_cell('customer_name')} AS customer_name, {_sql_cell('email_addr')} AS email_addr,
          {_sql_cell('signup_dt')} AS signup_dt, {_sql_cell('home_city')} AS home_city,
@@ -310,24 +310,24 @@ cleaned AS (
 )"""
 
 LEGACY_CONTACT_CLEANING_SQL = f"""
-WITH {_LEGACY_STEPS_SQL}
+WITH {LEGACY_STEPS_SQL}
 SELECT row_id, name, email, signup_date, city, marketing_segment FROM cleaned
 """
 
 LEGACY_TEST_ACCOUNTS_SQL = f"""
-WITH {_LEGACY_STEPS_SQL}
+WITH {LEGACY_STEPS_SQL}
 SELECT row_id, customer_name AS name, email_addr AS email,
        CASE WHEN by_name AND by_email THEN 'both' WHEN by_email THEN 'email' ELSE 'name' END AS matched_on
 FROM nonblank WHERE by_name OR by_email
 """
 
 LEGACY_UNPARSED_DATES_SQL = f"""
-WITH {_LEGACY_STEPS_SQL}
+WITH {LEGACY_STEPS_SQL}
 SELECT row_id, date_text AS raw_text FROM typed WHERE date_text IS NOT NULL AND signup_date IS NULL
 """
 
 LEGACY_CUSTOMER_MATCH_SQL = f"""
-WITH {_LEGACY_STEPS_SQL},
+WITH {LEGACY_STEPS_SQL},
 known AS (SELECT lower(trim(email)) AS email, COUNT(*) AS n FROM shop_customers WHERE email IS NOT NULL GROUP BY 1)
 SELECT c.row_id, c.email, k.n IS NOT NULL AS matched, COALESCE(k.n, 0) AS customers_with_email
 FROM cleaned c LEFT JOIN known k ON c.email = k.email
@@ -354,12 +354,12 @@ near AS (SELECT row_id_a, row_id_b, name_a, name_b, lcs * 200.0::DOUBLE / total
          FROM scored WHERE lcs * 200 >= {NEAR_DUPLICATE_THRESHOLD} * total)"""
 
 NEAR_DUPLICATE_NAMES_SQL = f"""
-WITH {_LEGACY_STEPS_SQL},{_NEAR_DUPLICATE_CTES}
+WITH {LEGACY_STEPS_SQL},{_NEAR_DUPLICATE_CTES}
 SELECT * FROM near
 """
 
 CLEANING_FUNNEL_SQL = f"""
-WITH {_LEGACY_STEPS_SQL},{_NEAR_DUPLICATE_CTES},
+WITH {LEGACY_STEPS_SQL},{_NEAR_DUPLICATE_CTES},
 known AS (SELECT DISTINCT lower(trim(email)) AS email FROM shop_customers WHERE email IS NOT NULL),
 counts AS (
   SELECT (SELECT COUNT(*) FROM legacy_contacts) AS rows_raw,

@@ -80,12 +80,15 @@ def key_buckets(df: DataFrame, orderings: Sequence[Sequence[Column | str]], buck
     return out
 
 
-def _add_offsets(rows: DataFrame, by: Sequence[str], size: Column) -> DataFrame:
-    """Add `_off`, the summed size of the group's earlier buckets (`_bk`), and `_n`, that of the whole group."""
+def _add_offsets(rows: DataFrame, by: Sequence[str], size: Column, counted: DataFrame | None = None) -> DataFrame:
+    """Add `_off`, the summed size of the group's earlier buckets (`_bk`), and `_n`, that of the whole group.
+
+    Sizes come from `counted`, a table with the same groups and buckets that is cheaper to read, if there is one.
+    """
     keys = [*by, "_bk"]
     own = Window.partitionBy(*by)
     before = own.orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = rows.groupBy(*keys).agg(size.alias("_size"))
+    sizes = (rows if counted is None else counted).groupBy(*keys).agg(size.alias("_size"))
     offsets = sizes.select(*[F.col(c).alias(f"_of_{c}") for c in keys],
                            F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_off"),
                            F.sum("_size").over(own).alias("_n"))
@@ -94,9 +97,11 @@ def _add_offsets(rows: DataFrame, by: Sequence[str], size: Column) -> DataFrame:
     return rows.join(F.broadcast(offsets), match).drop(*[f"_of_{c}" for c in keys])
 
 
-def _rank_in_buckets(df: DataFrame, keys: list[Column], bucket: Column, by: Sequence[str], rank_col: str) -> DataFrame:
+def _rank_in_buckets(df: DataFrame, keys: list[Column], bucket: Column, by: Sequence[str], rank_col: str,
+                     stored: DataFrame) -> DataFrame:
+    """Rank the rows of `df`; the buckets are counted in `stored`, the same rows without the ranks added so far."""
     within = Window.partitionBy(*by, "_bk").orderBy(*keys)
-    placed = _add_offsets(df.withColumn("_bk", bucket), by, F.count(F.lit(1)))
+    placed = _add_offsets(df.withColumn("_bk", bucket), by, F.count(F.lit(1)), stored.withColumn("_bk", bucket))
     ranked = placed.withColumn(rank_col, (F.col("_off") + F.row_number().over(within)).cast("bigint"))
     return ranked.drop("_bk", "_off", "_n")
 
@@ -111,7 +116,7 @@ def global_ranks(df: DataFrame, orderings: dict[str, Sequence[Column | str]], by
     key_lists = {name: [_c(c) for c in keys] for name, keys in orderings.items()}
     out = df = materialize(df)
     for (name, keys), bucket in zip(key_lists.items(), key_buckets(df, list(key_lists.values()), partitions)):
-        out = _rank_in_buckets(out, keys, bucket, by, name)
+        out = _rank_in_buckets(out, keys, bucket, by, name, df)
     return out
 
 

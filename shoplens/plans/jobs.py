@@ -17,6 +17,8 @@ from shoplens.operators import (
     cohorts,
     customers,
     forecast,
+    master,
+    patterns,
     profile,
     quality,
     ranking,
@@ -25,6 +27,7 @@ from shoplens.operators import (
     revenue,
     reviews,
     traffic,
+    waits,
 )
 from shoplens.operators import orders as orders_ops
 from shoplens.sources.tables import ALL_TABLES, NOT_NULL, PRIMARY_KEY, SHOP_TABLES, ShopTables, table_path
@@ -231,10 +234,28 @@ RFM_SEGMENT_COLUMNS = ("customer_id", "name", "email", "signup_date", "city", "c
                        "frequency", "monetary", "R_score", "F_score", "M_score", "RFM_score", "segment")
 
 
+def segment_table(t: ShopTables, history: DataFrame) -> DataFrame:
+    """Every shop customer with metrics, scores and segment, from their purchase history."""
+    return _segments(t, history).select(*RFM_SEGMENT_COLUMNS).withColumn("monetary", F.col("monetary").cast("double"))
+
+
 def rfm_segments(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _t(spark, source_dir)
-    seg = _segments(t, _history(t))
-    return seg.select(*RFM_SEGMENT_COLUMNS).withColumn("monetary", F.col("monetary").cast("double"))
+    return segment_table(t, _history(t))
+
+
+def reorder_curves(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per segment, how many days pass until the next order."""
+    t = _t(spark, source_dir)
+    history = _history(t)
+    totals = revenue.order_totals(revenue.purchase_lines(t.orders, t.lines))
+    return waits.reorder_curves(totals, _segments(t, history), customers.reference_date(history))
+
+
+def customer_master(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One record per person from shop customers and cleaned legacy contacts."""
+    t = _t(spark, source_dir)
+    return master.customer_master(t.customers, cleaning.clean_contacts(t.legacy))
 
 
 def segment_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -461,6 +482,17 @@ def recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
     return recommend.recommendations(scores, t.products)
 
 
+def product_bundles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sets of three or more products bought together, as candidates for bundle offers."""
+    return patterns.product_bundles(_t(spark, source_dir).lines)
+
+
+def purchase_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What many customers buy after what."""
+    t = _t(spark, source_dir)
+    return patterns.purchase_sequences(revenue.purchase_lines(t.orders, t.lines))
+
+
 # ---------------------------------------------------------------- forecasts and revenue ranges
 
 

@@ -30,8 +30,10 @@ from shoplens.operators import (
     customers,
     forecast,
     orders,
+    prices,
     profile,
     quality,
+    reach,
     recommend,
     regression,
     revenue,
@@ -39,8 +41,10 @@ from shoplens.operators import (
 )
 from shoplens.operators.ranking import materialize
 from shoplens.plans import jobs
+from shoplens.sources.exports import import_contact_csv, write_contact_csv
 from shoplens.sources.sinks import read_back, run_folder, write_report, write_table
-from shoplens.sources.tables import ShopTables
+from shoplens.sources.tables import ShopTables, table_path
+from shoplens.streaming.daily_sales import update_daily_sales
 
 EXAMPLE_PAIRS = 10
 SUMMARY_PAIRS = 5
@@ -52,6 +56,7 @@ CUSTOMER_VALUE_RUN_SQL = customers.RFM_SEGMENTS_SQL
 SPEND_REGRESSION_RUN_SQL = regression.SPEND_REGRESSION_SQL
 RECOMMENDATION_RUN_SQL = recommend.SIMILAR_ITEMS_SQL
 REVENUE_FORECAST_RUN_SQL = forecast.FORECAST_TABLE_SQL
+CONTACT_CSV_EXCHANGE_SQL = "SELECT * FROM legacy_contacts"
 
 
 def _out(spark: SparkSession, output_dir: str | None, name: str) -> str:
@@ -159,10 +164,10 @@ def customer_value_run(spark: SparkSession, source_dir: str, output_dir: str | N
     """Write RFM segments, the segment summary, the lifetime value ranking and a summary; return the segments."""
     out = _out(spark, output_dir, "customer_value_run")
     t = ShopTables(spark, source_dir)
-    write_table(jobs.rfm_segments(spark, source_dir), f"{out}/rfm_segments")
+    history = customers.purchase_history(revenue.purchase_lines(t.orders, t.lines))
+    write_table(jobs.segment_table(t, history), f"{out}/rfm_segments")
     segments = read_back(spark, f"{out}/rfm_segments")
     write_table(customers.segment_summary(segments), f"{out}/segment_summary")
-    history = customers.purchase_history(revenue.purchase_lines(t.orders, t.lines))
     values = customers.cltv(segments, history, t.products)
     write_table(customers.cltv_ranking(values), f"{out}/cltv_ranking")
     ranking = read_back(spark, f"{out}/cltv_ranking").drop("rank")
@@ -193,6 +198,53 @@ def order_line_quarantine(spark: SparkSession, source_dir: str, output_dir: str
     return read_back(spark, f"{out}/quarantined")
 
 
+def contact_csv_exchange(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Export the legacy contacts as CSV files and import them again; malformed records are written apart."""
+    out = _out(spark, output_dir, "contact_csv_exchange")
+    write_contact_csv(ShopTables(spark, source_dir).legacy, f"{out}/csv")
+    contacts, malformed = import_contact_csv(spark, f"{out}/csv", f"{out}/imported")
+    write_table(malformed, f"{out}/malformed")
+    return contacts
+
+
+def daily_sales_feed(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Bring the daily totals up to date with all loads of orders and lines that came since the last call."""
+    out = _out(spark, output_dir, "daily_sales_feed")
+    return update_daily_sales(spark, table_path(source_dir, "shop_orders"), table_path(source_dir, "order_lines"), out)
+
+
+def visitor_reach(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the daily sketches of visitors, the reach of every span of months, and the largest error against exact counts."""
+    out = _out(spark, output_dir, "visitor_reach")
+    t = ShopTables(spark, source_dir)
+    write_table(reach.daily_visitors(t.visits), f"{out}/daily_visitors")
+    write_table(reach.visitor_reach(read_back(spark, f"{out}/daily_visitors")), f"{out}/reach")
+    estimates = read_back(spark, f"{out}/reach")
+    write_report(spark, {"error": reach.largest_error(estimates, reach.exact_reach(t.visits))}, f"{out}/summary")
+    return estimates
+
+
+def price_history(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write every priced order line with its price period; return the periods."""
+    out = _out(spark, output_dir, "price_history")
+    t = ShopTables(spark, source_dir)
+    priced = materialize(prices.priced_lines(t.orders, t.lines))
+    write_table(prices.daily_prices(priced), f"{out}/daily_prices")
+    daily = read_back(spark, f"{out}/daily_prices")
+    write_table(prices.lines_with_periods(priced, daily), f"{out}/lines")
+    return prices.price_periods(daily)
+
+
+def recommendation_backtest(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Test the recommender on every customer's last order; write the hit rates beside those of the most popular products."""
+    out = _out(spark, output_dir, "recommendation_backtest")
+    t = ShopTables(spark, source_dir)
+    write_table(recommend.backtest(revenue.purchase_lines(t.orders, t.lines)), f"{out}/customers")
+    tested = read_back(spark, f"{out}/customers")
+    write_report(spark, {"hit_rates": recommend.hit_rates(tested)}, f"{out}/summary")
+    return tested
+
+
 def spend_regression_run(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write elasticity, the trimmed monthly series and one summary with the fit and revenue range."""
     out = _out(spark, output_dir, "spend_regression_run")

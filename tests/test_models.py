@@ -123,7 +123,7 @@ def test_category_forecasts_cover_every_category(spark, sf_mid):
     assert set(bands["category"]) >= set(got["category"])
 
 
-def test_scores_are_the_same_with_and_without_broadcast(spark, sf_mid):
+def test_scores_are_the_same_in_one_block_and_in_several(spark, sf_mid):
     from shoplens.operators import revenue
     from shoplens.sources.tables import ShopTables
 
@@ -131,7 +131,7 @@ def test_scores_are_the_same_with_and_without_broadcast(spark, sf_mid):
     edges = RC.interactions(revenue.purchase_lines(t.orders, t.lines))
     sim = RC.item_similarity(edges)
     a = RC.recommendation_scores(edges, sim).toPandas().sort_values(["customer_id", "product_id"])
-    b = RC.recommendation_scores(edges, sim, broadcast_rows=0).toPandas().sort_values(["customer_id", "product_id"])
+    b = RC.recommendation_scores(edges, sim, block_rows=sim.count() // 4 + 1).toPandas().sort_values(["customer_id", "product_id"])
     assert len(a) == len(b)
     assert (a["product_id"].to_numpy() == b["product_id"].to_numpy()).all()
     assert np.allclose(a["score"].to_numpy(), b["score"].to_numpy(), rtol=1e-12)
