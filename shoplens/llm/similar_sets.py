@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from shoplens.llm.components import connected_components
 from shoplens.llm.storage import ship_package, written
-from shoplens.llm.words import SPACED, blocks, find_words, mix, sequence_hashes
+from shoplens.llm.words import SPACED, blocks, find_words, mix, sequence_hashes, small_batches
 
 WORDS = 5
 # Shingles whose frequency is known when lists are made, the most frequent of all documents. More only saves time.
@@ -89,8 +89,8 @@ def _node(own: np.ndarray) -> int:
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for each document (its place in the batch, set size and node), and rows for shingles found often."""
-    for batch in batches:
+    """A row for each document (its set size and node), and rows for shingles found often."""
+    for batch in small_batches(batches):
         rows, distinct = [], {}
         for _, own in shingle_sets(batch.column(1)):
             node = _node(own) if len(own) else None
@@ -122,7 +122,7 @@ def _lists(light: int, frequent: np.ndarray, ranks: np.ndarray):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
-        for batch in batches:
+        for batch in small_batches(batches):
             keys, nodes, sizes, smaller = [], [], [], []
             for _, own in shingle_sets(batch.column(0)):
                 n = len(own)
@@ -155,7 +155,7 @@ def _lists(light: int, frequent: np.ndarray, ranks: np.ndarray):
 
 def _pack_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The node and the whole set of each text, as bytes."""
-    for batch in batches:
+    for batch in small_batches(batches):
         rows = [(_node(own), own.tobytes()) for _, own in shingle_sets(batch.column(0)) if len(own)]
         yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int64()),
                                           pa.array([r[1] for r in rows], pa.binary())], ["node", "shingles"])

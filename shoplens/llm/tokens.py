@@ -4,8 +4,9 @@ Both supported kinds of tokenizer treat a run of text between spaces the same
 wherever it stands, so a document's ids are its words' ids one after another.
 Words repeat, and encoding is what costs time. The encoder therefore keeps the
 ids of words it has met, up to a fixed number, and sends only new ones to the
-tokenizers library, many at a time. Texts laid out in a way that would break
-the rule are encoded whole.
+tokenizers library, many at a time. When that number is reached, words that
+never came back make room. Texts laid out in a way that would break the rule
+are encoded whole.
 """
 
 from __future__ import annotations
@@ -15,12 +16,12 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 
-# The memory of words is emptied when it holds this many.
-KEPT_WORDS = 1_000_000
+# Words kept at most: some 170 bytes of memory each.
+KEPT_WORDS = 500_000
 # Words encoded in one go: a long line costs more for each word.
 TOGETHER = 100
 
@@ -49,17 +50,42 @@ class WordEncoder:
         self._spaced = '"use_regex": true' in splits
         self._mark, self._between = ("\r", "\r") if self._spaced else ("~", " ~ ")
         self._mark_id = self._one(self._mark)[0]
+        # Words of ASCII letters, with a full stop or comma or without, need no preparation but lower case: they go to the model itself.
+        self._lead = self._tokenizer.pre_tokenizer.pre_tokenize_str(" ")[0][0] if self._spaced else ""
+        self._model, self._lower = self._tokenizer.model, self._one("A") == self._one("a")
+        self._stops = {"": [], **{c: self._one(f"a{c}")[len(self._one("a")):] for c in ".,"}}
+        reserved = any(t.content.isalpha() for t in self._tokenizer.get_added_tokens_decoder().values())
+        self._plain = not reserved and all(
+            self._letters(w) == self._one((" " if self._spaced else "") + w) for w in ("a", "Plain.", "WORDS,", "unlikelyword"))
         self._breaks = re.compile(r" (?:\s|$)")
-        self._forget()
-
-    def _forget(self) -> None:
         self._known: dict[str, int] = {}
         self._ids = np.zeros(1 << 16, np.uint32)
         self._ends = np.zeros(1 << 16, np.int64)
+        self._again = np.zeros(1 << 16, bool)  # words that came back since they were learnt or since room was last made
+
+    def _make_room(self) -> None:
+        """Forget the words that haven't come back; all of them if that leaves too little room."""
+        stay = np.flatnonzero(self._again[:len(self._known)])
+        if len(stay) > KEPT_WORDS // 2:
+            stay = stay[:0]
+        words = list(self._known)
+        starts, lengths = self._ends[stay], self._ends[stay + 1] - self._ends[stay]
+        ends = np.cumsum(lengths)
+        total = int(lengths.sum())
+        self._ids[:total] = self._ids[np.repeat(starts - (ends - lengths), lengths) + np.arange(total)]
+        self._ends[1:len(stay) + 1] = ends
+        self._known = {words[i]: at for at, i in enumerate(stay.tolist())}
+        self._again[:] = False
 
     def _one(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
+    def _letters(self, word: str) -> list[int]:
+        """The ids of a word of ASCII letters, which may end in a full stop or comma."""
+        stop = word[-1] if word[-1] in ".," else ""
+        letters = word.lower() if self._lower else word
+        return [token.id for token in self._model.tokenize(self._lead + letters.rstrip(".,"))] + self._stops[stop]
+
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the words one after another, and how many each has; none holds the dividing mark."""
         lead = " " if self._spaced else ""
@@ -74,20 +100,40 @@ class WordEncoder:
 
     def _learn(self, words: list[str]) -> None:
         """Keep the ids of new words, those with the dividing mark encoded one by one."""
-        odd = [w for w in words if self._mark in w]
-        plain = [w for w in words if self._mark not in w] if odd else words
-        ids, lengths = self._encode_words(plain) if plain else (np.zeros(0, np.uint32), np.zeros(0, np.int64))
-        for w in odd:
-            own = self._one((" " if self._spaced else "") + w)
-            ids, lengths = np.append(ids, np.array(own, np.uint32)), np.append(lengths, len(own))
+        letters, rest = [], [] if self._plain else words
+        for w in words if self._plain else ():
+            (letters if w.isascii() and (w.isalpha() or w[:-1].isalpha() and w[-1] in ".,") else rest).append(w)
+        odd = [w for w in rest if self._mark in w]
+        joined = [w for w in rest if self._mark not in w] if odd else rest
+        ids, lengths = self._encode_words(joined) if joined else (np.zeros(0, np.uint32), np.zeros(0, np.int64))
+        single = [self._one((" " if self._spaced else "") + w) for w in odd] + [self._letters(w) for w in letters]
+        ids = np.concatenate([ids, np.fromiter(chain.from_iterable(single), np.uint32)])
+        lengths = np.concatenate([lengths, np.array([len(x) for x in single], np.int64)])
         at, end = len(self._known), int(self._ends[len(self._known)])
         if end + len(ids) > len(self._ids):
             self._ids = np.concatenate([self._ids, np.zeros(max(len(self._ids), len(ids)), np.uint32)])
         if at + len(words) >= len(self._ends):
             self._ends = np.concatenate([self._ends, np.zeros(max(len(self._ends), len(words)), np.int64)])
+            self._again = np.concatenate([self._again, np.zeros(len(self._ends) - len(self._again), bool)])
         self._ids[end:end + len(ids)] = ids
         self._ends[at + 1:at + 1 + len(words)] = end + np.cumsum(lengths)
-        self._known.update(zip(chain(plain, odd), range(at, at + len(words))))
+        self._known.update(zip(chain(joined, odd, letters), range(at, at + len(words))))
+
+    def _places(self, words: list[str]) -> np.ndarray:
+        """The number under which each word is kept; new ones are learnt."""
+        places = np.fromiter(map(self._known.get, words, repeat(-1)), np.int64, len(words))
+        new = list(dict.fromkeys(words[i] for i in np.flatnonzero(places < 0).tolist()))
+        self._again[places[places >= 0]] = True
+        if self._known and len(self._known) + len(new) > KEPT_WORDS:
+            self._make_room()
+            if len(self._known) + len(new) > KEPT_WORDS:
+                self._known = {}
+            return self._places(words)
+        if new:
+            self._learn(new)
+            missing = np.flatnonzero(places < 0)
+            places[missing] = np.fromiter((self._known[words[i]] for i in missing.tolist()), np.int64, len(missing))
+        return places
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         """For each text the ids that the tokenizer gives for it as a whole, as unsigned 32-bit integers.
@@ -98,22 +144,19 @@ class WordEncoder:
         for text in texts:
             pieces.append(None if self._spaced and self._breaks.search(text) else text.split(" "))
         first = 1 if self._spaced else 0
-        met = dict.fromkeys(chain.from_iterable(p[first:] for p in pieces if p is not None))
-        if len(self._known) + len(met) > KEPT_WORDS:
-            self._forget()
-        if new := [w for w in met if w not in self._known]:
-            self._learn(new)
+        places = self._places(list(chain.from_iterable(p[first:] for p in pieces if p is not None)))
+        starts, lengths = self._ends[places], self._ends[places + 1] - self._ends[places]
+        ends = np.concatenate([[0], np.cumsum(lengths)])
+        ids = self._ids[np.repeat(starts - ends[:-1], lengths) + np.arange(ends[-1])]
+        at = 0
         for text, words in zip(texts, pieces):
             if words is None:
                 yield np.array(self._one(text), np.uint32)
                 continue
+            own = ids[ends[at]:ends[at + len(words) - first]]
+            at += len(words) - first
             head = self._one(words[0]) if self._spaced else []
-            places = np.fromiter(map(self._known.__getitem__, words[first:]), np.int64, len(words) - first)
-            starts = self._ends[places]
-            lengths = self._ends[places + 1] - starts
-            shift = np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)
-            ids = self._ids[shift + np.arange(len(shift))]
-            yield np.concatenate([np.array(head, np.uint32), ids]) if head else ids
+            yield np.concatenate([np.array(head, np.uint32), own]) if head else own
 
 
 @lru_cache(maxsize=1)

@@ -129,7 +129,8 @@ def test_phrase_with_many_different_surroundings(spark, monkeypatch):
     texts = {i: f"{_prose(30)} {passage if i % 3 else passage[40:90]} {_prose(30)}" for i in range(60)}
     texts |= {i: texts[i - 60][50:] for i in range(60, 70)}
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
-    around = repeated_text.shared_surroundings(docs.selectExpr("doc_id AS id", "xxhash64(text) AS text_hash", "text"))
+    named = docs.selectExpr("doc_id AS id", "xxhash64(text) AS text_hash", "text")
+    around = repeated_text.surroundings(named, repeated_text.shared_anchors(named))
     assert around.groupBy("key").agg(F.countDistinct("lead", "around").alias("n")).agg(F.max("n")).first()[0] <= 5
     found = repeated_text.remove_repeats(docs).collect()
     want = plain.without_repeats(texts)
