@@ -229,14 +229,18 @@ def _all_pairs(lists: DataFrame) -> DataFrame:
     """All pairs (a, b) of sets in different groups that can share as many lists as a link needs.
 
     Such sets also meet in one of the lists that are left when each set gives up
-    its longest ones, all but one of the number needed.
+    its longest ones, all but one of the number needed. In the shortest list that
+    they share, all the others needed are still to come for both. Pairs are made only there
+    or where that could be the case, so sets that meet by a common phrase alone make none.
     """
     sized = lists.withColumn("_size", F.count("*").over(Window.partitionBy("key")))
     longest = Window.partitionBy("node").orderBy(F.desc("_size"), "key")
-    short = sized.withColumn("_rank", F.row_number().over(longest)).filter("_rank >= need").select("key", "node", "n", "group")
-    other = short.select("key", F.col("node").alias("b"), F.col("n").alias("_n"), F.col("group").alias("_g"))
+    short = sized.withColumn("_rank", F.row_number().over(longest)).filter("_rank >= need").select("key", "node", "n", "group", "_rank")
+    other = short.select("key", F.col("node").alias("b"), F.col("n").alias("_n"), F.col("group").alias("_g"), F.col("_rank").alias("_r"))
+    # A list's rank is the number of the set's lists from it on, in the order that all sets share.
+    to_come = F.least(short["_rank"], other["_r"]) >= _lists_needed(short["n"], other["_n"])
     pairs = short.join(other, (short["key"] == other["key"]) & (short["node"] < other["b"]) & (short["group"] != other["_g"])
-                       & _may_link(short["n"], other["_n"]))
+                       & _may_link(short["n"], other["_n"]) & to_come)
     return pairs.select(F.col("node").alias("a"), "b").distinct()
 
 
