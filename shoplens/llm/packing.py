@@ -2,9 +2,10 @@
 
 Texts become token ids ending in a separator. Only documents longer than a
 sequence are cut. Pieces are dealt evenly into groups of bounded size; each
-group is packed on its own, first by best fit, then by a local search over the
+group is packed on its own, first by best fit, then by a local search over all
 sequences left underfull: moving a piece, or exchanging one or two pieces for
 one, whenever that raises the sum of squared fills, until sequences run empty.
+The search ends early only where the pieces' sizes prove that no fewer will do.
 Only piece lengths travel to the packing, not ids.
 """
 
@@ -12,20 +13,21 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from heapq import heappop, heappush
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shoplens.llm.storage import ship_package
 from shoplens.llm.tokens import encoder, read_tokenizer
 
 # Pieces packed together. Larger groups waste less: about half a sequence for each group.
 GROUP_PIECES = 50_000
-# Underfull sequences that the local search works on at a time.
-SEARCH_BINS = 64
 
 
 def best_fit(lengths: np.ndarray, capacity: int) -> list[list[int]]:
@@ -50,52 +52,125 @@ def best_fit(lengths: np.ndarray, capacity: int) -> list[list[int]]:
     return bins
 
 
-def _improve(a: list[int], b: list[int], fill_a: int, fill_b: int, size: np.ndarray, capacity: int) -> int:
-    """Shift the best amount from bin b to the fuller bin a by a move or an exchange; returns that amount."""
-    room = capacity - fill_a
-    give = [((), 0)] + [((j,), int(size[j])) for j in b]
-    give += [((b[i], b[j]), int(size[b[i]] + size[b[j]])) for i in range(min(len(b), 24)) for j in range(i)]
-    take = [((), 0)] + [((i,), int(size[i])) for i in a]
-    best, chosen = 0, None
-    for back, less in take:
-        for out, more in give:
-            if best < more - less <= room:
-                best, chosen = more - less, (out, back)
-    if chosen:
-        for j in chosen[0]:
-            b.remove(j)
-            a.append(j)
-        for i in chosen[1]:
-            a.remove(i)
-            b.append(i)
-    return best
-
-
-def empty_bins(bins: list[list[int]], size: np.ndarray, capacity: int) -> list[list[int]]:
-    """Raise the sum of squared fills among the emptiest bins until no step does; emptied bins go.
-
-    Every step moves tokens into the fuller of two bins, so the search ends.
+def fewest_bins(size: np.ndarray, capacity: int) -> int:
+    """A number of bins that no packing can go below.
+
+    Items over half the capacity need a bin each. Of the smaller ones, those
+    from some size on only fit into bins of items that leave at least that room.
+    """
+    numbers = np.bincount(size, minlength=capacity + 1)
+    count, total = np.cumsum(numbers), np.cumsum(numbers * np.arange(capacity + 1))
+    half = capacity // 2
+    least = np.arange(1, half + 1)
+    beside = count[capacity - least] - count[half]
+    room = beside * capacity - (total[capacity - least] - total[half])
+    over = total[half] - total[least - 1] - room
+    return int(count[-1] - count[half] + max(0, (-(-over // capacity)).max(initial=0)))
+
+
+class SwapSearch:
+    """Local search over the bins that are not full.
+
+    A step moves an item into a bin that is at least as full, or exchanges one
+    for one, two for one or one for two, so that the fuller bin gains. That
+    raises the sum of squared fills, so the search ends. Bins are found by the
+    sizes of the items and of the pairs of items that they hold, the emptiest first.
     """
-    fills = [int(size[b].sum()) for b in bins]
-    order = sorted((i for i in range(len(bins)) if fills[i] < capacity), key=lambda i: -fills[i])[-SEARCH_BINS:]
-    moved = True
-    while moved and len(order) > 1:
-        moved = False
-        for low in reversed(order):
-            for high in order:
-                if high != low and fills[low] and fills[low] <= fills[high] < capacity:
-                    gain = _improve(bins[high], bins[low], fills[high], fills[low], size, capacity)
-                    fills[high] += gain
-                    fills[low] -= gain
-                    moved |= gain > 0
-        order = sorted((i for i in order if 0 < fills[i] < capacity), key=lambda i: -fills[i])
-    return [b for b in bins if b]
+
+    def __init__(self, bins: list[list[int]], size: np.ndarray, capacity: int):
+        self.bins, self.size, self.capacity = bins, size.tolist(), capacity
+        self.fills = [sum(self.size[i] for i in b) for b in bins]
+        self.left = len(bins)
+        self._changes = [0] * len(bins)
+        # By number of items (1 or 2) and their size: heaps of (fill, bin, state of the bin), and the sizes as bits.
+        self._holders: dict[int, dict[int, list[tuple[int, int, int]]]] = {1: {}, 2: {}}
+        self._sizes = {1: 0, 2: 0}
+        for at in range(len(bins)):
+            self._enter(at)
+
+    def _parts(self, at: int) -> dict[int, dict[int, tuple[int, ...]]]:
+        """One item for each size in a bin, and two for each sum of two sizes."""
+        alike: dict[int, list[int]] = {}
+        for i in self.bins[at]:
+            alike.setdefault(self.size[i], []).append(i)
+        some = [i for items in alike.values() for i in items[:2]]
+        return {1: {size: (items[0],) for size, items in alike.items()},
+                2: {self.size[i] + self.size[j]: (i, j) for i, j in combinations(some, 2)}}
+
+    def _enter(self, at: int) -> None:
+        """Make a bin known by what it holds now; full and empty bins take no part."""
+        self._changes[at] += 1
+        if 0 < self.fills[at] < self.capacity:
+            for many, parts in self._parts(at).items():
+                for size in parts:
+                    heappush(self._holders[many].setdefault(size, []), (self.fills[at], at, self._changes[at]))
+                    self._sizes[many] |= 1 << size
+
+    def _emptiest(self, many: int, size: int, but: int) -> int | None:
+        """The emptiest bin, other than `but`, with one or two items of this size in all."""
+        heap, own, found = self._holders[many][size], None, None
+        while heap and found is None:
+            if heap[0][2] != self._changes[heap[0][1]]:
+                heappop(heap)
+            elif heap[0][1] == but:
+                own = heappop(heap)
+            else:
+                found = heap[0][1]
+        if own:
+            heappush(heap, own)
+        if not heap:
+            self._sizes[many] ^= 1 << size
+        return found
+
+    def _step(self, to: int) -> bool:
+        """Take the step that fills bin `to` most; returns whether there is one."""
+        room, gain, chosen = self.capacity - self.fills[to], 0, None
+        own = self._parts(to)
+        for given, back in [(0, ()), *own[1].items(), *own[2].items()]:
+            for many in (1, 2) if len(back) == 1 else (1,):
+                sizes = self._sizes[many] & ((2 << (given + room)) - 1)
+                while (size := sizes.bit_length() - 1) > given + gain:
+                    source = self._emptiest(many, size, to)
+                    if source is not None and self.fills[source] <= self.fills[to]:
+                        gain, chosen = size - given, (source, many, size, back)
+                        break
+                    sizes ^= 1 << size
+            if gain == room:
+                break
+        if not chosen:
+            return False
+        source, many, size, back = chosen
+        taken = self._parts(source)[many][size]
+        self.bins[to] = [i for i in self.bins[to] if i not in back] + list(taken)
+        self.bins[source] = [i for i in self.bins[source] if i not in taken] + list(back)
+        self.fills[to] += gain
+        self.fills[source] -= gain
+        self.left -= not self.fills[source]
+        self._enter(to)
+        self._enter(source)
+        return True
+
+    def run(self, enough: int) -> list[list[int]]:
+        """The bins once no step is left, or no more than `enough` of them."""
+        moved = True
+        while moved and self.left > enough:
+            moved = False
+            for at in sorted(range(len(self.bins)), key=lambda i: -self.fills[i]):
+                while 0 < self.fills[at] < self.capacity and self.left > enough and self._step(at):
+                    moved = True
+        return [b for b in self.bins if b]
+
+
+def fill_bins(size: np.ndarray, capacity: int) -> list[list[int]]:
+    """Bins of item numbers: by best fit, then searched for steps that empty bins while fewer could do."""
+    bins, enough = best_fit(size, capacity), fewest_bins(size, capacity)
+    return SwapSearch(bins, size, capacity).run(enough) if len(bins) > enough else bins
 
 
 def pack(pieces: pd.DataFrame, capacity: int) -> pd.DataFrame:
     """Give each piece of one group a sequence and an offset there; sequences are gapless from offset 0."""
     size = pieces["length"].to_numpy()
-    bins = empty_bins(best_fit(size, capacity), size, capacity)
+    bins = fill_bins(size, capacity)
     order = np.concatenate([np.array(b) for b in bins])
     counts = np.array([len(b) for b in bins])
     ends = np.cumsum(size[order])
@@ -144,7 +219,9 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, s
     apart by their rows. An empty table gives an empty result.
     """
     ship_package(docs.sparkSession)
-    groups = -(-docs.count() // GROUP_PIECES) or 1
+    # A token stands for a byte at least, so a text has no more pieces than this.
+    most = docs.agg(F.sum(1 + F.floor(F.coalesce(F.octet_length("text"), F.lit(0)) / capacity))).first()[0] or 0
+    groups = -(-most // GROUP_PIECES) or 1
     kind = dict(docs.dtypes)["doc_id"]
     arrow = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string()}[kind]
     cut = token_pieces(read_tokenizer(tokenizer_file), separator, capacity, groups, arrow)

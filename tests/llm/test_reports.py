@@ -177,10 +177,31 @@ def test_packed_pieces_cover_every_document(spark, source):
 
 def test_local_search_empties_a_sequence_that_best_fit_needs():
     size = np.array([6, 5, 5, 4, 4, 3, 3])
-    bins = packing.empty_bins([[0, 5], [1, 3], [2, 4], [6]], size, 10)
+    bins = packing.SwapSearch([[0, 5], [1, 3], [2, 4], [6]], size, 10).run(1)
     assert len(bins) == 3 and sorted(i for b in bins for i in b) == list(range(7))
 
 
+def test_search_over_many_sequences_reaches_the_least_number():
+    size = np.random.default_rng(3).permutation(np.repeat([1030, 524, 518, 500], [6000, 6000, 6000, 12_000]))
+    bins = packing.fill_bins(size, 2048)
+    assert len(packing.best_fit(size, 2048)) == 11_000 and len(bins) == packing.fewest_bins(size, 2048) == 9000
+    assert sorted(i for b in bins for i in b) == list(range(len(size))) and all(size[b].sum() <= 2048 for b in bins)
+
+
+def test_packing_of_few_items_against_all_packings():
+    def fewest(left: list[int], rooms: tuple[int, ...]) -> int:
+        if not left:
+            return len(rooms)
+        tried = [fewest(left[1:], (*rooms[:i], room - left[0], *rooms[i + 1:])) for i, room in enumerate(rooms) if room >= left[0]]
+        return min([*tried, fewest(left[1:], (*rooms, 12 - left[0]))])
+
+    for _ in range(60):
+        size = np.array([_rng.randint(1, 12) for _ in range(_rng.randint(1, 7))])
+        best, bins = fewest(size.tolist(), ()), packing.fill_bins(size, 12)
+        assert packing.fewest_bins(size, 12) <= best == len(bins), size
+        assert sorted(i for b in bins for i in b) == list(range(len(size))) and all(size[b].sum() <= 12 for b in bins)
+
+
 def test_shards_are_equal_and_gapless(spark, source):
     rows = jobs.training_shards(spark, source).collect()
     places = {}
