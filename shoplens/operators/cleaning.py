@@ -180,6 +180,15 @@ def _probe_keys(t: int) -> F.Column:
     """)
 
 
+def _score(candidates: DataFrame, threshold: int) -> DataFrame:
+    """Those pairs (a, b) that reach the threshold, with their score; a bound on their edit distance goes first."""
+    la, lb = F.length("a"), F.length("b")
+    tau = F.floor(F.lit(100 - threshold) * (la + lb) / 100).cast("int")
+    scored = candidates.filter(F.levenshtein("a", "b") <= tau).withColumn("lcs", lcs_length("a", "b"))
+    return scored.filter(F.col("lcs") * 200 >= F.lit(threshold) * (la + lb)).withColumn(
+        "score", F.col("lcs") * 200.0 / (la + lb))
+
+
 def similar_name_pairs(names: DataFrame, threshold: int = NEAR_DUPLICATE_THRESHOLD) -> DataFrame:
     """Pairs of distinct names (a <= b as text) with 200*LCS/(len a + len b) >= threshold.
 
@@ -197,12 +206,24 @@ def similar_name_pairs(names: DataFrame, threshold: int = NEAR_DUPLICATE_THRESHO
         .select(F.least("s_a", "s_b").alias("a"), F.greatest("s_a", "s_b").alias("b"))
         .distinct()
     )
-    la, lb = F.length("a"), F.length("b")
-    tau = F.floor(F.lit(100 - threshold) * (la + lb) / 100).cast("int")
-    near = cand.filter(F.levenshtein("a", "b") <= tau)
-    scored = near.withColumn("lcs", lcs_length("a", "b"))
-    keep = F.col("lcs") * 200 >= F.lit(threshold) * (la + lb)
-    return scored.filter(keep).select("a", "b", (F.col("lcs") * 200.0 / (la + lb)).alias("score"))
+    return _score(cand, threshold).select("a", "b", "score")
+
+
+def similar_names_between(left: DataFrame, right: DataFrame, threshold: int = NEAR_DUPLICATE_THRESHOLD) -> DataFrame:
+    """Names `a` of `left` and `b` of `right` that share a place and score >= threshold, with both and the score.
+
+    Both tables hold different (place, s); rows with a NULL or an empty name
+    match nothing. Either name may be the shorter one that the segments are taken from.
+    """
+    def keyed(names: DataFrame, keys: F.Column, side: str) -> DataFrame:
+        sized = names.filter("s <> ''").withColumn("ls", F.length("s"))
+        return sized.select("place", F.col("s").alias(side), F.explode(keys).alias("k")).select("place", side, "k.*")
+
+    on = ["place", "la", "lb", "i", "seg"]
+    index, probe = _index_keys(threshold), _probe_keys(threshold)
+    cand = keyed(left, index, "a").join(keyed(right, probe, "b"), on).select("place", "a", "b").union(
+        keyed(left, probe, "a").join(keyed(right, index, "b"), on).select("place", "a", "b")).distinct()
+    return _score(cand, threshold).select("place", "a", "b", "score")
 
 
 def near_duplicate_names(cleaned: DataFrame, threshold: int = NEAR_DUPLICATE_THRESHOLD) -> DataFrame:
@@ -334,7 +355,7 @@ FROM cleaned c LEFT JOIN known k ON c.email = k.email
 """
 
 
-def _sql_lcs(a: str, b: str) -> str:
+def sql_lcs(a: str, b: str) -> str:
     """LCS length in DuckDB: fold the characters of a, building each row of the table from the last."""
     return (f"list_reduce(string_split({a}, ''), lambda prev, ch: list_reduce(range(1, length({b}) + 1), "
             f"lambda acc, j: list_append(acc, CASE WHEN substring({b}, j, 1) = ch THEN prev[j] + 1 "
@@ -347,7 +368,7 @@ _NEAR_DUPLICATE_CTES = f"""
 cand AS (SELECT row_id, name, lower(name) AS s FROM cleaned WHERE email IS NULL AND name IS NOT NULL),
 scored AS (
   SELECT x.row_id AS row_id_a, y.row_id AS row_id_b, x.name AS name_a, y.name AS name_b,
-         length(x.s) + length(y.s) AS total, {_sql_lcs('x.s', 'y.s')} AS lcs
+         length(x.s) + length(y.s) AS total, {sql_lcs('x.s', 'y.s')} AS lcs
   FROM cand x JOIN cand y ON x.row_id < y.row_id
 ),
 near AS (SELECT row_id_a, row_id_b, name_a, name_b, lcs * 200.0::DOUBLE / total AS score

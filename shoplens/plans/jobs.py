@@ -26,6 +26,7 @@ from shoplens.operators import (
     regression,
     revenue,
     reviews,
+    scorecard,
     traffic,
     waits,
 )
@@ -252,6 +253,12 @@ def reorder_curves(spark: SparkSession, source_dir: str) -> DataFrame:
     return waits.reorder_curves(totals, _segments(t, history), customers.reference_date(history))
 
 
+def product_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales, returns, revenue, profit and ratings of every product."""
+    t = _t(spark, source_dir)
+    return scorecard.product_scorecard(t.products, t.orders, t.lines, t.reviews)
+
+
 def customer_master(spark: SparkSession, source_dir: str) -> DataFrame:
     """One record per person from shop customers and cleaned legacy contacts."""
     t = _t(spark, source_dir)

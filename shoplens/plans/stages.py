@@ -29,6 +29,7 @@ from shoplens.operators import (
     cohorts,
     customers,
     forecast,
+    linking,
     orders,
     prices,
     profile,
@@ -36,6 +37,7 @@ from shoplens.operators import (
     reach,
     recommend,
     regression,
+    repurchase,
     revenue,
     traffic,
 )
@@ -245,6 +247,29 @@ def recommendation_backtest(spark: SparkSession, source_dir: str, output_dir: st
     return tested
 
 
+def legacy_contact_linking(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Link contacts that no email matches to customers by name and city; write the links and the contacts left over."""
+    out = _out(spark, output_dir, "legacy_contact_linking")
+    t = ShopTables(spark, source_dir)
+    contacts = materialize(linking.unmatched_contacts(cleaning.clean_contacts(t.legacy), t.customers))
+    write_table(linking.link_contacts(contacts, t.customers), f"{out}/links")
+    links = read_back(spark, f"{out}/links")
+    write_table(contacts.join(links, "row_id", "left_anti"), f"{out}/unlinked")
+    return links
+
+
+def repurchase_forecast(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write every buyer's chance to buy in the coming 90 days and the error measured on the last 90; return that test."""
+    out = _out(spark, output_dir, "repurchase_forecast")
+    t = ShopTables(spark, source_dir)
+    coming, tested = repurchase.forecast_and_test(revenue.order_totals(revenue.purchase_lines(t.orders, t.lines)))
+    write_table(coming, f"{out}/forecast")
+    write_table(tested, f"{out}/test")
+    tested = read_back(spark, f"{out}/test")
+    write_report(spark, {"error": repurchase.forecast_error(tested)}, f"{out}/summary")
+    return tested
+
+
 def spend_regression_run(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write elasticity, the trimmed monthly series and one summary with the fit and revenue range."""
     out = _out(spark, output_dir, "spend_regression_run")
