@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from shoplens.llm.columns import with_any_columns
 from shoplens.llm.storage import ship_package
 from shoplens.llm.words import ALPHANUMERIC, Words, blocks, find_words, sequence_hashes
 
@@ -138,6 +139,9 @@ def _stretches(words: Words, automaton: ItemAutomaton) -> Iterator[tuple[int, in
             yield int(row[a]), int(at[a]), int(at[b - 1]) + automaton.seed
 
 
+_ADDED = {"n_words": "bigint", "n_hit": "bigint", "item_ids": "array<string>", "clean_text": "string"}
+
+
 def decontaminate(docs: DataFrame, benchmark: DataFrame, window: int = 10, max_share: float = 0.5) -> DataFrame:
     """Find and remove benchmark text in the column `text` of every document.
 
@@ -149,8 +153,10 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, window: int = 10, max_s
     """
     ship_package(docs.sparkSession)
     automaton = build_automaton(benchmark, window)
-    added = {"n_words": "bigint", "n_hit": "bigint", "item_ids": "array<string>", "clean_text": "string"}
-    docs = docs.drop(*added)
+    return with_any_columns(docs.drop(*_ADDED), ["text"], lambda own: _decontaminate(own, automaton, max_share))
+
+
+def _decontaminate(docs: DataFrame, automaton: ItemAutomaton, max_share: float) -> DataFrame:
     place = docs.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,7 +190,7 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, window: int = 10, max_s
                 cleaned = pa.array([clean.get(i, t) for i, t in enumerate(texts.to_pylist())], texts.type)
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(n_words), pa.array(n_hit), pa.array(items, pa.list_(pa.string())), cleaned],
-                [*batch.schema.names, *added])
+                [*batch.schema.names, *_ADDED])
 
-    schema = ", ".join(f"`{c}` {kind}" for c, kind in [*docs.dtypes, *added.items()])
+    schema = ", ".join(f"`{c}` {kind}" for c, kind in [*docs.dtypes, *_ADDED.items()])
     return docs.mapInArrow(run, schema)

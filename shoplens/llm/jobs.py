@@ -49,7 +49,7 @@ def training_shards(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Counts, distances to the language's usual make-up, and the verdict for every document."""
-    return quality.judge_quality(_table(spark, source_dir, "documents").select("doc_id", "text"))
+    return quality.judge_quality(_table(spark, source_dir, "documents").select("doc_id", "text", "lang"), language="lang").drop("lang")
 
 
 def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -8,6 +8,8 @@ neighbourhoods of hits go to the `regex` library's search with bounded errors.
 
 from __future__ import annotations
 
+import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from itertools import groupby
 from typing import NamedTuple
@@ -15,6 +17,7 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from shoplens.llm.columns import with_any_columns
 from shoplens.llm.storage import ship_package
 
 # Short notices and the labels they stand for.
@@ -37,6 +40,7 @@ EXACT_WORDS = frozenset({"mit", "nc"})
 # Bytes that separate words become spaces, A-Z become lower case; bytes beyond ASCII belong to words.
 _PLAIN = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32
                for b in range(256))
+_ADDED = ("n_words", "phrases", "notices")
 
 
 class Found(NamedTuple):
@@ -90,11 +94,18 @@ class NoticeFinder:
         """The number of words, the places of exact phrases, and the notices found with errors allowed."""
         words = text.encode().translate(_PLAIN).split()
         plain = f" {b' '.join(words).decode()} "
+        spaces: list[int] = []
+
+        def spaces_before(at: int) -> int:
+            if not spaces:
+                spaces.extend(m.start() for m in re.finditer(" ", plain))
+            return bisect_left(spaces, at)
+
         exact = []
         for phrase, label in self._phrases:
             at = plain.find(phrase)
             while at >= 0:
-                first = plain.count(" ", 0, at)
+                first = spaces_before(at)
                 exact.append(Found(label, first, first + phrase.count(" ") - 1, 1.0))
                 at = plain.find(phrase, at + 1)
         near, done = [], {}
@@ -110,7 +121,7 @@ class NoticeFinder:
                 if match and sum(match.fuzzy_counts) <= errors:
                     done[n] = match.end()
                     a, b = match.span()
-                    near.append(Found(label, plain.count(" ", 0, a + 1) - 1, plain.count(" ", 0, b - 1),
+                    near.append(Found(label, spaces_before(a + 1) - 1, spaces_before(b - 1),
                                       1 - sum(match.fuzzy_counts) / length))
         return len(words), exact, near
 
@@ -126,8 +137,10 @@ def find_licenses(docs: DataFrame, phrases: dict[str, str], notices: dict[str, s
     """
     ship_package(docs.sparkSession)
     notices = NOTICES if notices is None else notices
-    added = ("n_words", "phrases", "notices")
-    docs = docs.drop(*added)
+    return with_any_columns(docs.drop(*_ADDED), ["text"], lambda own: _find_licenses(own, phrases, notices))
+
+
+def _find_licenses(docs: DataFrame, phrases: dict[str, str], notices: dict[str, str]) -> DataFrame:
     others = [c for c in docs.columns if c != "text"]
     place = pa.struct([("label", pa.string()), ("first_word", pa.int64()), ("end_word", pa.int64()),
                        ("score", pa.float64())])
@@ -138,7 +151,7 @@ def find_licenses(docs: DataFrame, phrases: dict[str, str], notices: dict[str, s
             rows = [finder.find(text or "") for text in batch.column(len(others)).to_pylist()]
             lists = [pa.array([[f._asdict() for f in row[k]] for row in rows], pa.list_(place)) for k in (1, 2)]
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1], pa.array([row[0] for row in rows], pa.int64()), *lists], [*others, *added])
+                [*batch.columns[:-1], pa.array([row[0] for row in rows], pa.int64()), *lists], [*others, *_ADDED])
 
     found = "array<struct<label string, first_word bigint, end_word bigint, score double>>"
     schema = "".join(f"`{c}` {kind}, " for c, kind in docs.select(*others).dtypes)

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.llm.columns import with_any_columns
 from shoplens.llm.storage import written
 
 # Frequent function words of each language.
@@ -140,7 +141,7 @@ def jensen_shannon(left: str, right: str) -> Column:
     return F.sqrt(F.greatest(F.aggregate(terms, F.lit(0.0), lambda a, b: a + b) / 2, F.lit(0.0)))
 
 
-def judge_quality(df: DataFrame, text: str = "text") -> DataFrame:
+def judge_quality(df: DataFrame, text: str = "text", language: str | None = None) -> DataFrame:
     """Counts, distances and the verdict `kept` for every row, with its other columns but not the text.
 
     `base_failed` holds below 10 words or where over 20 percent of the words
@@ -148,12 +149,20 @@ def judge_quality(df: DataFrame, text: str = "text") -> DataFrame:
     enough length whose class or common-word shares lie too far from their
     language's. NULL and empty texts have no words and so fail. The result has
     a row for each input row; input columns with names of added ones are replaced.
+    `language` may name a column of language codes: texts said to be in a language
+    without a list of common words are neither judged by them nor part of the references.
     """
     added = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
              "class_distance", "common_distance", "kept"]
-    counts = written(text_counts(df.drop(*[c for c in added if c != text]), text), "text-counts")
+    read = [text, *([language] if language else [])]
+    return with_any_columns(df.drop(*[c for c in added if c not in read]), read, lambda own: _judged(own, text, language, added))
+
+
+def _judged(df: DataFrame, text: str, language: str | None, added: list[str]) -> DataFrame:
+    counts = written(text_counts(df, text), "text-counts")
+    has_list = F.coalesce(F.lower(language).isin(*COMMON_WORDS), F.lit(True)) if language else F.lit(True)
     # One row for each language of COMMON_WORDS at most.
-    judged = counts.join(F.broadcast(_references(counts)), "_language", "left")
+    judged = counts.join(F.broadcast(_references(counts.filter(has_list))), "_language", "left")
     judged = judged.withColumns({
         "base_failed": (F.col("n_words") < MIN_WORDS)
         | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")),
@@ -163,14 +172,23 @@ def judge_quality(df: DataFrame, text: str = "text") -> DataFrame:
     rest = F.element_at("_common_counts", -1)
     limit = F.when(rest > F.col("_usual_rest") * F.col("n_words"), MAX_PART_OF_WORDLESS * F.col("_wordless_distance"))
     odd = (((F.col("word_chars") >= MIN_CHARS_FOR_CLASSES) & (F.col("class_distance") > MAX_CLASS_DISTANCE))
-           | ((F.col("n_words") >= MIN_WORDS_FOR_COMMON) & (F.col("common_distance") > F.coalesce(limit, F.lit(MAX_COMMON_DISTANCE)))))
+           | (has_list & (F.col("n_words") >= MIN_WORDS_FOR_COMMON)
+              & (F.col("common_distance") > F.coalesce(limit, F.lit(MAX_COMMON_DISTANCE)))))
     judged = judged.withColumn("kept", ~F.col("base_failed") & ~F.coalesce(odd, F.lit(False)))
     return judged.select(*[c for c in counts.columns if c not in added and not c.startswith("_")], *added)
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
-    """The rows of `docs` (doc_id, text and any others) that pass the quality rules, unchanged."""
-    named = docs.select("doc_id", F.xxhash64("text").alias("_hash"), "text")
-    judged = judge_quality(named.withColumnRenamed("_hash", "text_hash"))
+    """The rows of `docs` (doc_id, text and any others) that pass the quality rules, unchanged.
+
+    A column `lang`, if there is one, says which language a text is in.
+    """
+    return with_any_columns(docs, ["doc_id", "text", "lang"], _keep_good)
+
+
+def _keep_good(docs: DataFrame) -> DataFrame:
+    lang = "lang" if "lang" in docs.columns else None
+    named = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text", *([lang] if lang else []))
+    judged = judge_quality(named, language=lang)
     bad = judged.filter(~F.col("kept")).select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_bad")).distinct()
     return docs.join(bad, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_bad")), "left_anti")

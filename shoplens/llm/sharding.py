@@ -15,6 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.llm.columns import with_any_columns
 from shoplens.llm.storage import written
 
 # Source partitions are folded into this many lanes at most, which bounds the matrix.
@@ -68,8 +69,12 @@ def shuffle_into_shards(df: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     which fixes their partitions and their order. Existing columns called
     `shard` or `slot` are replaced.
     """
+    return with_any_columns(df.drop("shard", "slot"), [], lambda own: _dealt(own, shards, seed))
+
+
+def _dealt(df: DataFrame, shards: int, seed: int) -> DataFrame:
     spark = df.sparkSession
-    rows = written(df.drop("shard", "slot").withColumn("_row", F.monotonically_increasing_id()), "shards")
+    rows = written(df.withColumn("_row", F.monotonically_increasing_id()), "shards")
     rows = rows.withColumn("_lane", F.pmod(F.shiftright("_row", 33), F.lit(LANES)).cast("int"))
     sizes = {r["_lane"]: r["count"] for r in rows.groupBy("_lane").count().collect()}
     matrix = communication_matrix(sizes, shards, seed)

@@ -22,11 +22,14 @@ def new_folder(spark: SparkSession, label: str) -> str:
     """A fresh folder path in shared storage, removed at the end of the application.
 
     The base is `spark.checkpoint.dir`, else the context's checkpoint folder;
-    where neither is set (a local session), a temporary folder is made and set.
+    where neither is set, a local session makes and sets a temporary folder,
+    and on a cluster, whose executors couldn't reach it, this is an error.
     """
     context = spark.sparkContext
     base = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not base:
+        if not context.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         base = tempfile.mkdtemp(prefix="shoplens-")
         context.setCheckpointDir(base)
     folder = f"{base.rstrip('/')}/{label}-{uuid.uuid4().hex}"

@@ -18,6 +18,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.llm.columns import with_any_columns
 from shoplens.llm.storage import written
 
 # The classifier is fitted on at most this many labelled URLs, taken in hash order.
@@ -100,6 +101,12 @@ def judge_urls(df: DataFrame, rules: Sequence[Rule], labelled: DataFrame | None
     labelled URL at all every undecided URL is allowed, with a NULL score.
     Columns of `df` under the added names are replaced.
     """
+    added = ["host", "path", "rule", "verdict", "block_score"]
+    kept = df.drop(*[c for c in added if c != url])
+    return with_any_columns(kept, [url], lambda own: _judged(own, rules, labelled, url, added))
+
+
+def _judged(df: DataFrame, rules: Sequence[Rule], labelled: DataFrame | None, url: str, added: list[str]) -> DataFrame:
     judged = with_rule(with_url_parts(df, url), rules)
     if labelled is None:
         labels = with_rule(with_url_parts(df.select(url), url), rules).filter(F.col("rule").isNotNull())
@@ -114,5 +121,4 @@ def judge_urls(df: DataFrame, rules: Sequence[Rule], labelled: DataFrame | None
         scored = scored.withColumn("block_score", vector_to_array("probability")[1])
     learned = F.when(F.col("block_score") > 0.5, "block").otherwise("allow")
     scored = scored.withColumn("verdict", F.coalesce("rule_verdict", learned))
-    added = ["host", "path", "rule", "verdict", "block_score"]
     return scored.select(*[c for c in df.columns if c not in added], *added)

@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import re
 import uuid
 from collections.abc import Iterator
 
@@ -81,6 +82,11 @@ def revisits(pages: DataFrame, min_payload: int = 0) -> DataFrame:
         "digest", "page_id", "refers_to")
 
 
+def _files(folder: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path or URI and the path there; S3 addresses may have the schemes that Hadoop uses."""
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", folder))
+
+
 def write_archives(pages: DataFrame, folder: str, min_payload: int = 0) -> None:
     """Write a record for each row of `pages` (page_id, url, html) below `folder`, and the index of them.
 
@@ -89,7 +95,7 @@ def write_archives(pages: DataFrame, folder: str, min_payload: int = 0) -> None:
     revisit it. `folder` is a path or URI that the executors share.
     """
     ship_package(pages.sparkSession)
-    files, base = fs.FileSystem.from_uri(folder)
+    files, base = _files(folder)
     files.create_dir(f"{base}/archives")
     html = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("payload"))
     html = html.withColumn("digest", F.sha1("payload"))
@@ -98,7 +104,7 @@ def write_archives(pages: DataFrame, folder: str, min_payload: int = 0) -> None:
     marked = marked.select(F.col("page_id").cast("bigint"), "url", "payload", F.col("refers_to").cast("bigint"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = _files(folder)
         out, name, at = None, "", 0
         for batch in batches:
             rows = []
@@ -134,7 +140,7 @@ def read_archives(records: DataFrame, folder: str, payload: bool = True) -> Data
     schema = pa.schema([(c, types[kind]) for c, kind in (_INDEX | added).items()])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = _files(folder)
         opened: tuple[str, pa.NativeFile] | None = None
         for batch in batches:
             rows, read = batch.to_pylist(), 0

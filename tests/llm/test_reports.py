@@ -253,6 +253,42 @@ def test_archives_keep_one_payload_of_equal_ones(spark, source):
                    6: (4, same, "response", None)}
 
 
+def test_languages_without_common_words_are_not_judged_by_them(spark):
+    """Made-up texts: the same words without common ones, once said to be French and once Polish."""
+    names = [f"{a}{b}{c}" for a in "bdfgk" for b in "aeiou" for c in ("lm", "rn", "st", "nt", "mp", "rk")]
+    french = [(i, " ".join(_rng.choice(quality.COMMON_WORDS["fr"] if k % 2 else names) for k in range(150)), "fr") for i in range(40)]
+    wordless = " ".join(_rng.sample(names, 140))
+    docs = spark.createDataFrame([*french, (40, wordless, "fr"), (41, wordless, "pl"), (42, wordless.split(" ", 1)[1], None)],
+                                 "doc_id long, text string, lang string")
+    assert {r.doc_id for r in quality.keep_good(docs).collect()} == {*range(40), 41}
+
+
+def test_many_license_phrases_in_one_text():
+    found = licenses.NoticeFinder(jobs.LICENSE_PHRASES, licenses.NOTICES).find("é under the MIT license. " * 40_000)
+    assert [f.first_word for f in found[1]] == [f.first_word for f in found[2]] == list(range(1, 200_000, 5))
+
+
+CLASHING = ["id", "_id", "text_hash", "_hash", "_bad", "key", "node", "n", "group", "places", "_spans", "_text", "_words", "_language",
+            "prediction", "probability", "rule_verdict", "_grams", "_row", "_lane", "count", "start", "end", "column 3", "a.b"]
+
+
+def test_columns_of_any_name_stay_as_they_are(spark):
+    texts = [(1, _BASE, "http://a.org"), (2, _BASE, "http://b.net/x"), (3, None, None)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, url string").select(
+        "*", *[F.concat(F.lit(c), F.col("doc_id").cast("string")).alias(c) for c in CLASHING])
+    tokenizer = jobs.tokenizer_path("byte_bpe_50k.json")
+    items = spark.createDataFrame([(1, _PASSAGE)], "item_id long, text string")
+    for name, out in {
+        "repeats": repeated_text.remove_repeats(docs), "good": quality.keep_good(docs), "quality": quality.judge_quality(docs),
+        "urls": urls.judge_urls(docs, [urls.Rule("allow", "org/")]), "shards": sharding.shuffle_into_shards(docs, 2),
+        "licenses": licenses.find_licenses(docs, {}), "benchmark": decontamination.decontaminate(docs, items),
+    }.items():
+        rows = out.collect()
+        assert len(rows) == (2 if name == "good" else 3), name
+        assert all(r[c] == f"{c}{r.doc_id}" for r in rows for c in CLASHING), name
+    assert similar_sets.similar_groups(docs).count() == packing.pack_documents(docs, tokenizer).count() == 3
+
+
 def test_empty_tables(spark, source):
     docs = spark.read.parquet(f"{source}/documents.parquet").limit(0)
     assert similar_sets.similar_groups(docs).count() == 0
