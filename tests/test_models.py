@@ -137,6 +137,23 @@ def test_scores_are_the_same_in_one_block_and_in_several(spark, sf_mid):
     assert np.allclose(a["score"].to_numpy(), b["score"].to_numpy(), rtol=1e-12)
 
 
+def test_the_highest_scores_are_complete_when_products_lie_in_several_blocks(spark, sf_mid):
+    edges = jobs.interactions(spark, sf_mid)
+    sim = RC.item_similarity(edges)
+    every = RC.top_n(RC.recommendation_scores(edges, sim), "customer_id", "product_id", "score")
+    few = RC.recommendation_scores(edges, sim, block_rows=1000, best=RC.TOP_N).cache()
+    keys = ["customer_id", "product_id", "rank"]
+    top = RC.top_n(few, "customer_id", "product_id", "score")
+    assert sorted(top.select(keys).collect()) == sorted(every.select(keys).collect())
+
+
+def test_similarities_are_not_broadcast_to_the_histories(spark):
+    edges = spark.createDataFrame([(c, (c * k) % 40) for c in range(1, 60) for k in (1, 2, 3)], "customer_id long, product_id long").distinct()
+    plan = RC.recommendation_scores(edges, RC.item_similarity(edges), block_rows=80)._jdf.queryExecution().optimizedPlan().toString()
+    # Two small tables of product places, whatever the number of blocks.
+    assert plan.count("strategy=broadcast") == 2
+
+
 def test_scores_for_a_customer_subset_equal_the_full_scores(spark):
     edges = spark.createDataFrame([(1, "A"), (1, "B"), (2, "A"), (2, "B"), (2, "C"), (3, "A")],
                                   "customer_id long, product_id string")
