@@ -299,7 +299,7 @@ def recommendation_run(spark: SparkSession, source_dir: str, output_dir: str | N
     write_table(recommend.item_similarity(edges), f"{out}/item_similarity")
     similarity = read_back(spark, f"{out}/item_similarity")
     write_table(recommend.similar_items(similarity, t.products), f"{out}/similar_items")
-    scores = recommend.recommendation_scores(edges, similarity)
+    scores = recommend.recommendation_scores(edges, similarity, best=recommend.TOP_N)
     write_table(recommend.recommendations(scores, t.products), f"{out}/recommendations")
     write_report(spark, {"interaction_stats": recommend.interaction_stats(edges)}, f"{out}/summary")
     return read_back(spark, f"{out}/similar_items")
