@@ -305,7 +305,7 @@ def reactivation_list(spark: SparkSession, source_dir: str) -> DataFrame:
     chosen = ranking.materialize(
         customers.reactivation_candidates(segments, customers.cltv(segments, history, t.products)))
     edges = _edges(t)
-    scores = recommend.recommendation_scores(edges, _similarity(edges), customers=chosen)
+    scores = recommend.recommendation_scores(edges, _similarity(edges), customers=chosen, best=1)
     offers = recommend.recommendations(scores, t.products, n=1).select(
         "customer_id", F.col("product_id").alias("offer_product_id"), F.col("product_name").alias("offer_product_name"))
     return chosen.join(offers, "customer_id", "left")
@@ -468,7 +468,7 @@ def item_similarity(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _similarity(edges: DataFrame) -> DataFrame:
-    """Item similarity, checkpointed: it is counted for the broadcast check, then joined."""
+    """Item similarity, checkpointed: later steps start from its rows."""
     return ranking.materialize(recommend.item_similarity(edges))
 
 
@@ -485,7 +485,7 @@ def similar_items(spark: SparkSession, source_dir: str) -> DataFrame:
 def recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _t(spark, source_dir)
     edges = _edges(t)
-    scores = recommend.recommendation_scores(edges, _similarity(edges))
+    scores = recommend.recommendation_scores(edges, _similarity(edges), best=recommend.TOP_N)
     return recommend.recommendations(scores, t.products)
 
 
