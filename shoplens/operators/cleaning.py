@@ -12,15 +12,19 @@ aggregate, so an email repeated across a third of the file is still reduced
 map-side rather than gathered into one task.
 
 Near-duplicate names (rows without email) are found by a similarity join:
-a lossless segment filter (Li et al., Pass-Join, PVLDB 2011) turns "similar
-enough" into equi-join keys, and only the candidate pairs it produces are
-scored exactly.
+what two names have in common turns "similar enough" into equi-join keys, without
+loss, and only the candidate pairs that these produce are scored exactly. Keys are
+names without one or two characters or, for long names, segments (Li et al.,
+Pass-Join, PVLDB 2011).
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from functools import reduce
+from itertools import combinations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -138,46 +142,54 @@ def customer_match(cleaned: DataFrame, customers: DataFrame) -> DataFrame:
 # Cut the shorter name into tau+1 segments; at least one survives the edits
 # unchanged and appears in the longer name within tau positions of where it
 # started. Keys pair each segment with every such substring of a possible partner.
+#
+# Many names share a segment, so names of up to MOST_LETTERS characters are met
+# otherwise where they can be: a score >= t needs ceil(t*(la+lb)/200) common
+# characters in order. If that leaves at most two of the longer name, the keys are
+# what remains of either name without any so many characters.
 
+MOST_LETTERS = 28
+NAMES_AT_A_TIME = 1000
 
-def _tau(la: str, lb: str, t: int) -> str:
-    return f"CAST((({100 - t}) * ({la} + {lb})) DIV 100 AS INT)"
-
-
-def _seg_start(la: str, k: str, i: str) -> str:
-    short, nlong = f"FLOOR({la} / {k})", f"({la} % {k})"
-    return f"CAST({i} * {short} + GREATEST(0, {i} - ({k} - {nlong})) AS INT)"
-
-
-def _seg_len(la: str, k: str, i: str) -> str:
-    short, nlong = f"FLOOR({la} / {k})", f"({la} % {k})"
-    return f"CAST({short} + CASE WHEN {i} >= {k} - {nlong} THEN 1 ELSE 0 END AS INT)"
-
-
-def _index_keys(t: int) -> F.Column:
-    """Segments of the name `s` (length `ls`) for every partner length it could match."""
-    tau = _tau("ls", "lb", t)
-    k = f"({tau} + 1)"
-    return F.expr(f"""
-      flatten(transform(sequence(ls, CAST((ls * {200 - t}) DIV {t} AS INT)), lb ->
-        transform(sequence(0, {tau}), i ->
-          named_struct('la', ls, 'lb', lb, 'i', i,
-                       'seg', substring(s, {_seg_start('ls', k, 'i')} + 1, {_seg_len('ls', k, 'i')})))))
-    """)
 
+def _name_keys(s: str, t: int, longer: bool) -> Iterator[tuple[int, str]]:
+    """Keys of a name for every length of a partner that it could match, as the longer of both or as the shorter.
 
-def _probe_keys(t: int) -> F.Column:
-    """Substrings of the name `s` (length `ls`) placed where a shorter partner's segments could land."""
-    tau = _tau("la", "ls", t)
-    k = f"({tau} + 1)"
-    start, length = _seg_start("la", k, "i"), _seg_len("la", k, "i")
-    return F.expr(f"""
-      flatten(flatten(transform(sequence(CAST((ls * {t} + {199 - t}) DIV {200 - t} AS INT), ls), la ->
-        transform(sequence(0, {tau}), i ->
-          transform(
-            filter(sequence({start} - {tau}, {start} + {tau}), p -> p >= 0 AND p + {length} <= ls),
-            p -> named_struct('la', la, 'lb', ls, 'i', i, 'seg', substring(s, p + 1, {length})))))))
-    """)
+    The number tells lengths and segment; the longer name looks for segments wherever edits could have moved them.
+    """
+    n = len(s)
+    partners = range((n * t + 199 - t) // (200 - t), n + 1) if longer else range(n, n * (200 - t) // t + 1)
+    for m in partners:
+        la, lb = (m, n) if longer else (n, m)
+        pair = (la << 40) + (lb << 16)
+        common, tau = (t * (la + lb) + 199) // 200, (100 - t) * (la + lb) // 100
+        if lb <= MOST_LETTERS and lb - common <= 2:
+            yield from ((pair, rest) for rest in set(map("".join, combinations(s, common))))
+            continue
+        short, long_ones = divmod(la, tau + 1)
+        start = 0
+        for i in range(tau + 1):
+            size = short + (i >= tau + 1 - long_ones)
+            places = range(max(0, start - tau), min(n - size, start + tau) + 1) if longer else (start,)
+            yield from ((pair + i + 1, s[p:p + size]) for p in places)
+            start += size
+
+
+def _keyed(names: DataFrame, t: int, longer: bool, side: str) -> DataFrame:
+    """`names` with one row for each key `k` of the name `s`, which is called `side` then."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in (batch.slice(i, NAMES_AT_A_TIME) for i in range(0, len(batch), NAMES_AT_A_TIME)):
+                keys = [(i, *key) for i, s in enumerate(part["s"].to_pylist()) for key in _name_keys(s, t, longer)]
+                if keys:
+                    rows, pairs, texts = zip(*keys)
+                    out = part.take(pa.array(rows))
+                    yield pa.record_batch([*out.columns, pa.array(pairs, pa.int64()), pa.array(texts, part["s"].type)],
+                                          names=[*part.schema.names, "_pair", "_text"])
+
+    schema = "".join(f"{c} string, " for c in names.columns) + "_pair bigint, _text string"
+    others = [c for c in names.columns if c != "s"]
+    return names.mapInArrow(run, schema).select(*others, F.col("s").alias(side), F.xxhash64("_pair", "_text").alias("k"))
 
 
 def _score(candidates: DataFrame, threshold: int) -> DataFrame:
@@ -193,16 +205,14 @@ def similar_name_pairs(names: DataFrame, threshold: int = NEAR_DUPLICATE_THRESHO
     """Pairs of distinct names (a <= b as text) with 200*LCS/(len a + len b) >= threshold.
 
     `names` has one column `s`; duplicates are removed first. A name is paired
-    with itself (score 100). The segment filter is lossless for any threshold
+    with itself (score 100). The keys are lossless for any threshold
     from 1 to 100; candidates pass a Levenshtein bound, then are scored exactly.
     """
-    distinct = names.select("s").filter(F.col("s").isNotNull()).distinct().withColumn("ls", F.length("s"))
-    index = distinct.select(F.col("s").alias("s_a"), F.explode(_index_keys(threshold)).alias("k")).select(
-        "s_a", "k.*")
-    probe = distinct.select(F.col("s").alias("s_b"), F.explode(_probe_keys(threshold)).alias("k")).select(
-        "s_b", "k.*")
+    distinct = names.select("s").filter(F.col("s").isNotNull()).distinct()
+    index, probe = _keyed(distinct, threshold, False, "s_a"), _keyed(distinct, threshold, True, "s_b")
+    # A name has many keys, which size estimates don't know: neither side is small enough to broadcast.
     cand = (
-        index.join(probe, ["la", "lb", "i", "seg"])
+        index.hint("merge").join(probe, "k")
         .select(F.least("s_a", "s_b").alias("a"), F.greatest("s_a", "s_b").alias("b"))
         .distinct()
     )
@@ -215,14 +225,13 @@ def similar_names_between(left: DataFrame, right: DataFrame, threshold: int = NE
     Both tables hold different (place, s); rows with a NULL or an empty name
     match nothing. Either name may be the shorter one that the segments are taken from.
     """
-    def keyed(names: DataFrame, keys: F.Column, side: str) -> DataFrame:
-        sized = names.filter("s <> ''").withColumn("ls", F.length("s"))
-        return sized.select("place", F.col("s").alias(side), F.explode(keys).alias("k")).select("place", side, "k.*")
-
-    on = ["place", "la", "lb", "i", "seg"]
-    index, probe = _index_keys(threshold), _probe_keys(threshold)
-    cand = keyed(left, index, "a").join(keyed(right, probe, "b"), on).select("place", "a", "b").union(
-        keyed(left, probe, "a").join(keyed(right, index, "b"), on).select("place", "a", "b")).distinct()
+    def keyed(names: DataFrame, longer: bool, side: str) -> DataFrame:
+        return _keyed(names.select("place", "s").filter("s <> ''"), threshold, longer, side)
+
+    # As above, neither side is small enough to broadcast.
+    on = ["k", "place"]
+    cand = keyed(left, False, "a").hint("merge").join(keyed(right, True, "b"), on).select("place", "a", "b").union(
+        keyed(left, True, "a").hint("merge").join(keyed(right, False, "b"), on).select("place", "a", "b")).distinct()
     return _score(cand, threshold).select("place", "a", "b", "score")
 
 

@@ -5,6 +5,7 @@ import re
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from shoplens.operators import catalog as K
 from shoplens.operators import cleaning as C
@@ -111,6 +112,23 @@ def test_similarity_join_finds_one_edit_names(spark):
     assert ("a much longer name with many word in it", "a much longer name with many words in it") in got
 
 
+def test_keys_meet_every_similar_name_and_few_others(spark):
+    import random
+
+    # Made-up names of a few syllables, as many real ones share theirs, each with a changed copy.
+    rnd = random.Random(7)
+    names = set()
+    for _ in range(150):
+        name = " ".join("".join(rnd.choice(["kal", "mar", "én", "to", "ris", "wen"]) for _ in range(rnd.randint(2, 5))) for _ in range(2))
+        at = rnd.randrange(len(name))
+        names |= {name, name[:at] + rnd.choice(["", "x", name[at] * 2]) + name[at + 1:]}
+    similar = {(a, b) for a in names for b in names if a <= b and 200 * lcs_length(a, b) >= 92 * (len(a) + len(b))}
+    df = spark.createDataFrame([(n,) for n in sorted(names)], "s string")
+    assert {(r.a, r.b) for r in C.similar_name_pairs(df).collect()} == similar
+    met = C._keyed(df, 92, False, "a").join(C._keyed(df, 92, True, "b"), "k").select(F.least("a", "b"), F.greatest("a", "b")).distinct()
+    assert met.count() < 3 * len(similar)
+
+
 def test_lcs_expression_matches_dynamic_programming(spark):
     import random
 
