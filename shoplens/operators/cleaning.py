@@ -21,9 +21,10 @@ Pass-Join, PVLDB 2011).
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import reduce
+from functools import lru_cache, reduce
 from itertools import combinations
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,7 +39,7 @@ from shoplens.functions.text import (
     strip_to_null,
     title_case,
 )
-from shoplens.operators.ranking import attach_globals
+from shoplens.operators.ranking import attach_globals, materialize
 
 FIELDS = ("customer_name", "email_addr", "signup_dt", "home_city", "marketing_segment")
 TEST_TOKEN = "test"
@@ -149,47 +150,92 @@ def customer_match(cleaned: DataFrame, customers: DataFrame) -> DataFrame:
 # what remains of either name without any so many characters.
 
 MOST_LETTERS = 28
-NAMES_AT_A_TIME = 1000
+NAMES_AT_A_TIME = 5000
+# Names of either side that one task compares; more are dealt over several tasks.
+NAMES_IN_CELL = 30_000
 
 
-def _name_keys(s: str, t: int, longer: bool) -> Iterator[tuple[int, str]]:
-    """Keys of a name for every length of a partner that it could match, as the longer of both or as the shorter.
+def _powers(n: int) -> np.ndarray:
+    return np.cumprod(np.full(n, 0x9E3779B97F4A7C15, np.uint64))
 
-    The number tells lengths and segment; the longer name looks for segments wherever edits could have moved them.
+
+@lru_cache(maxsize=256)
+def _weights(n: int, common: int) -> np.ndarray:
+    """A column for every choice of `common` out of n letters: what each letter counts in the key of the chosen ones."""
+    chosen = np.array(list(combinations(range(n), common))).T
+    weights = np.zeros((n, chosen.shape[1]), np.uint64)
+    np.put_along_axis(weights, chosen, _powers(common)[:, None], axis=0)
+    return weights
+
+
+def _name_keys(names: list[str], t: int, longer: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of names for every length of a partner that they could match, as the longer of both or as the shorter.
+
+    Returns positions in `names` and keys. A key is a hash of letters, both lengths
+    and the segment; the longer name looks for segments wherever edits could have moved them.
     """
-    n = len(s)
-    partners = range((n * t + 199 - t) // (200 - t), n + 1) if longer else range(n, n * (200 - t) // t + 1)
-    for m in partners:
-        la, lb = (m, n) if longer else (n, m)
-        pair = (la << 40) + (lb << 16)
-        common, tau = (t * (la + lb) + 199) // 200, (100 - t) * (la + lb) // 100
-        if lb <= MOST_LETTERS and lb - common <= 2:
-            yield from ((pair, rest) for rest in set(map("".join, combinations(s, common))))
-            continue
-        short, long_ones = divmod(la, tau + 1)
-        start = 0
-        for i in range(tau + 1):
-            size = short + (i >= tau + 1 - long_ones)
-            places = range(max(0, start - tau), min(n - size, start + tau) + 1) if longer else (start,)
-            yield from ((pair + i + 1, s[p:p + size]) for p in places)
-            start += size
+    lengths = np.array([len(s) for s in names], int)
+    rows, keys = [np.zeros(0, int)], [np.zeros(0, np.int64)]
+
+    def add(at: np.ndarray, found: np.ndarray, number: int) -> None:
+        rows.append(np.repeat(at, found.shape[1]))
+        keys.append((found + np.uint64(number) * np.uint64(0xC2B2AE3D27D4EB4F)).ravel().view(np.int64))
+
+    with np.errstate(over="ignore"):
+        for n in np.unique(lengths[lengths > 0]).tolist():
+            at = np.flatnonzero(lengths == n)
+            letters = np.array([names[i] for i in at], f"U{n}").view(np.uint32).reshape(-1, n).astype(np.uint64)
+            powers = _powers(n)
+            for m in range((n * t + 199 - t) // (200 - t), n + 1) if longer else range(n, n * (200 - t) // t + 1):
+                la, lb = (m, n) if longer else (n, m)
+                pair = (la << 40) + (lb << 16)
+                common, tau = (t * (la + lb) + 199) // 200, (100 - t) * (la + lb) // 100
+                if lb <= MOST_LETTERS and lb - common <= 2:
+                    add(at, letters @ _weights(n, common), pair)
+                    continue
+                short, long_ones = divmod(la, tau + 1)
+                start = 0
+                for i in range(tau + 1):
+                    size = short + (i >= tau + 1 - long_ones)
+                    first, last = (max(0, start - tau), min(n - size, start + tau)) if longer else (start, start)
+                    found = np.zeros((len(at), max(0, last + 1 - first)), np.uint64)
+                    for k in range(size):
+                        found += letters[:, first + k:last + 1 + k] * powers[k]
+                    add(at, found, pair + i + 1)
+                    start += size
+    return np.concatenate(rows), np.concatenate(keys)
 
 
 def _keyed(names: DataFrame, t: int, longer: bool, side: str) -> DataFrame:
-    """`names` with one row for each key `k` of the name `s`, which is called `side` then."""
+    """The column `s` of `names`, called `side` then, with one row for each key `k`."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in (batch.slice(i, NAMES_AT_A_TIME) for i in range(0, len(batch), NAMES_AT_A_TIME)):
-                keys = [(i, *key) for i, s in enumerate(part["s"].to_pylist()) for key in _name_keys(s, t, longer)]
-                if keys:
-                    rows, pairs, texts = zip(*keys)
-                    out = part.take(pa.array(rows))
-                    yield pa.record_batch([*out.columns, pa.array(pairs, pa.int64()), pa.array(texts, part["s"].type)],
-                                          names=[*part.schema.names, "_pair", "_text"])
-
-    schema = "".join(f"{c} string, " for c in names.columns) + "_pair bigint, _text string"
-    others = [c for c in names.columns if c != "s"]
-    return names.mapInArrow(run, schema).select(*others, F.col("s").alias(side), F.xxhash64("_pair", "_text").alias("k"))
+            for start in range(0, len(batch), NAMES_AT_A_TIME):
+                part = batch["s"].slice(start, NAMES_AT_A_TIME)
+                rows, keys = _name_keys(part.to_pylist(), t, longer)
+                yield pa.record_batch([part.take(pa.array(rows)), pa.array(keys)], names=[side, "k"])
+
+    return names.select("s").mapInArrow(run, f"{side} string, k bigint")
+
+
+def _same_keys(names: list[str], places: np.ndarray, others: list[str], other_places: np.ndarray,
+               t: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Positions in `names` and in `others` of those that share a key and a place, the latter as the longer ones."""
+    def in_place(keys: np.ndarray, places: np.ndarray) -> np.ndarray:
+        return keys ^ (places.astype(np.int64) << 40)
+
+    rows, keys = _name_keys(names, t, False)
+    keys = in_place(keys, places[rows])
+    order = np.argsort(keys)
+    rows, keys = rows[order], keys[order]
+    for start in range(0, len(others), NAMES_AT_A_TIME):
+        probes, wanted = _name_keys(others[start:start + NAMES_AT_A_TIME], t, True)
+        wanted = in_place(wanted, other_places[start + probes])
+        first = np.searchsorted(keys, wanted)
+        hit = np.flatnonzero(keys[np.minimum(first, len(keys) - 1)] == wanted) if len(keys) else []
+        first, count = first[hit], np.searchsorted(keys, wanted[hit], "right") - first[hit]
+        within = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+        yield rows[np.repeat(first, count) + within], start + np.repeat(probes[hit], count)
 
 
 def _score(candidates: DataFrame, threshold: int) -> DataFrame:
@@ -223,15 +269,35 @@ def similar_names_between(left: DataFrame, right: DataFrame, threshold: int = NE
     """Names `a` of `left` and `b` of `right` that share a place and score >= threshold, with both and the score.
 
     Both tables hold different (place, s); rows with a NULL or an empty name
-    match nothing. Either name may be the shorter one that the segments are taken from.
+    match nothing. Names are dealt over the tasks by place, and their keys, of which there
+    are a hundred and more for each name, stay in the task. Either name may be the shorter one.
     """
-    def keyed(names: DataFrame, longer: bool, side: str) -> DataFrame:
-        return _keyed(names.select("place", "s").filter("s <> ''"), threshold, longer, side)
-
-    # As above, neither side is small enough to broadcast.
-    on = ["k", "place"]
-    cand = keyed(left, False, "a").hint("merge").join(keyed(right, True, "b"), on).select("place", "a", "b").union(
-        keyed(left, True, "a").hint("merge").join(keyed(right, False, "b"), on).select("place", "a", "b")).distinct()
+    def compare(cell: pa.Table) -> pa.Table:
+        place = cell["place"].combine_chunks().dictionary_encode().indices.to_numpy()
+        of_left = cell["_left"].to_numpy()
+        sides = [np.flatnonzero(of_left), np.flatnonzero(~of_left)]
+        texts = [cell["s"].take(pa.array(at)).to_pylist() for at in sides]
+        pairs = [np.zeros((0, 2), int)]
+        for i, j in ((0, 1), (1, 0)):
+            for x, y in _same_keys(texts[i], place[sides[i]], texts[j], place[sides[j]], threshold):
+                met = np.stack([sides[i][x], sides[j][y]][::1 - 2 * i], axis=1)
+                pairs.append(np.unique(met[place[met[:, 0]] == place[met[:, 1]]], axis=0))
+        a, b = (pa.array(at) for at in np.unique(np.concatenate(pairs), axis=0).T)
+        return pa.table({"place": cell["place"].take(a), "a": cell["s"].take(a), "b": cell["s"].take(b)})
+
+    names = materialize(left.select("place", "s", F.lit(True).alias("_left")).union(
+        right.select("place", "s", F.lit(False))).filter("place IS NOT NULL AND s <> ''"))
+    groups = 1 + names.count() // NAMES_IN_CELL
+    names = names.withColumn("_group", F.pmod(F.xxhash64("place"), F.lit(groups)))
+    # Every block of the left names of a group meets every block of its right ones.
+    blocks = names.groupBy("_group").agg(F.ceil(F.count_if("_left") / NAMES_IN_CELL).alias("_rows"),
+                                         F.ceil(F.count_if(~F.col("_left")) / NAMES_IN_CELL).alias("_columns"))
+    own, others = F.when(F.col("_left"), F.col("_rows")).otherwise(F.col("_columns")), F.when(F.col("_left"), F.col("_columns")).otherwise(F.col("_rows"))
+    dealt = names.join(F.broadcast(blocks.filter("_rows > 0 AND _columns > 0")), "_group").select(
+        "place", "s", "_left", "_group", F.pmod(F.xxhash64("s"), own).alias("_own"), F.explode(F.sequence(F.lit(0).cast("bigint"), others - 1)).alias("_other"))
+    cells = dealt.groupBy("_group", F.when(F.col("_left"), F.col("_own")).otherwise(F.col("_other")).alias("_row"),
+                          F.when(F.col("_left"), F.col("_other")).otherwise(F.col("_own")).alias("_column"))
+    cand = cells.applyInArrow(compare, "place string, a string, b string")
     return _score(cand, threshold).select("place", "a", "b", "score")
 
 

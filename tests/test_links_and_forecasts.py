@@ -11,6 +11,7 @@ from shoplens.operators import cleaning, linking, repurchase, scorecard
 from shoplens.plans import jobs, stages
 from shoplens.sources.tables import ShopTables
 from tests.conftest import assert_same_rows, duck_for
+from tests.test_cleaning import lcs_length
 
 
 @pytest.mark.parametrize("which", ["sf_small", "sf_mid", "odd_dir"])
@@ -64,3 +65,15 @@ def test_nothing_after_the_cutoff_changes_a_chance(spark, sf_mid):
     assert {c: r.probability for c, r in whole.items()} == {c: r.probability for c, r in cut.items()}
     bought = {r.customer_id for r in totals.filter(F.col("order_date") > F.lit(cutoff)).collect()}
     assert {c for c, r in whole.items() if r.bought} == bought & set(whole)
+
+
+def test_names_dealt_over_many_tasks_meet_all_partners(spark, monkeypatch):
+    # Made-up names: every contact lacks a letter of a customer's name or holds one more, in one of two places.
+    monkeypatch.setattr(cleaning, "NAMES_IN_CELL", 20)
+    people = [f"{a}{b} {b}{a}son" for a in ("mar", "lind", "jo", "kath") for b in ("en", "ris", "ola", "wen", "to")]
+    right = [(place, s) for place in ("oslo", "bergen") for s in people]
+    left = [(place, s) for place in ("oslo", "paris") for p in people for s in (p[:-1], p + "n")]
+    names = [spark.createDataFrame(rows, "place string, s string") for rows in (left, right)]
+    got = {(r.place, r.a, r.b) for r in cleaning.similar_names_between(*names).collect()}
+    assert got == {(p, a, b) for p, a in left for q, b in right if p == q and 200 * lcs_length(a, b) >= 92 * (len(a) + len(b))}
+    assert len(got) > 30
