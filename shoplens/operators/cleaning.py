@@ -239,10 +239,14 @@ def _same_keys(names: list[str], places: np.ndarray, others: list[str], other_pl
 
 
 def _score(candidates: DataFrame, threshold: int) -> DataFrame:
-    """Those pairs (a, b) that reach the threshold, with their score; a bound on their edit distance goes first."""
+    """Those pairs (a, b) that reach the threshold, with their score; a bound on their edit distance goes first.
+
+    Equal names share all their keys, so they come up most often: these need no comparison.
+    """
     la, lb = F.length("a"), F.length("b")
     tau = F.floor(F.lit(100 - threshold) * (la + lb) / 100).cast("int")
-    scored = candidates.filter(F.levenshtein("a", "b") <= tau).withColumn("lcs", lcs_length("a", "b"))
+    scored = candidates.filter(F.levenshtein("a", "b") <= tau).withColumn(
+        "lcs", F.when(F.col("a") == F.col("b"), la).otherwise(lcs_length("a", "b")))
     return scored.filter(F.col("lcs") * 200 >= F.lit(threshold) * (la + lb)).withColumn(
         "score", F.col("lcs") * 200.0 / (la + lb))
 
