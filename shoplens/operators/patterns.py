@@ -14,6 +14,8 @@ from shoplens.operators.ranking import attach_globals, materialize
 
 MIN_BUNDLE_ORDERS = 3
 MIN_SHARE_PERCENT = 1
+# Baskets that one task searches for sets: what it holds of them doesn't grow with their number.
+BASKETS_IN_TASK = 100_000
 # Longer than any customer's number of orders: lengths are limited by frequency alone.
 NO_LIMIT = 2**31 - 1
 
@@ -35,7 +37,10 @@ def product_bundles(lines: DataFrame, min_orders: int = MIN_BUNDLE_ORDERS, min_s
     buyers = baskets.select(F.explode("items").alias("_product")).groupBy("_product").agg(F.count(F.lit(1)).alias("_orders"))
     # Smaller baskets hold no set of that size.
     large = baskets.filter(F.size("items") >= min_size)
-    found = FPGrowth(itemsCol="items", minSupport=_support(min_orders, large.count())).fit(large).freqItemsets
+    n = large.count()
+    parts = max(lines.sparkSession.sparkContext.defaultParallelism, -(-n // BASKETS_IN_TASK))
+    search = FPGrowth(itemsCol="items", minSupport=_support(min_orders, n), numPartitions=parts)
+    found = search.fit(large.repartition(parts)).freqItemsets
     sets = materialize(found.filter(F.size("items") >= min_size).select(F.array_sort("items").alias("products"), F.col("freq").alias("orders")))
 
     # Every set without one of its products: if that has the same orders, it is contained in the larger one.

@@ -139,3 +139,16 @@ def test_held_out_lines_never_reach_the_history(spark, sf_small):
                 set(held.product_id) - set(rows[rows.order_id != rows.order_id.iloc[-1]].product_id)
             break
     assert history.join(new, ["customer_id", "product_id"]).isEmpty()
+
+
+def test_bundles_are_searched_by_more_tasks_the_more_baskets_there_are(spark, monkeypatch):
+    # Made-up orders: five times the same four products, and many others of three.
+    rows = [(o, p, 1) for o in range(5) for p in (1, 2, 3, 4)] + [(o, 10 + (o * k) % 9, 1) for o in range(5, 60) for k in (1, 2, 4)]
+    lines = spark.createDataFrame(rows, "order_id long, product_id long, quantity int")
+    expected = sorted(patterns.product_bundles(lines).collect())
+    searches, miner = [], patterns.FPGrowth
+    monkeypatch.setattr(patterns, "FPGrowth", lambda **options: searches.append(options) or miner(**options))
+    monkeypatch.setattr(patterns, "BASKETS_IN_TASK", 2)
+    got = sorted(patterns.product_bundles(lines).collect())
+    assert [(r.products, r.orders) for r in got] == [(r.products, r.orders) for r in expected] and ([1, 2, 3, 4], 5) in [(r.products, r.orders) for r in got]
+    assert searches[0]["numPartitions"] > 20
