@@ -19,6 +19,8 @@ from functools import lru_cache
 from itertools import chain, repeat
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 # Words kept at most: some 170 bytes of memory each.
 KEPT_WORDS = 500_000
@@ -50,7 +52,7 @@ class WordEncoder:
         self._spaced = '"use_regex": true' in splits
         self._mark, self._between = ("\r", "\r") if self._spaced else ("~", " ~ ")
         self._mark_id = self._one(self._mark)[0]
-        # Words of ASCII letters, with a full stop or comma or without, need no preparation but lower case: they go to the model itself.
+        # Words of Western letters, with a full stop or comma or without, need no preparation but lower case: they go to the model itself.
         self._lead = self._tokenizer.pre_tokenizer.pre_tokenize_str(" ")[0][0] if self._spaced else ""
         self._model, self._lower = self._tokenizer.model, self._one("A") == self._one("a")
         self._stops = {"": [], **{c: self._one(f"a{c}")[len(self._one("a")):] for c in ".,"}}
@@ -58,6 +60,16 @@ class WordEncoder:
         self._plain = not reserved and all(
             self._letters(w) == self._one((" " if self._spaced else "") + w) for w in ("a", "Plain.", "WORDS,", "unlikelyword"))
         self._breaks = re.compile(r" (?:\s|$)")
+        # Western letters as the model sees them, for words of these.
+        accented = [c for c in map(chr, range(128, 256)) if c.isalpha()]
+        self._accents = {ord(c): self._tokenizer.pre_tokenizer.pre_tokenize_str(c)[0][0] for c in accented}
+        self._accented = re.compile(f"[A-Za-z{''.join(accented)}]+[.,]?")
+        if self._letters("Être.") != self._one((" " if self._spaced else "") + "Être."):
+            self._accented = re.compile("(?!)")
+        # Without white space and capitals, stops can be words of their own, unless another mark stands before them.
+        self._special = [t.content.lower() for t in self._tokenizer.get_added_tokens_decoder().values()]
+        self._joined_stop = re.compile(r"[.,](?<=[\W_][.,]) ")
+        self._apart = self._lower and not self._spaced and self._one("Été. No,\nx1. ") == self._one("été . no , x1 .")
         self._known: dict[str, int] = {}
         self._ids = np.zeros(1 << 16, np.uint32)
         self._ends = np.zeros(1 << 16, np.int64)
@@ -81,11 +93,25 @@ class WordEncoder:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
     def _letters(self, word: str) -> list[int]:
-        """The ids of a word of ASCII letters, which may end in a full stop or comma."""
+        """The ids of a word of Western letters, which may end in a full stop or comma."""
         stop = word[-1] if word[-1] in ".," else ""
         letters = word.lower() if self._lower else word
+        if not letters.isascii():
+            letters = letters.translate(self._accents)
         return [token.id for token in self._model.tokenize(self._lead + letters.rstrip(".,"))] + self._stops[stop]
 
+    def _prepared(self, text: str) -> str:
+        """The text with its words between spaces, and as few different ones as can be had cheaply; the ids stay the same."""
+        if self._apart:
+            try:
+                text.encode("latin-1")  # beyond these characters, capitals and accents can depend on each other
+            except UnicodeEncodeError:
+                return text
+            lower = text.lower().replace("\n", " ")
+            if not self._joined_stop.search(lower) and not any(t in lower for t in self._special):
+                return lower.replace(". ", " . ").replace(", ", " , ")
+        return text
+
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the words one after another, and how many each has; none holds the dividing mark."""
         lead = " " if self._spaced else ""
@@ -102,7 +128,8 @@ class WordEncoder:
         """Keep the ids of new words, those with the dividing mark encoded one by one."""
         letters, rest = [], [] if self._plain else words
         for w in words if self._plain else ():
-            (letters if w.isascii() and (w.isalpha() or w[:-1].isalpha() and w[-1] in ".,") else rest).append(w)
+            plain = w.isalpha() or w[:-1].isalpha() and w[-1] in ".," if w.isascii() else self._accented.fullmatch(w)
+            (letters if plain else rest).append(w)
         odd = [w for w in rest if self._mark in w]
         joined = [w for w in rest if self._mark not in w] if odd else rest
         ids, lengths = self._encode_words(joined) if joined else (np.zeros(0, np.uint32), np.zeros(0, np.int64))
@@ -140,23 +167,25 @@ class WordEncoder:
 
         New words of all the texts are encoded together: pass some hundreds of texts at a time.
         """
-        pieces: list[list[str] | None] = []
+        whole, heads, bodies = [], [], []
         for text in texts:
-            pieces.append(None if self._spaced and self._breaks.search(text) else text.split(" "))
-        first = 1 if self._spaced else 0
-        places = self._places(list(chain.from_iterable(p[first:] for p in pieces if p is not None)))
+            whole.append(self._spaced and self._breaks.search(text) is not None)
+            head, gap, body = ("", "", None) if whole[-1] else text.partition(" ") if self._spaced else ("", " ", self._prepared(text))
+            heads.append(head)
+            bodies.append(body if gap else None)
+        words = pc.split_pattern(pa.array(bodies, pa.large_string()), " ")
+        counts = pc.fill_null(pc.list_value_length(words), 0).to_numpy()
+        words = words.flatten().dictionary_encode()
+        places = self._places(words.dictionary.to_numpy(zero_copy_only=False).tolist())[words.indices.to_numpy()]
         starts, lengths = self._ends[places], self._ends[places + 1] - self._ends[places]
         ends = np.concatenate([[0], np.cumsum(lengths)])
         ids = self._ids[np.repeat(starts - ends[:-1], lengths) + np.arange(ends[-1])]
-        at = 0
-        for text, words in zip(texts, pieces):
-            if words is None:
-                yield np.array(self._one(text), np.uint32)
-                continue
-            own = ids[ends[at]:ends[at + len(words) - first]]
-            at += len(words) - first
-            head = self._one(words[0]) if self._spaced else []
-            yield np.concatenate([np.array(head, np.uint32), own]) if head else own
+        bounds = ends[np.concatenate([[0], np.cumsum(counts)])].tolist()
+        for i, text in enumerate(texts):
+            own = ids[bounds[i]:bounds[i + 1]]
+            if whole[i] or heads[i]:
+                own = np.concatenate([np.array(self._one(text if whole[i] else heads[i]), np.uint32), own])
+            yield own
 
 
 @lru_cache(maxsize=1)

@@ -22,3 +22,9 @@ def test_ids_equal_those_of_whole_texts(monkeypatch, name):
                           for _ in range(rng.randint(0, 8))) for _ in range(5)]
         for text, ids in zip(texts, encoder.encode(texts)):
             assert ids.tolist() == whole.encode(text, add_special_tokens=False).ids, text
+
+
+def test_stops_capitals_and_lines_make_no_new_words():
+    encoder = tokens.WordEncoder(tokens.read_tokenizer(jobs.tokenizer_path("word_bpe_49k.json")))
+    list(encoder.encode(["The été. The house, the House\nand", "ÉTÉ, and House. the"]))
+    assert set(encoder._known) == {"the", "été", "house", "and", ".", ","}
