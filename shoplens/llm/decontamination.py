@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from shoplens.llm.columns import with_any_columns
 from shoplens.llm.storage import ship_package
 from shoplens.llm.words import ALPHANUMERIC, Words, blocks, find_words, sequence_hashes
+from shoplens.llm.workers import returns_memory
 
 # The automaton is built on the driver and sent to every task; a longer benchmark has to be split.
 MAX_BENCHMARK_BYTES = 200_000_000
@@ -159,6 +160,7 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, window: int = 10, max_s
 def _decontaminate(docs: DataFrame, automaton: ItemAutomaton, max_share: float) -> DataFrame:
     place = docs.columns.index("text")
 
+    @returns_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(place)

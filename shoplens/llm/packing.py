@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from shoplens.llm.storage import ship_package
 from shoplens.llm.tokens import encoder, read_tokenizer
+from shoplens.llm.workers import returns_memory
 
 # Pieces packed together. Larger groups waste less: about half a sequence for each group.
 GROUP_PIECES = 50_000
@@ -187,6 +188,7 @@ def token_pieces(definition: str, separator: int, capacity: int, groups: int, id
     schema = pa.schema([("doc_id", id_type), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()),
                         ("ids_crc32", pa.int64()), ("group", pa.int32())])
 
+    @returns_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(definition).encode
         turn = TaskContext.get().partitionId()

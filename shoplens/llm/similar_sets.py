@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from shoplens.llm.components import connected_components
 from shoplens.llm.storage import ship_package, written
 from shoplens.llm.words import SPACED, blocks, find_words, mix, sequence_hashes, small_batches
+from shoplens.llm.workers import returns_memory
 
 WORDS = 5
 # Shingles whose frequency is known when lists are made, the most frequent of all documents. More only saves time.
@@ -88,6 +89,7 @@ def _node(own: np.ndarray) -> int:
     return int(mix(np.array([own.sum(dtype=np.uint64) + np.uint64(len(own))]))[0].astype(np.int64))
 
 
+@returns_memory
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row for each document (its set size and node), and rows for shingles found often."""
     for batch in small_batches(batches):
@@ -120,6 +122,7 @@ def _lists(light: int, frequent: np.ndarray, ranks: np.ndarray):
         rank = np.where(frequent[at] == own, ranks[at], 0) if len(frequent) else np.zeros(len(own), np.int64)
         return own[np.argsort(rank, kind="stable")[:_listed(len(own))]]
 
+    @returns_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in small_batches(batches):
@@ -153,6 +156,7 @@ def _lists(light: int, frequent: np.ndarray, ranks: np.ndarray):
     return run
 
 
+@returns_memory
 def _pack_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The node and the whole set of each text, as bytes."""
     for batch in small_batches(batches):
@@ -161,6 +165,7 @@ def _pack_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                           pa.array([r[1] for r in rows], pa.binary())], ["node", "shingles"])
 
 
+@returns_memory
 def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Those pairs (a, b) whose sets are similar enough."""
     for batch in batches:
